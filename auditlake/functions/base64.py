@@ -54,3 +54,9 @@ def decode_base64_lenient(encoded: Column | str) -> Column:
     return F.when(encoded.isNull(), F.lit(None).cast("string")).otherwise(
         F.decode(F.concat(head_bytes, tail_bytes), "UTF-8")
     )
+
+
+def wrap_lines(text: Column | str, width: int = 76) -> Column:
+    """Insert a line break after every ``width`` characters, as MIME transports do."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, f"(.{{{int(width)}}})", "$1\n")

@@ -1,0 +1,8 @@
+"""Reference SQL for the jobs, in DuckDB's dialect, over the source tables as views.
+
+Each statement states what a job returns in the plainest relational form,
+independent of the Spark plan; the test suite runs both and compares.
+Parameters are the jobs' defaults (see ``auditlake.jobs``).
+"""
+
+ORACLE_SQL: dict[str, str] = {}

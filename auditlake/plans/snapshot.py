@@ -73,3 +73,30 @@ def state_at_instant(issues: DataFrame, changes: DataFrame, instant: Column) ->
     base = issues.select("id", "created_on", *SNAPSHOT_ATTRS)
     st = state_at(base, tracked_changes(changes), SNAPSHOT_ATTRS, instant)
     return st.select("id", *SNAPSHOT_ATTRS, "created_on", _updated_on().alias("updated_on"))
+
+
+def snapshot_restatement(issues: DataFrame, changes: DataFrame, loaded_id: int, first: dt.date | str,
+                         last: dt.date | str, as_of: dt.date | str) -> DataFrame:
+    """Snapshot rows that changes loaded after ``loaded_id`` made wrong, with their new values.
+
+    Both snapshots cover ``first`` .. ``last``; the old one sees only changes
+    with journal id at most ``loaded_id``.  Rows equal in both are dropped.
+    """
+    first, last = to_date(first), to_date(last)
+    span, end = (last - first).days, last + dt.timedelta(days=1)
+    as_of = min(to_date(as_of), end)
+    old = daily_snapshot_rows(issues, changes.filter(F.col("id") <= F.lit(int(loaded_id))), first, span, as_of)
+    new = daily_snapshot_rows(issues, changes, first, span, as_of)
+    return new.exceptAll(old)
+
+
+def merge_restatement(store, rows: DataFrame) -> None:
+    """Upsert restated rows into issuesbyday on (id, date), rewriting only their dates."""
+    from auditlake.operators.iterate import cut_lineage
+
+    current = store.read("issuesbyday")
+    dates = rows.select("date").distinct()
+    kept = (current.join(dates, "date", "left_semi")
+            .join(rows.select("id", "date"), ["id", "date"], "left_anti"))
+    merged = cut_lineage(kept.unionByName(rows.select(*current.columns)))
+    store.publish_days(merged)
