@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer, optionally signed, with nothing else but surrounding white space.
-_INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+# A decimal integer, optionally signed, with nothing else but surrounding white space
+# (space, tab, line feed, form feed, carriage return).
+_WS = "[ \\t\\n\\f\\r]"
+_INT_PATTERN = f"^{_WS}*[+-]?[0-9]+{_WS}*$"
 # An ISO calendar date, exactly YYYY-MM-DD.
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -29,7 +31,7 @@ def blank_to_null(c: Column | str) -> Column:
 def parse_int(c: Column | str) -> Column:
     """Text holding a decimal integer (white space around allowed) as a long, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_INT_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("long"))
+    return F.when(c.rlike(_INT_PATTERN), F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "").try_cast("long"))
 
 
 def parse_date(c: Column | str) -> Column:

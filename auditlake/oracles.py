@@ -1,8 +1,394 @@
 """Reference SQL for the jobs, in DuckDB's dialect, over the source tables as views.
 
-Each statement states what a job returns in the plainest relational form,
-independent of the Spark plan; the test suite runs both and compares.
+Each statement states what a job returns in the plainest relational form
+(correlated lookups, brute-force day grids, recursive CTEs), independent of
+the Spark plan; the test suite runs both on the same tables and compares.
 Parameters are the jobs' defaults (see ``auditlake.jobs``).
 """
 
-ORACLE_SQL: dict[str, str] = {}
+AS_OF = "DATE '2024-12-31'"
+CUTOFF = "TIMESTAMP '2024-12-31 00:00:00'"
+SNAP_FIRST, SNAP_LAST = "DATE '2024-06-01'", "DATE '2024-06-11'"
+INSTANT = "TIMESTAMP '2024-06-01 12:00:00'"
+UNTIL = "TIMESTAMP '2025-01-01 00:00:00'"
+
+
+def _int(x: str) -> str:
+    """Text holding a decimal integer (white space around allowed) as BIGINT, else NULL."""
+    return (f"(CASE WHEN regexp_full_match({x}, '[ \\t\\n\\f\\r]*[+-]?[0-9]+[ \\t\\n\\f\\r]*') "
+            f"THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(12) || chr(13)) AS BIGINT) END)")
+
+
+def _date(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END)"
+
+
+def _ceil_day(ts: str) -> str:
+    return f"(CASE WHEN {ts} = CAST(CAST({ts} AS DATE) AS TIMESTAMP) THEN CAST({ts} AS DATE) ELSE CAST({ts} AS DATE) + 1 END)"
+
+
+_NAME = "(CASE WHEN login = '' THEN lastname ELSE login END)"
+
+# Clean views: one copy of each journal and detail; details with their issue journal.
+BASE = f"""
+j AS (SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals),
+ij AS (SELECT id, journalized_id AS issue_id, user_id, notes, created_on FROM j WHERE journalized_type = 'Issue'),
+d AS (SELECT DISTINCT journal_id, property, prop_key, old_value, value FROM journal_details),
+dj AS (SELECT d.*, ij.issue_id, ij.created_on FROM d JOIN ij ON d.journal_id = ij.id),
+res AS (SELECT CAST(min(id) AS VARCHAR) AS rkey FROM custom_fields
+        WHERE type = 'IssueCustomField' AND name = 'Resolution'),
+un AS (SELECT id, {_NAME} AS name FROM users)
+"""
+
+_COLS = ("tracker_id", "project_id", "priority_id", "status_id", "assigned_to_id", "due_date")
+
+
+def _rewind(legacy: bool = False) -> str:
+    """CTE ``rw``: issues with the rewound ids and the initial resolution text."""
+    prop = "TRUE" if legacy else "property = 'attr'"
+    cf = "TRUE" if legacy else "property = 'cf'"
+    firsts = f"""
+fr AS (SELECT issue_id, prop_key, old_value FROM (
+         SELECT issue_id, prop_key, old_value, row_number() OVER (
+           PARTITION BY issue_id, prop_key ORDER BY journal_id, old_value NULLS FIRST) AS rn
+         FROM dj WHERE {prop} AND prop_key IN ('tracker_id','project_id','priority_id','status_id',
+                                                'assigned_to_id','due_date')) WHERE rn = 1),
+rr AS (SELECT issue_id, old_value FROM (
+         SELECT issue_id, old_value, row_number() OVER (PARTITION BY issue_id ORDER BY journal_id, old_value) rn
+         FROM dj, res WHERE {cf} AND prop_key = res.rkey AND old_value IS NOT NULL AND old_value <> '')
+       WHERE rn = 1)"""
+    sel = []
+    joins = []
+    for c in _COLS:
+        parse = _date(f"f_{c}.old_value") if c == "due_date" else _int(f"f_{c}.old_value")
+        has = f"f_{c}.issue_id IS NOT NULL" + (f" AND f_{c}.old_value IS NOT NULL" if legacy else "")
+        sel.append(f"CASE WHEN {has} THEN {parse} ELSE i.{c} END AS {c}")
+        joins.append(f"LEFT JOIN fr f_{c} ON f_{c}.issue_id = i.id AND f_{c}.prop_key = '{c}'")
+    return firsts + f""",
+rw AS (SELECT i.id, i.author_id, i.created_on, {', '.join(sel)}, rr.old_value AS resolution
+       FROM issues i {' '.join(joins)} LEFT JOIN rr ON rr.issue_id = i.id)"""
+
+
+def _closure(name: str, seeds: str) -> str:
+    """Recursive CTE ``name`` (id): projects matching ``seeds`` and their descendants."""
+    return f"""{name} AS (WITH RECURSIVE c(id) AS (
+      SELECT id FROM projects WHERE {seeds}
+      UNION SELECT p.id FROM projects p JOIN c ON p.parent_id = c.id)
+    SELECT DISTINCT id FROM c)"""
+
+
+def _scope(include: str | None, exclude: str | None) -> str:
+    """CTE ``scope`` (id) for identifier lists given as SQL string literals."""
+    inc = _closure("inc", f"list_contains(string_split({include}, ','), identifier)") if include else \
+        "inc AS (SELECT id FROM projects)"
+    exc = _closure("exc", f"list_contains(string_split({exclude}, ','), identifier)") if exclude else \
+        "exc AS (SELECT id FROM projects WHERE FALSE)"
+    return f"{inc}, {exc}, scope AS (SELECT id FROM inc EXCEPT SELECT id FROM exc)"
+
+
+def _export_issues(legacy: bool = False) -> str:
+    return f"""WITH {BASE}, {_rewind(legacy)}
+SELECT rw.id, t.name AS tracker, p.name AS project, e.name AS priority, s.name AS status,
+       rw.resolution, a.name AS author, u.name AS assigned_to, CAST(NULL AS TIMESTAMP) AS start_date,
+       CAST(rw.due_date AS TIMESTAMP) AS due_date, CAST(NULL AS DOUBLE) AS estimated_hours, rw.created_on
+FROM rw JOIN issues i ON i.id = rw.id
+LEFT JOIN trackers t ON t.id = rw.tracker_id LEFT JOIN projects p ON p.id = rw.project_id
+LEFT JOIN enumerations e ON e.id = rw.priority_id LEFT JOIN issue_statuses s ON s.id = rw.status_id
+LEFT JOIN un a ON a.id = rw.author_id LEFT JOIN un u ON u.id = rw.assigned_to_id
+WHERE rw.created_on < {CUTOFF} AND i.project_id IN (SELECT id FROM projects)"""
+
+
+def _decoded(side: str) -> str:
+    """Name for an id key's value on an attr row, by a correlated lookup."""
+    v = _int(side)
+    return f"""(CASE prop_key
+      WHEN 'status_id' THEN (SELECT name FROM issue_statuses WHERE id = {v})
+      WHEN 'tracker_id' THEN (SELECT name FROM trackers WHERE id = {v})
+      WHEN 'project_id' THEN (SELECT name FROM projects WHERE id = {v})
+      WHEN 'priority_id' THEN (SELECT name FROM enumerations WHERE type = 'IssuePriority' AND id = {v})
+      WHEN 'assigned_to_id' THEN (SELECT name FROM un WHERE id = {v}) END)"""
+
+
+def _value(raw: str, legacy: bool = False) -> str:
+    return f"""(CASE WHEN property = 'attr' AND prop_key = 'subject' THEN '*Subject not imported*'
+      WHEN property = 'attr' AND prop_key = 'description' THEN '*Description not imported*'
+      WHEN property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')
+        THEN {_decoded(raw)}
+      ELSE nullif({raw}, '') END)"""
+
+
+def _export_changes(legacy: bool = False, scope: str = "") -> str:
+    res_cond = "prop_key = (SELECT rkey FROM res)" if legacy else \
+        "property = 'cf' AND prop_key = (SELECT rkey FROM res)"
+    extra = f"AND ij.issue_id IN (SELECT i.id FROM issues i WHERE i.project_id IN (SELECT id FROM scope))" if scope \
+        else ""
+    return f"""WITH {BASE}{', ' + scope if scope else ''},
+rows AS (SELECT ij.id, ij.issue_id, ij.user_id, ij.notes, ij.created_on, d.property, d.prop_key,
+                nullif(d.old_value, '') AS old_value, nullif(d.value, '') AS value
+         FROM ij LEFT JOIN d ON d.journal_id = ij.id WHERE ij.created_on < {CUTOFF} {extra})
+SELECT id, issue_id, (SELECT name FROM un WHERE un.id = rows.user_id) AS "user",
+       CASE WHEN notes = '' THEN NULL ELSE '**Text not imported**' END AS notes,
+       nullif(property, '') AS property,
+       CASE WHEN prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')
+              THEN left(prop_key, length(prop_key) - 3)
+            WHEN {res_cond} THEN 'resolution' ELSE nullif(prop_key, '') END AS prop_key,
+       {_value('value')} AS value, {_value('old_value')} AS old_value, created_on
+FROM rows"""
+
+
+def _tracked(changes_sql: str) -> str:
+    return f"""SELECT issue_id, prop_key AS attr, id AS journal_id, value, created_on FROM ({changes_sql}) x
+    WHERE (property = 'attr' AND prop_key IN ('status','assigned_to','tracker','project','priority'))
+       OR (property = 'cf' AND prop_key = 'resolution')"""
+
+
+def _snapshot(first: str, last: str, legacy: bool = False) -> str:
+    """Brute force: every (issue, day) with each attribute looked up among visible changes."""
+    attrs = ("tracker", "project", "priority", "status", "assigned_to", "resolution")
+    pick = []
+    for a in attrs:
+        if legacy:
+            pick.append(f"""CASE WHEN EXISTS (SELECT 1 FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                                   AND ch.created_on <= CAST(g.date AS TIMESTAMP))
+                THEN coalesce((SELECT value FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                      AND ch.created_on <= CAST({last} AS TIMESTAMP)
+                      ORDER BY journal_id DESC, value DESC NULLS LAST LIMIT 1), g.{a}) ELSE g.{a} END AS {a},
+              CASE WHEN EXISTS (SELECT 1 FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                                   AND ch.created_on <= CAST(g.date AS TIMESTAMP))
+                THEN (SELECT created_on FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                      AND ch.created_on <= CAST({last} AS TIMESTAMP)
+                      ORDER BY journal_id DESC, value DESC NULLS LAST LIMIT 1) END AS {a}_t""")
+        else:
+            pick.append(f"""CASE WHEN EXISTS (SELECT 1 FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                                   AND ch.created_on <= CAST(g.date AS TIMESTAMP))
+                THEN (SELECT value FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                      AND ch.created_on <= CAST(g.date AS TIMESTAMP)
+                      ORDER BY journal_id DESC, value DESC NULLS LAST LIMIT 1) ELSE g.{a} END AS {a},
+              (SELECT created_on FROM ch WHERE ch.issue_id = g.id AND ch.attr = '{a}'
+                      AND ch.created_on <= CAST(g.date AS TIMESTAMP)
+                      ORDER BY journal_id DESC, value DESC NULLS LAST LIMIT 1) AS {a}_t""")
+    upd = "greatest(created_on, " + ", ".join(f"coalesce({a}_t, created_on)" for a in attrs) + ")"
+    return f"""WITH iss AS ({_export_issues()}),
+ch AS ({_tracked(_export_changes())}),
+days AS (SELECT CAST(unnest(generate_series({first}, {last}, INTERVAL 1 DAY)) AS DATE) AS date),
+g AS (SELECT iss.*, days.date FROM iss JOIN days ON iss.created_on <= CAST(days.date AS TIMESTAMP)),
+s AS (SELECT g.id, g.date, g.created_on, {', '.join(pick)} FROM g)
+SELECT id, date, {', '.join(attrs)}, created_on, {upd} AS updated_on FROM s"""
+
+
+def _asof_ids(key_list: str) -> str:
+    """CTEs for day-grid reports: ``grid`` (issue, date) with as-of status, project,
+    assignee and due date parsed from attr details, else the rewound values."""
+    def asof(key, parse):
+        return f"""coalesce((SELECT {{'v': {parse('value')}}} FROM dj WHERE dj.issue_id = g.id AND dj.property = 'attr'
+                     AND dj.prop_key = '{key}' AND dj.created_on <= CAST(g.date AS TIMESTAMP)
+                     ORDER BY dj.journal_id DESC, dj.value DESC NULLS LAST LIMIT 1), {{'v': g.{key}}}).v AS {key}"""
+    return f"""WITH {BASE}, {_rewind()},
+days AS (SELECT CAST(unnest(generate_series((SELECT min(CAST(created_on AS DATE)) FROM issues),
+                 {AS_OF} - 1, INTERVAL 1 DAY)) AS DATE) AS date),
+g AS (SELECT rw.*, days.date FROM rw JOIN days ON rw.created_on <= CAST(days.date AS TIMESTAMP)),
+grid AS (SELECT g.id, g.date, g.created_on, {asof('status_id', _int)}, {asof('project_id', _int)},
+                {asof('assigned_to_id', _int)}, {asof('due_date', _date)} FROM g),
+opn AS (SELECT grid.* FROM grid WHERE coalesce((SELECT is_closed FROM issue_statuses s
+          WHERE s.id = grid.status_id), FALSE) = FALSE)"""
+
+
+_DEPTHS = """depth AS (WITH RECURSIVE walk(id, cur, steps) AS (
+      SELECT id, id, 0 FROM projects
+      UNION ALL
+      SELECT w.id, p.parent_id, w.steps + 1 FROM walk w JOIN projects p ON p.id = w.cur
+      WHERE p.parent_id IN (SELECT id FROM projects) AND w.steps < (SELECT count(*) FROM projects))
+    SELECT p.id, r.cur AS root_id, r.steps AS depth FROM projects p LEFT JOIN (
+      SELECT w.id, w.cur, w.steps FROM walk w JOIN projects q ON q.id = w.cur
+      WHERE q.parent_id IS NULL OR q.parent_id NOT IN (SELECT id FROM projects)) r ON r.id = p.id)"""
+
+
+ORACLE_SQL: dict[str, str] = {
+    "change_log": f"""WITH {BASE}
+SELECT ij.id, ij.issue_id, ij.user_id, ij.notes, nullif(d.property, '') AS property, nullif(d.prop_key, '') AS prop_key,
+       nullif(d.old_value, '') AS old_value, nullif(d.value, '') AS value, ij.created_on
+FROM ij LEFT JOIN d ON d.journal_id = ij.id""",
+
+    "new_journals": f"""WITH {BASE}
+SELECT id, issue_id, user_id, created_on FROM ij WHERE id > 0 AND created_on < {CUTOFF}""",
+
+    "decoded_change_values": f"""WITH {BASE}
+SELECT journal_id, prop_key, old_value, value, {_decoded('old_value')} AS old_name, {_decoded('value')} AS new_name
+FROM d WHERE property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')""",
+
+    "issue_initial_state": f"""WITH {BASE}, {_rewind()}
+SELECT id, tracker_id, project_id, priority_id, status_id, assigned_to_id, due_date, resolution FROM rw""",
+
+    "labelled_issues": f"""WITH {BASE}
+SELECT i.id, t.name AS tracker, p.name AS project, e.name AS priority, s.name AS status, s.is_closed,
+       a.name AS author, u.name AS assigned_to, i.due_date, i.created_on
+FROM issues i LEFT JOIN trackers t ON t.id = i.tracker_id LEFT JOIN projects p ON p.id = i.project_id
+LEFT JOIN enumerations e ON e.id = i.priority_id LEFT JOIN issue_statuses s ON s.id = i.status_id
+LEFT JOIN un a ON a.id = i.author_id LEFT JOIN un u ON u.id = i.assigned_to_id""",
+
+    "export_issues": _export_issues(),
+    "export_issues_compat": _export_issues(legacy=True),
+    "export_changes": _export_changes(),
+    "export_changes_compat": _export_changes(legacy=True),
+    "export_changes_in_scope": _export_changes(scope=_scope(None, "'service-desk'")),
+    "daily_snapshot": _snapshot(SNAP_FIRST, SNAP_LAST),
+    "daily_snapshot_compat": _snapshot(SNAP_FIRST, SNAP_LAST, legacy=True),
+
+    "project_closure": f"""WITH {_closure('c', "list_contains(string_split('service-desk', ','), identifier)")}
+SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM c)""",
+    "project_scope": f"""WITH {_scope(None, "'service-desk'")}
+SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM scope)""",
+    "issues_in_scope": f"""WITH {_scope(None, "'service-desk'")}
+SELECT id, project_id FROM issues WHERE project_id IN (SELECT id FROM scope)""",
+    "project_depths": f"""WITH {_DEPTHS}
+SELECT id, root_id, CAST(depth AS BIGINT) AS depth, root_id IS NULL AS in_cycle FROM depth""",
+
+    "base64_encode_details": """SELECT DISTINCT journal_id, property, prop_key,
+       CASE WHEN old_value IS NULL THEN NULL ELSE to_base64(encode(old_value)) END AS old_b64,
+       CASE WHEN value IS NULL THEN NULL ELSE to_base64(encode(value)) END AS value_b64
+FROM journal_details""",
+    "base64_decode_lenient": """SELECT DISTINCT value AS original, value AS decoded FROM journal_details
+WHERE value IS NOT NULL""",
+
+    "activity_hour_of_week": f"""WITH {BASE}
+SELECT CAST(isodow(created_on) AS INTEGER) AS dow, CAST(hour(created_on) AS INTEGER) AS hour,
+       count(*) AS journals, count(DISTINCT user_id) AS users FROM ij GROUP BY 1, 2""",
+
+    "top_active_issues": f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
+SELECT issue_id, journals, rank FROM (
+  SELECT issue_id, journals, row_number() OVER (ORDER BY journals DESC, issue_id) AS rank FROM c) WHERE rank <= 100""",
+
+    "approx_heavy_hitter_issues": f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
+SELECT issue_id, CAST(journals AS DOUBLE) AS journals FROM c
+WHERE journals >= 0.01 * (SELECT count(*) FROM ij)""",
+
+    "top_contributors_per_project": f"""WITH {BASE},
+c AS (SELECT i.project_id, ij.user_id, count(*) AS journals FROM ij JOIN issues i ON i.id = ij.issue_id GROUP BY 1, 2)
+SELECT project_id, user_id, journals, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY journals DESC, user_id) AS rank FROM c)
+WHERE rank <= 3""",
+
+    "weekly_comment_volume": f"""WITH {BASE}
+SELECT CAST(date_trunc('week', created_on) AS DATE) AS week, count(*) AS comments,
+       CAST(sum(length(notes)) AS BIGINT) AS note_chars, count(DISTINCT user_id) AS authors
+FROM ij WHERE regexp_matches(notes, '[^ \\t\\n\\r\\f\\v]') GROUP BY 1""",
+
+    "first_response_time": f"""WITH {BASE},
+r AS (SELECT ij.*, i.created_on AS issue_created, row_number() OVER (PARTITION BY ij.issue_id
+        ORDER BY ij.created_on, ij.id) AS rn
+      FROM ij JOIN issues i ON i.id = ij.issue_id
+      WHERE ij.user_id <> i.author_id AND regexp_matches(ij.notes, '[^ \\t\\n\\r\\f\\v]'))
+SELECT issue_id, user_id AS responder_id, created_on AS responded_at,
+       CAST(floor(epoch_us(created_on - issue_created) / 1000000) AS BIGINT) AS seconds
+FROM r WHERE rn = 1""",
+
+    "change_key_frequency": f"""WITH {BASE}
+SELECT property, CASE WHEN property = 'attachment' THEN NULL ELSE prop_key END AS prop_key,
+       count(*) AS changes, count(DISTINCT issue_id) AS issues FROM dj GROUP BY 1, 2""",
+
+    "user_daily_activity": f"""WITH {BASE}
+SELECT j.user_id, CAST(j.created_on AS DATE) AS date, (SELECT name FROM un WHERE un.id = j.user_id) AS user_name,
+       count(*) AS journals, CAST(coalesce(sum((SELECT count(*) FROM d WHERE d.journal_id = j.id)), 0) AS BIGINT) AS details,
+       count(DISTINCT CASE WHEN j.journalized_type = 'Issue' THEN j.journalized_id END) AS issues
+FROM j GROUP BY 1, 2""",
+
+    "project_daily_activity": f"""WITH {BASE}, {_DEPTHS}
+SELECT CAST(ij.created_on AS DATE) AS date, depth.root_id AS root_project_id, count(*) AS journals,
+       CAST(coalesce(sum((SELECT count(*) FROM d WHERE d.journal_id = ij.id)), 0) AS BIGINT) AS details,
+       count(DISTINCT ij.user_id) AS users, count(DISTINCT ij.issue_id) AS issues
+FROM ij JOIN issues i ON i.id = ij.issue_id LEFT JOIN depth ON depth.id = i.project_id GROUP BY 1, 2""",
+
+    "status_transition_counts": f"""WITH {BASE}
+SELECT so.name AS from_status, sn.name AS to_status, count(*) AS transitions, count(DISTINCT dj.issue_id) AS issues
+FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2""",
+
+    "monthly_created_closed": f"""WITH {BASE},
+cr AS (SELECT CAST(date_trunc('month', created_on) AS DATE) AS month, count(*) AS n FROM issues GROUP BY 1),
+cl AS (SELECT CAST(date_trunc('month', dj.created_on) AS DATE) AS month, count(*) AS n
+       FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
+       WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND sn.is_closed AND NOT so.is_closed GROUP BY 1)
+SELECT coalesce(cr.month, cl.month) AS month, coalesce(cr.n, 0) AS created, coalesce(cl.n, 0) AS closed
+FROM cr FULL JOIN cl ON cr.month = cl.month""",
+
+    "priority_escalations": f"""WITH {BASE}
+SELECT CAST(date_trunc('month', dj.created_on) AS DATE) AS month,
+       count(*) FILTER (WHERE en.position > eo.position) AS escalations,
+       count(*) FILTER (WHERE en.position < eo.position) AS deescalations
+FROM dj JOIN enumerations eo ON eo.type = 'IssuePriority' AND eo.id = {_int('dj.old_value')}
+JOIN enumerations en ON en.type = 'IssuePriority' AND en.id = {_int('dj.value')}
+WHERE dj.property = 'attr' AND dj.prop_key = 'priority_id' GROUP BY 1""",
+
+    "due_date_slips": f"""WITH {BASE},
+s AS (SELECT issue_id, {_date('old_value')} AS o, {_date('value')} AS n FROM dj
+      WHERE property = 'attr' AND prop_key = 'due_date')
+SELECT issue_id, count(*) AS slips, CAST(sum(n - o) AS BIGINT) AS days_slipped FROM s WHERE n > o GROUP BY 1""",
+
+    "reassignment_counts": f"""WITH {BASE}, {_rewind()},
+a AS (SELECT issue_id, {_int('value')} AS who FROM dj WHERE property = 'attr' AND prop_key = 'assigned_to_id')
+SELECT i.id AS issue_id, (SELECT count(*) FROM a WHERE a.issue_id = i.id) AS changes,
+       (SELECT count(DISTINCT w) FROM (SELECT who AS w FROM a WHERE a.issue_id = i.id
+                                       UNION ALL SELECT rw.assigned_to_id FROM rw WHERE rw.id = i.id) x) AS assignees
+FROM issues i""",
+
+    "assignee_handoffs": f"""WITH {BASE},
+h AS (SELECT issue_id, {_int('old_value')} AS f, {_int('value')} AS t FROM dj
+      WHERE property = 'attr' AND prop_key = 'assigned_to_id')
+SELECT f AS from_user_id, t AS to_user_id, count(*) AS handoffs, count(DISTINCT issue_id) AS issues
+FROM h WHERE f <> t GROUP BY 1, 2""",
+
+    "resolution_mix_by_tracker": f"""WITH {BASE},
+cur AS (SELECT issue_id, nullif(value, '') AS resolution FROM (
+          SELECT issue_id, value, row_number() OVER (PARTITION BY issue_id ORDER BY journal_id DESC,
+                 value DESC NULLS LAST) AS rn FROM dj WHERE property = 'cf' AND prop_key = (SELECT rkey FROM res))
+        WHERE rn = 1)
+SELECT t.name AS tracker, cur.resolution, count(*) AS issues
+FROM issues i LEFT JOIN cur ON cur.issue_id = i.id LEFT JOIN trackers t ON t.id = i.tracker_id GROUP BY 1, 2""",
+
+    "stale_open_issues": f"""WITH {BASE},
+c AS (SELECT i.id, i.created_on, greatest(coalesce((SELECT max(created_on) FROM ij WHERE ij.issue_id = i.id
+                AND ij.created_on < {CUTOFF}), i.created_on), i.created_on) AS last_activity
+      FROM issues i WHERE i.created_on < {CUTOFF}
+        AND coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = i.status_id), FALSE) = FALSE)
+SELECT id AS issue_id, last_activity,
+       CAST(floor(epoch_us({CUTOFF} - last_activity) / 86400000000) AS BIGINT) AS idle_days_actual
+FROM c WHERE last_activity < {CUTOFF} - INTERVAL 90 DAY""",
+
+    "project_moves": f"""WITH {BASE}, {_DEPTHS},
+m AS (SELECT journal_id, issue_id, created_on, {_int('old_value')} AS f, {_int('value')} AS t FROM dj
+      WHERE property = 'attr' AND prop_key = 'project_id')
+SELECT journal_id, issue_id, created_on AS moved_at, f AS from_project_id, t AS to_project_id,
+       CASE WHEN df.root_id IS NOT NULL AND dt.root_id IS NOT NULL THEN df.root_id = dt.root_id END AS same_root
+FROM m LEFT JOIN depth df ON df.id = m.f LEFT JOIN depth dt ON dt.id = m.t WHERE f <> t""",
+
+    "project_rollup_counts": """WITH RECURSIVE below(top, id) AS (
+    SELECT id, id FROM projects
+    UNION SELECT b.top, p.id FROM below b JOIN projects p ON p.parent_id = b.id)
+SELECT p.id AS project_id,
+       (SELECT count(*) FROM issues i WHERE i.project_id IN (SELECT id FROM below WHERE top = p.id)) AS issues,
+       (SELECT count(*) FROM issues i WHERE i.project_id IN (SELECT id FROM below WHERE top = p.id)
+          AND coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = i.status_id), FALSE) = FALSE) AS open_issues
+FROM projects p""",
+
+    "reopened_issues": f"""WITH {BASE}
+SELECT dj.issue_id, count(*) AS reopens, max(dj.created_on) AS last_reopened_at
+FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND so.is_closed AND NOT sn.is_closed GROUP BY 1""",
+
+    "replay_consistency": f"""WITH {BASE}, {_rewind()},
+lst AS (SELECT issue_id, prop_key, value FROM (SELECT issue_id, prop_key, value, row_number() OVER (
+          PARTITION BY issue_id, prop_key ORDER BY journal_id DESC, value DESC NULLS LAST) rn
+        FROM dj WHERE property = 'attr') WHERE rn = 1),
+cmp AS ({' UNION ALL '.join(
+        f"SELECT i.id AS issue_id, '{c}' AS attribute, "
+        f"CAST(CASE WHEN l.issue_id IS NOT NULL THEN {(_date if c == 'due_date' else _int)('l.value')} ELSE rw.{c} END AS VARCHAR) AS replayed, "
+        f"CAST(i.{c} AS VARCHAR) AS current FROM issues i JOIN rw ON rw.id = i.id "
+        f"LEFT JOIN lst l ON l.issue_id = i.id AND l.prop_key = '{c}'" for c in _COLS)})
+SELECT * FROM cmp WHERE replayed IS DISTINCT FROM current""",
+
+    "orphan_changes": f"""WITH ex AS ({_export_changes()})
+SELECT id, issue_id, count(*) AS change_rows, created_on FROM ex
+WHERE issue_id NOT IN (SELECT id FROM issues) GROUP BY id, issue_id, created_on""",
+
+    "dedup_audit_extract": """SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals""",
+}

@@ -1,0 +1,54 @@
+"""Helpers to compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+TRACKER_TABLES = ("issues", "journals", "journal_details", "projects", "users", "trackers", "issue_statuses",
+                  "enumerations", "custom_fields")
+
+
+def duck(location):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TRACKER_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def rows_of_duckdb(con, sql):
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+
+
+def rows_of_spark(df, cols):
+    return [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+
+
+def diff(spark_rows, duck_rows, limit=5):
+    a, b = Counter(spark_rows), Counter(duck_rows)
+    only_spark = list((a - b).elements())[:limit]
+    only_duck = list((b - a).elements())[:limit]
+    return only_spark, only_duck

@@ -1,0 +1,26 @@
+"""Every job with reference SQL returns exactly the rows of that SQL on the sf0.01 tables."""
+
+import pytest
+
+from auditlake import jobs
+from auditlake.oracles import ORACLE_SQL
+from tests.oracle_compare import diff, duck, rows_of_duckdb, rows_of_spark
+
+
+@pytest.fixture(scope="module")
+def location(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def con(location):
+    return duck(location)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_matches_oracle(spark, location, con, name):
+    cols, want = rows_of_duckdb(con, ORACLE_SQL[name])
+    got = rows_of_spark(getattr(jobs, name)(spark, location), cols)
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, f"{name}: spark-only {only_spark} duckdb-only {only_duck}"
+    assert len(got) == len(want)
