@@ -392,3 +392,234 @@ WHERE issue_id NOT IN (SELECT id FROM issues) GROUP BY id, issue_id, created_on"
 
     "dedup_audit_extract": """SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals""",
 }
+
+
+def _timeline(until: str | None) -> str:
+    """CTE ``seg``: status segments per issue (initial status, then one change per journal)."""
+    lim_i = f"WHERE created_on < {until}" if until else ""
+    lim_c = f"AND created_on < {until}" if until else ""
+    end = until if until else "CAST(NULL AS TIMESTAMP)"
+    return f"""iss AS (SELECT id, created_on, status_id FROM rw {lim_i}),
+sc AS (SELECT issue_id, journal_id, created_on, max(value) AS value FROM dj
+       WHERE property = 'attr' AND prop_key = 'status_id' {lim_c} GROUP BY 1, 2, 3),
+ev AS (SELECT iss.id AS issue_id, 0 AS kind, iss.created_on AS created_on, CAST(NULL AS BIGINT) AS journal_id,
+              iss.created_on AS eff, iss.status_id AS st FROM iss
+       UNION ALL
+       SELECT sc.issue_id, 1, sc.created_on, sc.journal_id, greatest(sc.created_on, iss.created_on), {_int('sc.value')}
+       FROM sc JOIN iss ON iss.id = sc.issue_id),
+seg AS (SELECT ev.*, coalesce(lead(eff) OVER w, {end}) AS fin,
+               lag(st) OVER w AS prev_st, row_number() OVER w AS pos
+        FROM ev WINDOW w AS (PARTITION BY issue_id ORDER BY kind, created_on, journal_id))"""
+
+
+def _closed(x: str) -> str:
+    return f"coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = {x}), FALSE)"
+
+
+def _grid_asof(grid: str, changes: str, keys: list[str], init: dict[str, str]) -> str:
+    """As-of value per (id, date) of ``grid`` for each key among ``changes`` (issue_id, attr,
+    journal_id, value, created_on): highest journal id, then greatest value, NULL lowest."""
+    parts = []
+    for k in keys:
+        parts.append(f"""a_{k} AS (SELECT g.id, g.date, arg_max_null(c.value, {{'j': c.journal_id, 'n': c.value IS NOT NULL,
+                 'v': coalesce(c.value, '')}}) AS v, arg_max_null(c.created_on, {{'j': c.journal_id,
+                 'n': c.value IS NOT NULL, 'v': coalesce(c.value, '')}}) AS t, TRUE AS hit
+               FROM {grid} g JOIN {changes} c ON c.issue_id = g.id AND c.attr = '{k}'
+                 AND c.created_on <= CAST(g.date AS TIMESTAMP) GROUP BY g.id, g.date)""")
+    sel = ", ".join(f"CASE WHEN a_{k}.hit THEN a_{k}.v ELSE {init[k]} END AS {k}, "
+                    f"CASE WHEN a_{k}.hit THEN a_{k}.t END AS {k}_t" for k in keys)
+    joins = " ".join(f"LEFT JOIN a_{k} ON a_{k}.id = g.id AND a_{k}.date = g.date" for k in keys)
+    return ", ".join(parts) + f", asv AS (SELECT g.id, g.date, g.created_on, {sel} FROM {grid} g {joins})"
+
+
+def _id_grid() -> str:
+    """WITH-body producing ``asof`` over (issue, day) with status, project, assignee, due date ids."""
+    keys = ["status_id", "project_id", "assigned_to_id", "due_date"]
+    init = {k: f"CAST(g.i_{k} AS VARCHAR)" for k in keys}
+    return f"""{BASE}, {_rewind()},
+days AS (SELECT CAST(unnest(generate_series((SELECT min(CAST(created_on AS DATE)) FROM issues),
+                 {AS_OF} - 1, INTERVAL 1 DAY)) AS DATE) AS date),
+grid AS (SELECT rw.id, rw.created_on, days.date, rw.status_id AS i_status_id, rw.project_id AS i_project_id,
+                rw.assigned_to_id AS i_assigned_to_id, rw.due_date AS i_due_date
+         FROM rw JOIN days ON rw.created_on <= CAST(days.date AS TIMESTAMP)),
+ch AS (SELECT issue_id, prop_key AS attr, journal_id, value, created_on FROM dj
+       WHERE property = 'attr' AND prop_key IN ('status_id','project_id','assigned_to_id','due_date')),
+{_grid_asof('grid', 'ch', keys, init)},
+st AS (SELECT id, date, created_on, {_int('status_id')} AS status_id, {_int('project_id')} AS project_id,
+              {_int('assigned_to_id')} AS assigned_to_id, {_date('due_date')} AS due_date FROM asv),
+opn AS (SELECT * FROM st WHERE {_closed('st.status_id')} = FALSE)"""
+
+
+_SNAP_ATTRS = ["tracker", "project", "priority", "status", "assigned_to", "resolution"]
+
+
+def _snapshot_grid(first: str, last: str, change_filter: str = "") -> str:
+    """WITH-body producing ``snap`` rows for days ``first``..``last`` via the grid join."""
+    init = {a: f"g.i_{a}" for a in _SNAP_ATTRS}
+    upd = "greatest(created_on, " + ", ".join(f"coalesce({a}_t, created_on)" for a in _SNAP_ATTRS) + ")"
+    return f"""iss AS ({_export_issues()}),
+ch AS (SELECT * FROM ({_tracked(_export_changes())}) x {change_filter}),
+days AS (SELECT CAST(unnest(generate_series({first}, {last}, INTERVAL 1 DAY)) AS DATE) AS date),
+grid AS (SELECT iss.id, iss.created_on, days.date, {', '.join(f'iss.{a} AS i_{a}' for a in _SNAP_ATTRS)}
+         FROM iss JOIN days ON iss.created_on <= CAST(days.date AS TIMESTAMP)),
+{_grid_asof('grid', 'ch', _SNAP_ATTRS, init)},
+snap AS (SELECT id, date, {', '.join(_SNAP_ATTRS)}, created_on, {upd} AS updated_on FROM asv)"""
+
+
+_LOADED = ("(SELECT min(id) - 1 FROM journals WHERE journalized_type = 'Issue' "
+           "AND created_on >= TIMESTAMP '2024-06-12 00:00:00')")
+
+_SYNC_SUMMARY = f"""WITH ex_i AS ({_export_issues()}), ex_c AS ({_export_changes()}),
+start AS (SELECT min(CAST(created_on AS DATE)) AS d FROM ex_i),
+days AS (SELECT CAST(unnest(generate_series((SELECT d FROM start), least((SELECT d FROM start) + 10, {AS_OF} - 1),
+                 INTERVAL 1 DAY)) AS DATE) AS date),
+snap AS (SELECT ex_i.id, days.date FROM ex_i JOIN days ON ex_i.created_on <= CAST(days.date AS TIMESTAMP))
+SELECT 'issues' AS target, count(*) AS rows, max(id) AS last_id, CAST(NULL AS DATE) AS last_date FROM ex_i
+UNION ALL SELECT 'changes', count(*), max(id), NULL FROM ex_c
+UNION ALL SELECT 'issuesbyday', count(*), NULL, max(date) FROM snap"""
+
+ORACLE_SQL.update({
+    "time_in_status": f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}
+SELECT issue_id, st AS status_id, CAST(floor(sum(epoch_us(fin - eff)) / 1000000) AS BIGINT) AS seconds
+FROM seg GROUP BY 1, 2 HAVING floor(sum(epoch_us(fin - eff)) / 1000000) > 0""",
+
+    "issue_cycle_time": f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
+fc AS (SELECT issue_id, eff AS closed_at FROM (SELECT issue_id, eff, row_number() OVER (
+         PARTITION BY issue_id ORDER BY kind, created_on, journal_id) rn FROM seg WHERE {_closed('seg.st')}) WHERE rn = 1)
+SELECT i.id AS issue_id, i.created_on, fc.closed_at,
+       CAST(floor(epoch_us(fc.closed_at - i.created_on) / 1000000) AS BIGINT) AS seconds
+FROM issues i LEFT JOIN fc ON fc.issue_id = i.id""",
+
+    "issue_lifecycle_facts": f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
+fc AS (SELECT issue_id, eff AS closed_at FROM (SELECT issue_id, eff, row_number() OVER (
+         PARTITION BY issue_id ORDER BY kind, created_on, journal_id) rn FROM seg WHERE {_closed('seg.st')}) WHERE rn = 1),
+lc AS (SELECT issue_id, max(eff) AS last_closed FROM seg
+       WHERE {_closed('seg.st')} AND (pos = 1 OR NOT {_closed('seg.prev_st')}) GROUP BY 1),
+ro AS (SELECT dj.issue_id, count(*) AS n FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')}
+       JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
+       WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND so.is_closed AND NOT sn.is_closed GROUP BY 1)
+SELECT rw.id AS issue_id, rw.created_on,
+       CASE WHEN rw.assigned_to_id IS NOT NULL THEN rw.created_on ELSE (SELECT min(created_on) FROM dj
+         WHERE dj.issue_id = rw.id AND property = 'attr' AND prop_key = 'assigned_to_id'
+           AND {_int('dj.value')} IS NOT NULL) END AS first_assigned_at,
+       fc.closed_at AS first_closed_at, lc.last_closed AS last_closed_at,
+       (SELECT count(*) FROM dj WHERE dj.issue_id = rw.id AND property = 'attr' AND prop_key = 'status_id') AS status_changes,
+       coalesce(ro.n, 0) AS reopens,
+       (SELECT count(*) FROM ij WHERE ij.issue_id = rw.id AND regexp_matches(ij.notes, '[^ \\t\\n\\r\\f\\v]')) AS comments
+FROM rw LEFT JOIN fc ON fc.issue_id = rw.id LEFT JOIN lc ON lc.issue_id = rw.id LEFT JOIN ro ON ro.issue_id = rw.id""",
+
+    "audit_chain_breaks": f"""WITH {BASE},
+t AS (SELECT issue_id, property, prop_key, journal_id, old_value, value,
+             lag(value) OVER (PARTITION BY issue_id, property, prop_key ORDER BY journal_id, value NULLS FIRST,
+               old_value NULLS FIRST) AS prev,
+             row_number() OVER (PARTITION BY issue_id, property, prop_key ORDER BY journal_id, value NULLS FIRST,
+               old_value NULLS FIRST) AS rn
+      FROM dj WHERE (property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id',
+                     'priority_id','due_date')) OR (property = 'cf' AND prop_key = (SELECT rkey FROM res)))
+SELECT issue_id, prop_key, journal_id, prev AS expected, old_value AS found FROM t
+WHERE rn > 1 AND coalesce(prev, '') <> coalesce(old_value, '')""",
+
+    "issue_attribute_history": f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
+ch AS (SELECT * FROM ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}) x
+       WHERE issue_id IN (SELECT id FROM iss)),
+one AS (SELECT * FROM (SELECT ch.*, row_number() OVER (PARTITION BY issue_id, attr, journal_id
+          ORDER BY value DESC NULLS LAST) rn FROM ch) WHERE rn = 1),
+seqd AS (SELECT issue_id, attr, value, journal_id, created_on,
+                row_number() OVER (PARTITION BY issue_id, attr ORDER BY created_on, journal_id) AS seq,
+                lead(created_on) OVER (PARTITION BY issue_id, attr ORDER BY created_on, journal_id) AS nxt FROM one),
+init AS (SELECT iss.id AS issue_id, a.attr, CASE a.attr WHEN 'tracker' THEN tracker WHEN 'project' THEN project
+           WHEN 'priority' THEN priority WHEN 'status' THEN status WHEN 'assigned_to' THEN assigned_to
+           ELSE resolution END AS value, iss.created_on
+         FROM iss, (SELECT unnest(['tracker','project','priority','status','assigned_to','resolution']) AS attr) a)
+SELECT init.issue_id, init.attr AS attribute, CAST(0 AS BIGINT) AS seq, init.value, CAST(NULL AS BIGINT) AS journal_id,
+       init.created_on AS valid_from, s.created_on AS valid_to
+FROM init LEFT JOIN seqd s ON s.issue_id = init.issue_id AND s.attr = init.attr AND s.seq = 1
+UNION ALL
+SELECT issue_id, attr, seq, value, journal_id, created_on, nxt FROM seqd""",
+
+    "daily_status_counts": f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
+SELECT date, status, count(*) AS issues FROM snap GROUP BY 1, 2""",
+
+    "issue_state_at": f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
+ch AS ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}),
+grid AS (SELECT iss.*, CAST({INSTANT} AS DATE) AS date FROM iss WHERE created_on <= {INSTANT}),
+{', '.join(f'''a_{a} AS (SELECT c.issue_id AS id, arg_max_null(c.value, {{'j': c.journal_id, 'n': c.value IS NOT NULL,
+     'v': coalesce(c.value, '')}}) AS v, arg_max_null(c.created_on, {{'j': c.journal_id, 'n': c.value IS NOT NULL,
+     'v': coalesce(c.value, '')}}) AS t FROM ch c WHERE c.attr = '{a}' AND c.created_on <= {INSTANT} GROUP BY 1)'''
+           for a in _SNAP_ATTRS)}
+SELECT g.id, {', '.join(f'CASE WHEN a_{a}.id IS NOT NULL THEN a_{a}.v ELSE g.{a} END AS {a}' for a in _SNAP_ATTRS)},
+       g.created_on, greatest(g.created_on, {', '.join(f'coalesce(a_{a}.t, g.created_on)' for a in _SNAP_ATTRS)}) AS updated_on
+FROM grid g {' '.join(f'LEFT JOIN a_{a} ON a_{a}.id = g.id' for a in _SNAP_ATTRS)}""",
+
+    "daily_backlog_by_root_project": f"""WITH {_id_grid()}, {_DEPTHS}
+SELECT opn.date, depth.root_id AS root_project_id, count(*) AS open_issues
+FROM opn LEFT JOIN depth ON depth.id = opn.project_id GROUP BY 1, 2""",
+
+    "assignee_daily_load": f"""WITH {_id_grid()}
+SELECT date, assigned_to_id AS assignee_id, count(*) AS open_issues FROM opn
+WHERE assigned_to_id IS NOT NULL GROUP BY 1, 2""",
+
+    "overdue_open_daily": f"""WITH {_id_grid()}
+SELECT days.date, (SELECT count(*) FROM opn WHERE opn.date = days.date AND opn.due_date < days.date) AS overdue
+FROM days""",
+
+    "open_age_buckets_daily": f"""WITH {_id_grid()},
+aged AS (SELECT date, CAST(floor(epoch_us(CAST(date AS TIMESTAMP) - created_on) / 86400000000) AS BIGINT) AS age
+         FROM opn)
+SELECT date, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90'
+                  WHEN age <= 365 THEN '91-365' ELSE '366+' END AS bucket, count(*) AS open_issues
+FROM aged GROUP BY 1, 2""",
+
+    "snapshot_restatement": f"""WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST)}
+SELECT * FROM snap EXCEPT ALL
+SELECT * FROM (WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST, f"WHERE journal_id <= {_LOADED}")} SELECT * FROM snap)""",
+
+    "relation_clusters": f"""WITH {BASE},
+rel AS (SELECT issue_id, prop_key, journal_id, {_int('coalesce(value, old_value)')} AS other, value IS NOT NULL AS adds
+        FROM dj WHERE property = 'relation'),
+cur AS (SELECT issue_id, other FROM (SELECT *, row_number() OVER (PARTITION BY issue_id, prop_key, other
+          ORDER BY journal_id DESC, adds DESC) rn FROM rel WHERE other IS NOT NULL) WHERE rn = 1 AND adds),
+e AS (SELECT issue_id AS a, other AS b FROM cur WHERE issue_id <> other
+      UNION SELECT other, issue_id FROM cur WHERE issue_id <> other),
+comp AS (WITH RECURSIVE reach(v, c) AS (SELECT a, a FROM e UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.v)
+         SELECT v, min(c) AS c FROM reach GROUP BY v)
+SELECT v AS issue_id, c AS cluster_id, count(*) OVER (PARTITION BY c) AS size FROM comp""",
+
+    "source_validation": f"""WITH {BASE},
+rules(table_name, rule) AS (VALUES ('journals','repeated'), ('journals','missing_issue'), ('journals','missing_user'),
+  ('journals','late'), ('journal_details','repeated'), ('journal_details','missing_journal'),
+  ('journal_details','bad_id'), ('issues','missing_tracker'), ('issues','missing_project'), ('issues','missing_status'),
+  ('issues','missing_author'), ('issues','missing_assignee'), ('issues','bad_priority'), ('projects','missing_parent'),
+  ('projects','in_cycle')),
+lt AS (SELECT id, created_on, max(created_on) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+       FROM j),
+anc AS (WITH RECURSIVE up(id, cur, steps) AS (SELECT id, parent_id, 1 FROM projects WHERE parent_id IS NOT NULL
+          UNION ALL SELECT up.id, p.parent_id, up.steps + 1 FROM up JOIN projects p ON p.id = up.cur
+          WHERE p.parent_id IS NOT NULL AND up.steps < (SELECT count(*) FROM projects))
+        SELECT DISTINCT id FROM up WHERE cur = id),
+counts(table_name, rule, n) AS (
+  SELECT 'journals', 'repeated', (SELECT count(*) FROM journals) - (SELECT count(*) FROM j) UNION ALL
+  SELECT 'journals', 'missing_issue', (SELECT count(*) FROM ij WHERE issue_id NOT IN (SELECT id FROM issues)) UNION ALL
+  SELECT 'journals', 'missing_user', (SELECT count(*) FROM j WHERE user_id NOT IN (SELECT id FROM users)) UNION ALL
+  SELECT 'journals', 'late', (SELECT count(*) FROM lt WHERE created_on < pm) UNION ALL
+  SELECT 'journal_details', 'repeated', (SELECT count(*) FROM journal_details) - (SELECT count(*) FROM d) UNION ALL
+  SELECT 'journal_details', 'missing_journal', (SELECT count(*) FROM d WHERE journal_id NOT IN (SELECT id FROM j)) UNION ALL
+  SELECT 'journal_details', 'bad_id', (SELECT count(*) FROM d WHERE property = 'attr'
+     AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')
+     AND ((old_value <> '' AND NOT regexp_full_match(old_value, '[+-]?[0-9]+'))
+          OR (value <> '' AND NOT regexp_full_match(value, '[+-]?[0-9]+')))) UNION ALL
+  SELECT 'issues', 'missing_tracker', (SELECT count(*) FROM issues WHERE tracker_id NOT IN (SELECT id FROM trackers)) UNION ALL
+  SELECT 'issues', 'missing_project', (SELECT count(*) FROM issues WHERE project_id NOT IN (SELECT id FROM projects)) UNION ALL
+  SELECT 'issues', 'missing_status', (SELECT count(*) FROM issues WHERE status_id NOT IN (SELECT id FROM issue_statuses)) UNION ALL
+  SELECT 'issues', 'missing_author', (SELECT count(*) FROM issues WHERE author_id NOT IN (SELECT id FROM users)) UNION ALL
+  SELECT 'issues', 'missing_assignee', (SELECT count(*) FROM issues WHERE assigned_to_id NOT IN (SELECT id FROM users)) UNION ALL
+  SELECT 'issues', 'bad_priority', (SELECT count(*) FROM issues WHERE priority_id NOT IN
+     (SELECT id FROM enumerations WHERE type = 'IssuePriority')) UNION ALL
+  SELECT 'projects', 'missing_parent', (SELECT count(*) FROM projects WHERE parent_id NOT IN (SELECT id FROM projects)) UNION ALL
+  SELECT 'projects', 'in_cycle', (SELECT count(*) FROM anc))
+SELECT rules.table_name, rules.rule, CAST(counts.n AS BIGINT) AS rows FROM rules
+JOIN counts ON counts.table_name = rules.table_name AND counts.rule = rules.rule""",
+
+    "incremental_sync": _SYNC_SUMMARY,
+    "resume_after_stop": _SYNC_SUMMARY,
+})

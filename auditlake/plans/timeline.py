@@ -179,7 +179,8 @@ def audit_chain_breaks(src: TrackerSource) -> DataFrame:
     tracked = (((F.col("property") == "attr") & F.col("prop_key").isin(list(REWOUND_COLUMNS)))
                | ((F.col("property") == "cf") & F.col("resolution_key").isNotNull()))
     d = d.filter(tracked).select("issue_id", "property", "prop_key", "journal_id", "old_value", "value")
-    nb = ordered_neighbours(d, ["issue_id", "property", "prop_key"], ["journal_id", "value"],
+    # Within a journal, details of one key are ordered by value, then old value.
+    nb = ordered_neighbours(d, ["issue_id", "property", "prop_key"], ["journal_id", "value", "old_value"],
                             F.floor(F.col("journal_id") / F.lit(JOURNAL_ID_BUCKET)), ["value"])
     brk = nb.filter((F.col("seq") > 1)
                     & (F.coalesce(F.col("prev_value"), F.lit("")) != F.coalesce(F.col("old_value"), F.lit(""))))
