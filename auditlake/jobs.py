@@ -410,3 +410,23 @@ def dedup_audit_extract(spark, location, out: str | None = None):
 
 def orphan_changes(spark, location, as_of=DEFAULT_AS_OF):
     return quality.orphan_changes(_src(spark, location), as_of)
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def export_changes_stream(spark, location, as_of=DEFAULT_AS_OF, work: str | None = None):
+    """Stream journals and details into a changes table equal to the batch export."""
+    from auditlake.streaming.jobs import stream_changes
+    return stream_changes(spark, location, work or scratch_path(spark, "changes_stream"), as_of)
+
+
+def status_change_counts_stream(spark, location, work: str | None = None):
+    """Stream status changes into exact per-day, per-status counts."""
+    from auditlake.streaming.jobs import stream_status_counts
+    return stream_status_counts(spark, location, work or scratch_path(spark, "status_stream"))
+
+
+def daily_snapshot_stream(spark, location, as_of=DEFAULT_AS_OF, work: str | None = None):
+    """Stream journals and details into the full daily snapshot, revising days late rows alter."""
+    from auditlake.streaming.jobs import stream_daily_snapshot
+    return stream_daily_snapshot(spark, location, work or scratch_path(spark, "snapshot_stream"), as_of)

@@ -623,3 +623,13 @@ JOIN counts ON counts.table_name = rules.table_name AND counts.rule = rules.rule
     "incremental_sync": _SYNC_SUMMARY,
     "resume_after_stop": _SYNC_SUMMARY,
 })
+
+ORACLE_SQL.update({
+    "export_changes_stream": _export_changes(),
+    "status_change_counts_stream": f"""WITH {BASE}
+SELECT CAST(dj.created_on AS DATE) AS date, s.name AS status, count(*) AS changes
+FROM dj LEFT JOIN issue_statuses s ON s.id = {_int('dj.value')}
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2""",
+    "daily_snapshot_stream": f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
+SELECT * FROM snap""",
+})
