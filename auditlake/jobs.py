@@ -430,3 +430,9 @@ def daily_snapshot_stream(spark, location, as_of=DEFAULT_AS_OF, work: str | None
     """Stream journals and details into the full daily snapshot, revising days late rows alter."""
     from auditlake.streaming.jobs import stream_daily_snapshot
     return stream_daily_snapshot(spark, location, work or scratch_path(spark, "snapshot_stream"), as_of)
+
+
+def time_to_close_model(spark, location):
+    """Train a time-to-close model on closed issues and score the open ones."""
+    from auditlake.plans.model import time_to_close_model as _fit_and_score
+    return _fit_and_score(_src(spark, location))

@@ -7,9 +7,10 @@ from auditlake.oracles import ORACLE_SQL
 from tests.oracle_compare import diff, duck, rows_of_duckdb, rows_of_spark
 
 
-@pytest.fixture(scope="module")
-def location(data_dir):
-    return f"{data_dir}/sf0.01"
+# sf0.01 is the regular extract; "odd" is a small copy with NULLs, repeated rows and repeated keys.
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def location(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
