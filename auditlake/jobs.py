@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import decode_base64_lenient, encode_base64
-from auditlake.operators.changelog import as_of_cutoff, change_log as _change_log, decode_id_values, incremental_filter
+from auditlake.operators.changelog import as_of_cutoff, change_log as _change_log, decode_id_values, incremental_condition
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
@@ -57,7 +57,8 @@ def change_log(spark: SparkSession, location: str) -> DataFrame:
 def new_journals(spark: SparkSession, location: str, last_id: int = 0, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Issue journals past the cursor and created before the as-of midnight."""
     src = _src(spark, location)
-    return incremental_filter(src.issue_journals, last_id, as_of).select("id", "issue_id", "user_id", "created_on")
+    return src.issue_journals_where(incremental_condition(last_id, as_of)).select("id", "issue_id", "user_id",
+                                                                                   "created_on")
 
 
 def decoded_change_values(spark: SparkSession, location: str) -> DataFrame:

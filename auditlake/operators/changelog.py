@@ -21,17 +21,23 @@ def as_of_cutoff(as_of: dt.date | str) -> Column:
     return midnight(F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of))
 
 
-def incremental_filter(df: DataFrame, last_id: int, as_of: dt.date | str | None,
-                       id_col: str = "id", time_col: str = "created_on") -> DataFrame:
-    """Rows past the id cursor and created before the as-of midnight.
+def incremental_condition(last_id: int, as_of: dt.date | str | None,
+                          id_col: str = "id", time_col: str = "created_on") -> Column:
+    """Past the id cursor and created before the as-of midnight.
 
-    Both predicates are plain comparisons on scan columns, so they reach the
-    Parquet reader (or the database) as pushed filters.
+    Plain comparisons on scan columns, so they reach the Parquet reader (or
+    the database) as pushed filters.
     """
     cond = F.col(id_col) > F.lit(int(last_id))
     if as_of is not None:
         cond = cond & (F.col(time_col) < as_of_cutoff(as_of))
-    return df.filter(cond)
+    return cond
+
+
+def incremental_filter(df: DataFrame, last_id: int, as_of: dt.date | str | None,
+                       id_col: str = "id", time_col: str = "created_on") -> DataFrame:
+    """Rows past the id cursor and created before the as-of midnight."""
+    return df.filter(incremental_condition(last_id, as_of, id_col, time_col))
 
 
 def change_log(issue_journals: DataFrame, details: DataFrame, blank_details: bool = True) -> DataFrame:

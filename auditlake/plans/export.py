@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.changelog import change_log, decode_id_values, incremental_filter, redact_and_rename
+from auditlake.operators.changelog import (change_log, decode_id_values, incremental_condition, incremental_filter,
+                                           redact_and_rename)
 from auditlake.operators.hierarchy import issues_in_scope, legacy_project_scope, project_scope
 from auditlake.operators.lookups import label_issues, resolution_field, user_names
 from auditlake.operators.rewind import first_old_values, initial_state, issue_details
@@ -52,7 +53,7 @@ def export_changes(src: TrackerSource, last_id: int = 0, as_of: dt.date | str |
     restricts rows to those issues.  ``legacy`` renames any key equal to the
     resolution field's id, whatever the property.
     """
-    journals = incremental_filter(src.issue_journals, last_id, as_of)
+    journals = src.issue_journals_where(incremental_condition(last_id, as_of))
     if scope is not None:
         journals = journals.join(scope.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     rows = change_log(journals, src.details)

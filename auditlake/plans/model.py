@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +44,28 @@ def creation_features(src: TrackerSource) -> DataFrame:
                     F.when(F.col("seconds") >= 0, F.log1p(F.col("seconds").cast("double"))).alias("label")))
 
 
-def close_time_pipeline(seed: int = 7) -> Pipeline:
+def close_time_pipeline() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*idx, enc, vec, gbt])
+    # Elastic-net regression on the log of the seconds: creation-time state
+    # explains little of the variance, and a regularised linear model does
+    # not overfit it the way deeper tree ensembles do (measured on held-out
+    # issues).
+    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.5)
+    return Pipeline(stages=[*idx, enc, vec, reg])
 
 
-def train_close_time(features: DataFrame, seed: int = 7) -> PipelineModel:
+def train_close_time(features: DataFrame) -> PipelineModel:
     """Fit on issues that closed (non-negative time to close)."""
-    return close_time_pipeline(seed).fit(features.filter(F.col("label").isNotNull()))
+    return close_time_pipeline().fit(features.filter(F.col("label").isNotNull()))
 
 
 def score_open_issues(model: PipelineModel, features: DataFrame) -> DataFrame:
     """(issue_id, created_on, predicted_seconds, predicted_close_at) for issues never closed."""
     scored = model.transform(features.filter(F.col("seconds").isNull()))
-    seconds = F.expm1(F.col("prediction"))
+    seconds = F.expm1(F.greatest(F.col("prediction"), F.lit(0.0)))
     return scored.select(F.col("id").alias("issue_id"), "created_on", seconds.alias("predicted_seconds"),
                          (F.col("created_on") + F.make_dt_interval(secs=F.round(seconds, 0))).alias("predicted_close_at"))
 

@@ -40,10 +40,15 @@ def activity_hour_of_week(src: TrackerSource) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("journals"), F.countDistinct("user_id").alias("users")))
 
 
-def approx_daily_active_users(src: TrackerSource, rsd: float = 0.01) -> DataFrame:
-    """Distinct journal writers per day, estimated with HyperLogLog++ (relative error ``rsd``)."""
+def approx_daily_active_users(src: TrackerSource, lg_config_k: int = 16) -> DataFrame:
+    """Distinct journal writers per day, estimated with an HLL sketch per day.
+
+    The sketch is exact while a day has few writers (its list mode) and has a
+    relative standard error of about 1.04 / sqrt(2 ** lg_config_k) (0.4% at
+    16) beyond that.  Sketches merge, so per-day results can be rolled up.
+    """
     return (src.journals.groupBy(F.to_date("created_on").alias("date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("active_users")))
 
 
 def journals_per_issue(src: TrackerSource) -> DataFrame:

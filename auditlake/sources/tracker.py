@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SOURCE_SCHEMAS = {
@@ -125,9 +125,28 @@ class TrackerSource:
     # Clean views ------------------------------------------------------------
     @cached_property
     def journals(self) -> DataFrame:
-        """Journals with repeated deliveries reduced to one copy (copies share the id)."""
+        """Journals with repeated deliveries reduced to one copy.
+
+        Copies share their id, so the de-duplication keys on the id alone:
+        columns a query does not use (the long ``notes``) are pruned from the
+        scan.
+        """
         return self.raw_journals.dropDuplicates(["id"])
 
+    def issue_journals_where(self, condition: Column | None = None) -> DataFrame:
+        """De-duplicated issue journals satisfying ``condition`` (on raw columns).
+
+        Copies are identical, so the type and ``condition`` filter the raw rows
+        before the de-duplication; both reach the Parquet scan as pushed
+        filters and only matching rows are shuffled.
+        """
+        cond = F.col("journalized_type") == "Issue"
+        if condition is not None:
+            cond = cond & condition
+        return (self.raw_journals.filter(cond).dropDuplicates(["id"])
+                .withColumnRenamed("journalized_id", "issue_id")
+                .drop("journalized_type"))
+
     @cached_property
     def details(self) -> DataFrame:
         """Details with identical repeated rows reduced to one copy."""
@@ -136,6 +155,4 @@ class TrackerSource:
     @cached_property
     def issue_journals(self) -> DataFrame:
         """De-duplicated journals about issues, named for the issue they change."""
-        return (self.journals.filter(F.col("journalized_type") == "Issue")
-                .withColumnRenamed("journalized_id", "issue_id")
-                .drop("journalized_type"))
+        return self.issue_journals_where()
