@@ -1,10 +1,10 @@
 """The project hierarchy: closures, scopes, roots and depths.
 
 Projects form a forest through ``parent_id``; the extract also holds parents
-that no longer exist and a few parent cycles.  Every walk is a distributed
-fixpoint loop of joins, one level per round, whose state is checkpointed so
-the plan does not grow; cycles end because each round keeps only pairs not
-seen before.
+that no longer exist and a few parent cycles.  All walks derive from one
+ancestry table built by a distributed pointer-doubling loop (about log2 of
+the depth in rounds, each checkpointed so the plan does not grow); cycles end
+because a pair is kept once with its shortest distance.
 """
 
 from __future__ import annotations
@@ -32,35 +32,33 @@ def _edges(projects: DataFrame) -> DataFrame:
     return p.join(projects.select(F.col("id").alias("parent")), "parent", "left_semi")
 
 
-def project_closure(projects: DataFrame, identifiers: str | None) -> DataFrame:
-    """(id, identifier) of the listed projects and all their descendants."""
+def project_closure(projects: DataFrame, identifiers: str | None, ancestry: DataFrame | None = None) -> DataFrame:
+    """(id, identifier) of the listed projects and all their descendants.
+
+    A project belongs when one of its ancestors (itself included) is a seed;
+    on a parent cycle every member is an ancestor of every other.
+    """
     items = split_identifiers(identifiers)
     spark = projects.sparkSession
     if not items:
         return spark.createDataFrame([], "id long, identifier string")
-    children = projects.select(F.col("id").alias("child"), F.col("parent_id").alias("id")).filter(
-        F.col("id").isNotNull())
-    reached = cut_lineage(projects.filter(F.col("identifier").isin(items)).select("id").distinct())
-    frontier = reached
-    while True:
-        step = (children.join(frontier, "id", "left_semi").select(F.col("child").alias("id")).distinct()
-                .join(reached, "id", "left_anti"))
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        reached = cut_lineage(reached.unionByName(step))
-        frontier = step
-    return projects.join(reached, "id", "left_semi").select("id", "identifier")
+    ancestry = ancestry if ancestry is not None else project_ancestry(projects)
+    seeds = projects.filter(F.col("identifier").isin(items)).select(F.col("id").alias("ancestor_id"))
+    members = ancestry.join(seeds, "ancestor_id", "left_semi").select("id")
+    return projects.join(members, "id", "left_semi").select("id", "identifier")
 
 
 def project_scope(projects: DataFrame, include: str | None, exclude: str | None) -> DataFrame:
     """(id, identifier): the included subtrees (every project when ``include``
     is empty) minus the excluded subtrees."""
-    included = project_closure(projects, include) if split_identifiers(include) else \
+    if not split_identifiers(include) and not split_identifiers(exclude):
+        return projects.select("id", "identifier")
+    ancestry = project_ancestry(projects)
+    included = project_closure(projects, include, ancestry) if split_identifiers(include) else \
         projects.select("id", "identifier")
     if not split_identifiers(exclude):
         return included
-    return included.join(project_closure(projects, exclude).select("id"), "id", "left_anti")
+    return included.join(project_closure(projects, exclude, ancestry).select("id"), "id", "left_anti")
 
 
 def legacy_project_scope(projects: DataFrame, include: str | None, exclude: str | None) -> DataFrame:
@@ -89,23 +87,30 @@ def issues_in_scope(issues: DataFrame, scope: DataFrame) -> DataFrame:
 def project_ancestry(projects: DataFrame) -> DataFrame:
     """(id, ancestor_id, distance): every project paired with itself and each ancestor.
 
-    Pairs grow one level per round; a pair already known is not extended
-    again, so parent cycles terminate.  The result has one row per project
-    and level, bounded by the tree depth (plus the cycle length on cycles).
+    Pointer doubling: starting from the parent links, each round joins the
+    pairs with themselves, so paths of up to 2^k links are known after k
+    rounds and the loop needs about log2(depth) rounds.  Pairs are kept once
+    with their shortest distance, so parent cycles converge too.  The result
+    has one row per project and ancestor, bounded by the tree depth (plus the
+    cycle length on cycles).
     """
-    edges = _edges(projects).select(F.col("child").alias("ancestor_id"), F.col("parent"))
-    pairs = cut_lineage(projects.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("distance")))
-    frontier = pairs
+    links = _edges(projects).select(F.col("child").alias("id"), F.col("parent").alias("ancestor_id"),
+                                    F.lit(1).alias("distance"))
+    pairs = cut_lineage(projects.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("distance"))
+                        .unionByName(links))
+    known = pairs.count()
     while True:
-        step = (frontier.join(edges, "ancestor_id")
-                .select("id", F.col("parent").alias("ancestor_id"), (F.col("distance") + 1).alias("distance"))
-                .join(pairs.select("id", "ancestor_id"), ["id", "ancestor_id"], "left_anti"))
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        pairs = cut_lineage(pairs.unionByName(step))
-        frontier = step
-    return pairs
+        hop = pairs.filter(F.col("distance") > 0)
+        longer = (hop.join(hop.select(F.col("id").alias("ancestor_id"), F.col("ancestor_id").alias("_up"),
+                                      F.col("distance").alias("_d")), "ancestor_id")
+                  .select("id", F.col("_up").alias("ancestor_id"), (F.col("distance") + F.col("_d")).alias("distance")))
+        grown = cut_lineage(pairs.unionByName(longer).groupBy("id", "ancestor_id")
+                            .agg(F.min("distance").alias("distance")))
+        count = grown.count()
+        pairs = grown
+        if count == known:
+            return pairs
+        known = count
 
 
 def project_depths(projects: DataFrame, ancestry: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and drop its lineage.
 
     Fixpoint loops would otherwise grow a plan with every round.  A reliable
-    checkpoint survives the loss of the executor that computed it.
+    checkpoint survives the loss of the executor that computed it.  Loops
+    checkpoint only each round's new rows; the accumulated state is a union
+    of checkpointed pieces, so its lineage stays one level deep.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()  # computed once: by the count, then copied by the checkpoint
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
