@@ -128,13 +128,20 @@ def export_changes_in_scope(spark: SparkSession, location: str, as_of=DEFAULT_AS
     return store.read("changes").filter(F.col("id") > cursor)
 
 
+def first_issue_date(src: TrackerSource, as_of) -> dt.date | None:
+    """Date of the earliest issue an export as of ``as_of`` holds (one-column scan)."""
+    issues = _issues_in_scope(src.issues.filter(F.col("created_on") < as_of_cutoff(as_of)),
+                              src.projects.select("id", "identifier"))
+    return issues.agg(F.min(F.to_date("created_on"))).first()[0]
+
+
 def daily_snapshot(spark: SparkSession, location: str, start=DEFAULT_SNAPSHOT_START, max_days: int | None = DEFAULT_MAX_DAYS,
                    as_of=DEFAULT_AS_OF, include: str | None = None, exclude: str | None = None,
                    target: str | None = None) -> DataFrame:
     """Write each issue's state at the start of each day to issuesbyday; returns the written days."""
     src = _src(spark, location)
     rows = snapshot.daily_snapshot_rows(export.export_issues(src, 0, as_of, include, exclude),
-                                        export.export_changes(src, 0, as_of), start, max_days, as_of)
+                                        export.export_changes(src, 0, as_of, tracked_only=True), start, max_days, as_of)
     store = _store(spark, "daily_snapshot", target)
     store.ensure("issuesbyday")
     store.publish_days(rows)
@@ -146,14 +153,15 @@ def daily_snapshot_compat(spark: SparkSession, location: str, start=DEFAULT_SNAP
                           max_days: int | None = DEFAULT_MAX_DAYS, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily snapshot with the legacy run-wide window semantics."""
     src = _src(spark, location)
-    return snapshot.daily_snapshot_rows(export.export_issues(src, 0, as_of), export.export_changes(src, 0, as_of),
+    return snapshot.daily_snapshot_rows(export.export_issues(src, 0, as_of),
+                                        export.export_changes(src, 0, as_of, tracked_only=True),
                                         start, max_days, as_of, run_wide=True)
 
 
 def issue_state_at(spark: SparkSession, location: str, t=DEFAULT_INSTANT) -> DataFrame:
     """Labelled state of every issue at instant ``t``."""
     src = _src(spark, location)
-    return snapshot.state_at_instant(export.export_issues(src), export.export_changes(src),
+    return snapshot.state_at_instant(export.export_issues(src), export.export_changes(src, tracked_only=True),
                                      F.lit(t).cast("timestamp_ntz"))
 
 
@@ -165,12 +173,12 @@ def issue_attribute_history(spark: SparkSession, location: str) -> DataFrame:
 def daily_status_counts(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Issues per status per day over the whole history, from snapshot intervals."""
     src = _src(spark, location)
-    issues = export.export_issues(src, 0, as_of)
-    start = issues.agg(F.min(F.to_date("created_on"))).first()[0]
+    start = first_issue_date(src, as_of)
     if start is None:
         return spark.createDataFrame([], "date date, status string, issues long")
     first, last = snapshot.snapshot_range(start, None, as_of)
-    iv = snapshot.snapshot_intervals(issues, export.export_changes(src, 0, as_of), first, last)
+    iv = snapshot.snapshot_intervals(export.export_issues(src, 0, as_of),
+                                     export.export_changes(src, 0, as_of, tracked_only=True), first, last)
     from auditlake.operators.asof import daily_counts
     return daily_counts(iv, ["status"], "issues").select("date", "status", "issues")
 
@@ -192,7 +200,8 @@ def snapshot_restatement(spark: SparkSession, location: str, first=DEFAULT_SNAPS
                        .agg(F.min("id")).first()[0])
         loaded_id = (first_after - 1) if first_after is not None else \
             (src.issue_journals.agg(F.max("id")).first()[0] or 0)
-    return snapshot.snapshot_restatement(export.export_issues(src, 0, as_of), export.export_changes(src, 0, as_of),
+    return snapshot.snapshot_restatement(export.export_issues(src, 0, as_of),
+                                         export.export_changes(src, 0, as_of, tracked_only=True),
                                          loaded_id, first, last, as_of)
 
 

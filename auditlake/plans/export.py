@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.operators.changelog import (change_log, decode_id_values, incremental_condition, incremental_filter,
                                            redact_and_rename)
 from auditlake.operators.hierarchy import issues_in_scope, legacy_project_scope, project_scope
-from auditlake.operators.lookups import label_issues, resolution_field, user_names
+from auditlake.operators.lookups import ID_KEYS, label_issues, resolution_field, user_names
 from auditlake.operators.rewind import first_old_values, initial_state, issue_details
 from auditlake.sources.targets import conform
 from auditlake.sources.tracker import TrackerSource
@@ -44,19 +44,25 @@ def export_issues(src: TrackerSource, last_id: int = 0, as_of: dt.date | str | N
 
 
 def export_changes(src: TrackerSource, last_id: int = 0, as_of: dt.date | str | None = None,
-                   limit: int | None = None, legacy: bool = False, scope: DataFrame | None = None) -> DataFrame:
+                   limit: int | None = None, legacy: bool = False, scope: DataFrame | None = None,
+                   tracked_only: bool = False) -> DataFrame:
     """New audit rows flattened to one row per field change, decoded and redacted.
 
     Journals past ``last_id`` created before ``as_of`` 00:00.  ``limit`` keeps
     whole journals in id order up to the journal of the limit-th row, so a
     page never ends inside a journal.  ``scope`` (issues with an ``id``)
     restricts rows to those issues.  ``legacy`` renames any key equal to the
-    resolution field's id, whatever the property.
+    resolution field's id, whatever the property.  ``tracked_only`` keeps only
+    the attr id-key and resolution rows (those a snapshot follows), dropping
+    the rest before the decode joins rather than after.
     """
     journals = src.issue_journals_where(incremental_condition(last_id, as_of))
     if scope is not None:
         journals = journals.join(scope.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     rows = change_log(journals, src.details)
+    if tracked_only:
+        rows = rows.filter(((F.col("property") == "attr") & F.col("prop_key").isin(list(ID_KEYS)))
+                           | (F.col("property") == "cf"))
     if limit is not None:
         boundary = rows.select("id").orderBy("id").limit(int(limit)).agg(F.max("id")).first()[0]
         rows = rows.filter(F.col("id") <= F.lit(boundary if boundary is not None else last_id))
@@ -66,4 +72,6 @@ def export_changes(src: TrackerSource, last_id: int = 0, as_of: dt.date | str |
                             row_key="id")
     res = resolution_field(src.custom_fields).select("resolution_key")
     rows = rows.join(res, F.col("prop_key") == F.col("resolution_key"), "left")
+    if tracked_only:
+        rows = rows.filter((F.col("property") == "attr") | F.col("resolution_key").isNotNull())
     return redact_and_rename(rows, F.col("resolution_key").isNotNull(), rename_any_property=legacy)

@@ -152,7 +152,7 @@ def issue_attribute_history(src: TrackerSource) -> DataFrame:
     """
     issues = export_issues(src)
     ids = issues.select(F.col("id").alias("issue_id"))
-    changes = (tracked_changes(export_changes(src)).withColumnRenamed("id", "issue_id")
+    changes = (tracked_changes(export_changes(src, tracked_only=True)).withColumnRenamed("id", "issue_id")
                .join(ids, "issue_id", "left_semi")
                .groupBy("issue_id", "attr", "journal_id", "created_on")
                .agg(F.max(F.struct(F.col("value").isNotNull(), F.col("value")))["value"].alias("value")))
