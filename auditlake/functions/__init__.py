@@ -9,4 +9,4 @@ from auditlake.functions.text import (
     parse_date,
     parse_int,
 )
-from auditlake.functions.base64 import decode_base64_lenient, encode_base64
+from auditlake.functions.base64 import decode_base64_lenient, encode_base64, transcode_columns

@@ -60,3 +60,15 @@ def wrap_lines(text: Column | str, width: int = 76) -> Column:
     """Insert a line break after every ``width`` characters, as MIME transports do."""
     text = F.col(text) if isinstance(text, str) else text
     return F.regexp_replace(text, f"(.{{{int(width)}}})", "$1\n")
+
+
+def transcode_columns(df, columns, direction: str = "encode"):
+    """Base64-encode (``direction='encode'``) or leniently decode (``'decode'``) string columns of ``df``.
+
+    Other columns pass through unchanged; the work is one projection.
+    """
+    if direction not in ("encode", "decode"):
+        raise ValueError("direction must be 'encode' or 'decode'")
+    fn = encode_base64 if direction == "encode" else decode_base64_lenient
+    wanted = set(columns)
+    return df.select([fn(c).alias(c) if c in wanted else F.col(c) for c in df.columns])

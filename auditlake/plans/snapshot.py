@@ -100,3 +100,8 @@ def merge_restatement(store, rows: DataFrame) -> None:
             .join(rows.select("id", "date"), ["id", "date"], "left_anti"))
     merged = cut_lineage(kept.unionByName(rows.select(*current.columns)))
     store.publish_days(merged)
+
+
+def ordered_snapshot(rows: DataFrame) -> DataFrame:
+    """Snapshot rows in report order: date ascending, issue id descending."""
+    return rows.orderBy(F.col("date").asc(), F.col("id").desc())

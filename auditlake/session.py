@@ -40,14 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative operators cut their lineage there and jobs that need scratch
-    tables write them below it.  It must be set on the session (or the
-    SparkContext); a machine-local folder would be lost with its executor.
+    tables write them below it.  When the session names none, a folder below
+    the session's warehouse directory (the shared storage its tables live
+    in) is used; a machine-local folder would be lost with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_auditlake_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

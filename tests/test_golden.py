@@ -107,3 +107,11 @@ def test_base64_cases(spark):
     assert [r[0] for r in enc.select(encode_base64("v")).collect()] == [None, "", "YQ==", "YWI=", "YWJj"]
     dec = spark.createDataFrame([("YW Jj",), ("YWJjYQ",), ("YQ==YWJj",)], "e string")
     assert [r[0] for r in dec.select(decode_base64_lenient("e")).collect()] == ["abc", "abc", "a"]
+
+
+def test_transcode_round_trip(spark):
+    from auditlake.functions import transcode_columns
+    # Made-up values with white space and non-ASCII text.
+    df = spark.createDataFrame([(1, "tab\there", "é ✓"), (2, None, "")], "k long, a string, b string")
+    back = transcode_columns(transcode_columns(df, ["a", "b"], "encode"), ["a", "b"], "decode")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
