@@ -77,3 +77,17 @@ def test_status_counts_stream_is_exact(spark, pieces):
     want = (status_details(src).join(st, parse_int("value") == F.col("_s"), "left")
             .groupBy(F.to_date("created_on").alias("date"), "status").agg(F.count(F.lit(1)).alias("changes")))
     assert _rows(got.select("date", "status", "changes")) == _rows(want)
+
+
+def test_snapshot_stream_equals_batch(spark, pieces):
+    from auditlake.plans.export import export_issues
+    from auditlake.plans.snapshot import daily_snapshot_rows
+    from auditlake.streaming.jobs import stream_daily_snapshot
+    loc, root = pieces
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    got = stream_daily_snapshot(spark, loc, work, AS_OF, journals_path=f"{root}/journals/*",
+                                details_path=f"{root}/details/*", max_files_per_trigger=1)
+    src = TrackerSource(spark, loc)
+    start = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
+    want = daily_snapshot_rows(export_issues(src, 0, AS_OF), export_changes(src, 0, AS_OF), start, None, AS_OF)
+    assert _rows(got) == _rows(want.select(*got.columns))
