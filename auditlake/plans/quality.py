@@ -128,9 +128,11 @@ def source_validation(src: TrackerSource, quarantine: str | None = None) -> Data
 def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """De-duplicated journals and the counts of dropped copies per table.
 
-    With ``out``, writes ``journals``, ``journal_details`` and ``dropped``
-    tables there (overwriting, so a re-run yields the same tables) and returns
-    the written journals.
+    With ``out``, writes ``journals.parquet``, ``journal_details.parquet`` and
+    ``dropped`` there (overwriting, so a re-run yields the same tables) and
+    returns the written journals.  The two tables use the source layout, so a
+    ``TrackerSource(..., deduplicated=True)`` over a lake holding them (with
+    the other tracker tables) reads them without de-duplicating again.
     """
     journals, details = src.journals, src.details
     dropped = (src.raw_journals.agg(F.lit("journals").alias("table_name"),
@@ -140,11 +142,11 @@ def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[Dat
                                  F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dropped"))))
     if out:
         base = out.rstrip("/")
-        journals.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{base}/journals")
-        details.sortWithinPartitions("journal_id").write.mode("overwrite").parquet(f"{base}/journal_details")
+        journals.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{base}/journals.parquet")
+        details.sortWithinPartitions("journal_id").write.mode("overwrite").parquet(f"{base}/journal_details.parquet")
         dropped.coalesce(1).write.mode("overwrite").parquet(f"{base}/dropped")
         spark = src.spark
-        journals = spark.read.schema(src.raw_journals.schema).parquet(f"{base}/journals")
+        journals = spark.read.schema(src.raw_journals.schema).parquet(f"{base}/journals.parquet")
         dropped = spark.read.parquet(f"{base}/dropped")
     return journals, dropped
 

@@ -68,12 +68,16 @@ class TrackerSource:
     """
 
     def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet",
-                 jdbc_options: dict | None = None, tables: dict[str, DataFrame] | None = None):
+                 jdbc_options: dict | None = None, tables: dict[str, DataFrame] | None = None,
+                 deduplicated: bool = False):
         self.spark = spark
         self.location = location
         self.fmt = fmt
         self.jdbc_options = jdbc_options
         self._tables = dict(tables or {})
+        # A lake already cleaned by the de-duplication job holds one copy of
+        # each row; reading it skips the shuffle that removes repeats.
+        self.deduplicated = deduplicated
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "TrackerSource":
@@ -131,6 +135,8 @@ class TrackerSource:
         columns a query does not use (the long ``notes``) are pruned from the
         scan.
         """
+        if self.deduplicated:
+            return self.raw_journals
         return self.raw_journals.dropDuplicates(["id"])
 
     def issue_journals_where(self, condition: Column | None = None) -> DataFrame:
@@ -143,13 +149,17 @@ class TrackerSource:
         cond = F.col("journalized_type") == "Issue"
         if condition is not None:
             cond = cond & condition
-        return (self.raw_journals.filter(cond).dropDuplicates(["id"])
-                .withColumnRenamed("journalized_id", "issue_id")
+        rows = self.raw_journals.filter(cond)
+        if not self.deduplicated:
+            rows = rows.dropDuplicates(["id"])
+        return (rows.withColumnRenamed("journalized_id", "issue_id")
                 .drop("journalized_type"))
 
     @cached_property
     def details(self) -> DataFrame:
         """Details with identical repeated rows reduced to one copy."""
+        if self.deduplicated:
+            return self.raw_details
         return self.raw_details.dropDuplicates()
 
     @cached_property

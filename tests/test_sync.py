@@ -79,3 +79,15 @@ def test_stop_during_a_write_leaves_nothing_behind(spark, src, monkeypatch):
     sync.incremental_sync(src, store, AS_OF, max_days=None)
     sync.incremental_sync(src, store, AS_OF, max_days=None)
     assert _tables(store) == _tables(reference)
+
+
+def test_clean_lake_reads_without_deduplicating(spark, src, tmp_path):
+    from auditlake.plans.export import export_changes
+    from auditlake.plans.quality import dedup_audit_extract
+    lake = str(tmp_path / "lake")
+    dedup_audit_extract(src, lake)
+    clean = TrackerSource(spark, src.location, deduplicated=True)
+    clean._tables["journals"] = spark.read.parquet(f"{lake}/journals.parquet")
+    clean._tables["journal_details"] = spark.read.parquet(f"{lake}/journal_details.parquet")
+    assert sorted(map(tuple, export_changes(clean, 0, AS_OF).collect()), key=str) == \
+        sorted(map(tuple, export_changes(src, 0, AS_OF).collect()), key=str)
