@@ -357,6 +357,11 @@ def daily_backlog_by_root_project(spark, location, as_of=DEFAULT_AS_OF):
     return reports.daily_backlog_by_root_project(_src(spark, location), as_of)
 
 
+def daily_backlog_by_tracker(spark, location, as_of=DEFAULT_AS_OF):
+    """Open issues per day per tracker, from each issue's as-of tracker and status."""
+    return reports.daily_backlog_by_tracker(_src(spark, location), as_of)
+
+
 def assignee_daily_load(spark, location, as_of=DEFAULT_AS_OF):
     return reports.assignee_daily_load(_src(spark, location), as_of)
 

@@ -434,19 +434,20 @@ def _grid_asof(grid: str, changes: str, keys: list[str], init: dict[str, str]) -
 
 def _id_grid() -> str:
     """WITH-body producing ``asof`` over (issue, day) with status, project, assignee, due date ids."""
-    keys = ["status_id", "project_id", "assigned_to_id", "due_date"]
+    keys = ["status_id", "project_id", "assigned_to_id", "due_date", "tracker_id"]
     init = {k: f"CAST(g.i_{k} AS VARCHAR)" for k in keys}
     return f"""{BASE}, {_rewind()},
 days AS (SELECT CAST(unnest(generate_series((SELECT min(CAST(created_on AS DATE)) FROM issues),
                  {AS_OF} - 1, INTERVAL 1 DAY)) AS DATE) AS date),
 grid AS (SELECT rw.id, rw.created_on, days.date, rw.status_id AS i_status_id, rw.project_id AS i_project_id,
-                rw.assigned_to_id AS i_assigned_to_id, rw.due_date AS i_due_date
+                rw.assigned_to_id AS i_assigned_to_id, rw.due_date AS i_due_date, rw.tracker_id AS i_tracker_id
          FROM rw JOIN days ON rw.created_on <= CAST(days.date AS TIMESTAMP)),
 ch AS (SELECT issue_id, prop_key AS attr, journal_id, value, created_on FROM dj
-       WHERE property = 'attr' AND prop_key IN ('status_id','project_id','assigned_to_id','due_date')),
+       WHERE property = 'attr' AND prop_key IN ('status_id','project_id','assigned_to_id','due_date','tracker_id')),
 {_grid_asof('grid', 'ch', keys, init)},
 st AS (SELECT id, date, created_on, {_int('status_id')} AS status_id, {_int('project_id')} AS project_id,
-              {_int('assigned_to_id')} AS assigned_to_id, {_date('due_date')} AS due_date FROM asv),
+              {_int('assigned_to_id')} AS assigned_to_id, {_date('due_date')} AS due_date,
+              {_int('tracker_id')} AS tracker_id FROM asv),
 opn AS (SELECT * FROM st WHERE {_closed('st.status_id')} = FALSE)"""
 
 
@@ -633,3 +634,7 @@ WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2""",
     "daily_snapshot_stream": f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
 SELECT * FROM snap""",
 })
+
+ORACLE_SQL["daily_backlog_by_tracker"] = f"""WITH {_id_grid()}
+SELECT opn.date, t.name AS tracker, count(*) AS open_issues
+FROM opn LEFT JOIN trackers t ON t.id = opn.tracker_id GROUP BY 1, 2"""

@@ -262,11 +262,11 @@ def project_rollup_counts(src: TrackerSource) -> DataFrame:
 
 # -- daily backlog (as-of ids) ---------------------------------------------------
 
-_ASOF_KEYS = ("status_id", "project_id", "assigned_to_id", "due_date")
+_ASOF_KEYS = ("status_id", "project_id", "assigned_to_id", "due_date", "tracker_id")
 
 
 def backlog_intervals(src: TrackerSource, as_of: dt.date | str) -> tuple[DataFrame, dt.date, dt.date]:
-    """As-of intervals of each issue's status, project, assignee and due date (parsed),
+    """As-of intervals of each issue's status, project, assignee, due date and tracker (parsed),
     from the earliest issue's date through the day before ``as_of``, with ``open``."""
     first = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
     last = to_date(as_of) - dt.timedelta(days=1)
@@ -279,7 +279,8 @@ def backlog_intervals(src: TrackerSource, as_of: dt.date | str) -> tuple[DataFra
     closed = F.broadcast(src.issue_statuses.filter(F.col("is_closed")).select(F.col("id").alias("_closed_id")))
     iv = (iv.select("id", "valid_from", "valid_to", "created_on",
                     parse_int("status_id").alias("status_id"), parse_int("project_id").alias("project_id"),
-                    parse_int("assigned_to_id").alias("assigned_to_id"), parse_date("due_date").alias("due_date"))
+                    parse_int("assigned_to_id").alias("assigned_to_id"), parse_date("due_date").alias("due_date"),
+                    parse_int("tracker_id").alias("tracker_id"))
           .join(closed, F.col("status_id") == F.col("_closed_id"), "left")
           .withColumn("open", F.col("_closed_id").isNull()).drop("_closed_id"))
     return iv, first, last
@@ -292,6 +293,14 @@ def daily_backlog_by_root_project(src: TrackerSource, as_of: dt.date | str) -> D
         .select("date", "root_project_id", "open_issues")
 
 
+def daily_backlog_by_tracker(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
+    """Open issues per day per as-of tracker name (NULL when the tracker id is unknown)."""
+    iv, _, _ = backlog_intervals(src, as_of)
+    names = F.broadcast(src.trackers.select(F.col("id").alias("tracker_id"), F.col("name").alias("tracker")))
+    return daily_counts(iv.filter("open").join(names, "tracker_id", "left"), ["tracker"], "open_issues") \
+        .select("date", "tracker", "open_issues")
+
+
 def assignee_daily_load(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
     iv, _, _ = backlog_intervals(src, as_of)
     held = iv.filter(F.col("open") & F.col("assigned_to_id").isNotNull()).withColumnRenamed("assigned_to_id", "assignee_id")
