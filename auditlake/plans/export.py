@@ -16,11 +16,19 @@ from auditlake.sources.targets import conform
 from auditlake.sources.tracker import TrackerSource
 
 
-def rewound_issues(src: TrackerSource, issues: DataFrame | None = None, legacy: bool = False) -> DataFrame:
+def rewound_issues(src: TrackerSource, issues: DataFrame | None = None, legacy: bool = False,
+                   page: DataFrame | None = None) -> DataFrame:
     """Issues with tracker, project, priority, status, assignee and due date as at
-    creation (ids), plus the initial ``resolution`` text.  The whole log counts."""
-    firsts = first_old_values(issue_details(src.issue_journals, src.details),
-                              resolution_field(src.custom_fields), any_property=legacy)
+    creation (ids), plus the initial ``resolution`` text.  The whole log counts.
+
+    ``page`` (a frame of at most a known, small number of issue ``id``s) limits
+    the log aggregate to those issues: the ids are broadcast into a semi-join
+    that runs before the aggregation instead of after it.
+    """
+    details = issue_details(src.issue_journals, src.details)
+    if page is not None:
+        details = details.join(F.broadcast(page.select(F.col("id").alias("issue_id"))), "issue_id", "left_semi")
+    firsts = first_old_values(details, resolution_field(src.custom_fields), any_property=legacy)
     return initial_state(issues if issues is not None else src.issues, firsts, null_falls_back=legacy)
 
 
@@ -36,9 +44,12 @@ def export_issues(src: TrackerSource, last_id: int = 0, as_of: dt.date | str | N
     """
     scope = (legacy_project_scope if legacy else project_scope)(src.projects, include, exclude)
     issues = issues_in_scope(incremental_filter(src.issues, last_id, as_of), scope)
+    page = None
     if limit is not None:
+        # The page holds at most ``limit`` issues, so its ids are safe to broadcast.
         issues = issues.orderBy("id").limit(int(limit))
-    state = rewound_issues(src, issues, legacy=legacy)
+        page = issues.select("id")
+    state = rewound_issues(src, issues, legacy=legacy, page=page)
     labelled = label_issues(state, src.trackers, src.projects, src.enumerations, src.issue_statuses, src.users)
     return conform(labelled.withColumn("due_date", F.col("due_date").cast("timestamp_ntz")), "issues")
 

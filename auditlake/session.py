@@ -31,9 +31,12 @@ def build_session(master: str | None = None, app_name: str = "auditlake", **conf
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs need to an existing session."""
+    """Apply the runtime settings the jobs need to an existing session.
+
+    Zone-less timestamps hold UTC, so whole-second differences and day
+    boundaries are computed in UTC.  Writes pass their own overwrite mode.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

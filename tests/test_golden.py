@@ -115,3 +115,25 @@ def test_transcode_round_trip(spark):
     df = spark.createDataFrame([(1, "tab\there", "é ✓"), (2, None, "")], "k long, a string, b string")
     back = transcode_columns(transcode_columns(df, ["a", "b"], "encode"), ["a", "b"], "decode")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_no_free_text_reaches_the_change_export(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from auditlake.sources.tracker import TrackerSource
+    rows = export_changes(TrackerSource(spark, f"{data_dir}/sf0.01"), as_of="2024-12-31")
+    assert rows.filter(F.col("notes").isNotNull() & (F.col("notes") != MASK)).count() == 0
+    prose = (F.col("property") == "attr") & F.col("prop_key").isin("subject", "description")
+    masks = ["*Subject not imported*", "*Description not imported*"]
+    assert rows.filter(prose & ~(F.col("value").isin(masks) & F.col("old_value").isin(masks))).count() == 0
+    assert rows.filter(prose).count() > 0
+
+
+def test_capped_issue_page_matches_the_uncapped_export(spark, data_dir):
+    from auditlake.sources.tracker import TrackerSource
+    src = TrackerSource(spark, f"{data_dir}/sf0.01")
+    page = export_issues(src, last_id=100, as_of="2024-12-31", limit=40)
+    whole = export_issues(src, last_id=100, as_of="2024-12-31")
+    ids = sorted(r["id"] for r in whole.select("id").collect())[:40]
+    assert sorted(map(tuple, page.collect()), key=str) == \
+        sorted(map(tuple, whole.filter(whole.id.isin(ids)).collect()), key=str)
