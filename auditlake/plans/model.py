@@ -28,6 +28,7 @@ def creation_features(src: TrackerSource) -> DataFrame:
     roots = project_depths(src.projects).select(F.col("id").alias("project_id"), F.col("root_id").alias("root_project_id"))
     authors = src.issues.groupBy("author_id").agg(F.count(F.lit(1)).alias("_n"))
     total = src.issues.count()
+    # Each heavy author holds more than 1% of the issues, so there are fewer than 100: safe to broadcast.
     heavy = authors.filter(F.col("_n") > 0.01 * total).select("author_id", F.lit(True).alias("_heavy"))
     cycle = issue_cycle_time(src).select(F.col("issue_id").alias("id"), "seconds")
     return (state.join(roots, "project_id", "left").join(F.broadcast(heavy), "author_id", "left")

@@ -95,7 +95,7 @@ def late_journals(journals: DataFrame) -> DataFrame:
     j = j.withColumn("_prior_in", F.max("created_on").over(inner))
     per = j.groupBy("_b").agg(F.max("created_on").alias("_bmax"))
     per = per.withColumn("_prior_out", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-    j = j.join(F.broadcast(per.select("_b", "_prior_out")), "_b")
+    j = j.join(per.select("_b", "_prior_out"), "_b")
     prior = F.greatest("_prior_in", "_prior_out")
     return j.filter(F.col("created_on") < prior).drop("_b", "_prior_in", "_prior_out")
 
