@@ -39,3 +39,11 @@ def test_cursor_and_cutoff_are_pushed_to_the_scan(spark, location):
 def test_fixed_lookups_are_broadcast(spark, location):
     plan = _plan(jobs.labelled_issues(spark, location))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_capped_page_is_broadcast_into_the_rewind(spark, location):
+    from auditlake.plans.export import export_issues
+    from auditlake.sources.tracker import TrackerSource
+    plan = _plan(export_issues(TrackerSource(spark, location), last_id=0, as_of="2024-12-31", limit=50))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "TakeOrderedAndProject" in plan
