@@ -451,3 +451,8 @@ def time_to_close_model(spark, location):
     """Train a time-to-close model on closed issues and score the open ones."""
     from auditlake.plans.model import time_to_close_model as _fit_and_score
     return _fit_and_score(_src(spark, location))
+
+
+def handoff_latency(spark, location):
+    """Time from each assignment to the new assignee's first journal on the issue."""
+    return timeline.handoff_latency(_src(spark, location))

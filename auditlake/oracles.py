@@ -638,3 +638,13 @@ SELECT * FROM snap""",
 ORACLE_SQL["daily_backlog_by_tracker"] = f"""WITH {_id_grid()}
 SELECT opn.date, t.name AS tracker, count(*) AS open_issues
 FROM opn LEFT JOIN trackers t ON t.id = opn.tracker_id GROUP BY 1, 2"""
+
+ORACLE_SQL["handoff_latency"] = f"""WITH {BASE},
+a AS (SELECT journal_id, issue_id, {_int('value')} AS user_id, created_on FROM dj
+      WHERE property = 'attr' AND prop_key = 'assigned_to_id')
+SELECT a.journal_id, a.issue_id, a.user_id, a.created_on AS assigned_at,
+       (SELECT min(created_on) FROM ij WHERE ij.issue_id = a.issue_id AND ij.user_id = a.user_id
+          AND ij.created_on >= a.created_on) AS first_journal_at,
+       CAST(floor(epoch_us((SELECT min(created_on) FROM ij WHERE ij.issue_id = a.issue_id
+          AND ij.user_id = a.user_id AND ij.created_on >= a.created_on) - a.created_on) / 1000000) AS BIGINT) AS seconds
+FROM a WHERE a.user_id IS NOT NULL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions import blank_to_null, has_text, parse_date, parse_int
@@ -218,3 +218,44 @@ def current_resolution(src: TrackerSource) -> DataFrame:
     return (d.filter(F.col("property") == "cf").groupBy("issue_id")
             .agg(F.max(F.struct("journal_id", "value")).alias("_r"))
             .select("issue_id", blank_to_null(F.col("_r")["value"]).alias("resolution")))
+
+
+def handoff_latency(src: TrackerSource) -> DataFrame:
+    """Per assignment: time until the new assignee first wrote a journal on the issue.
+
+    Assignments are attr assigned_to_id details whose value is an integer.
+    The first journal of that user on the issue at or after the assignment's
+    created_on answers it (NULL when none).  Instead of pairing every
+    assignment with every journal of the same (issue, user) -- a hot issue
+    and an automation account would multiply -- events are ordered per
+    (issue, user, day): a suffix minimum gives the next journal within the
+    day, and a small per-day summary gives it from later days.
+    """
+    assign = (status_like_details(src, "assigned_to_id")
+              .select("issue_id", parse_int("value").alias("user_id"), "journal_id", "created_on")
+              .filter(F.col("user_id").isNotNull()))
+    wrote = src.issue_journals.select("issue_id", "user_id", F.col("created_on").alias("at"))
+    keys = ["issue_id", "user_id"]
+    events = (assign.select(*keys, F.col("created_on").alias("at"), F.lit(0).alias("kind"), "journal_id")
+              .unionByName(wrote.select(*keys, "at", F.lit(1).alias("kind"),
+                                        F.lit(None).cast("long").alias("journal_id")))
+              .withColumn("day", F.to_date("at")))
+    within = Window.partitionBy(*keys, "day").orderBy("at", "kind").rowsBetween(Window.currentRow,
+                                                                              Window.unboundedFollowing)
+    events = events.withColumn("_next_same_day", F.min(F.when(F.col("kind") == 1, F.col("at"))).over(within))
+    per_day = (events.filter(F.col("kind") == 1).groupBy(*keys, "day").agg(F.min("at").alias("_first")))
+    later = Window.partitionBy(*keys).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # Days with assignments but no journals need the next day's first journal too.
+    days = (events.select(*keys, "day").distinct()
+            .join(per_day.select(*keys, "day", "_first"), [*keys, "day"], "left")
+            .withColumn("_after", F.min("_first").over(later)))
+    out = (events.filter(F.col("kind") == 0).join(days.select(*keys, "day", "_after"), [*keys, "day"], "left")
+           .select("journal_id", *keys, F.col("at").alias("assigned_at"),
+                   F.coalesce("_next_same_day", "_after").alias("first_journal_at")))
+    return out.withColumn("seconds", _seconds_between(F.col("assigned_at"), F.col("first_journal_at")))
+
+
+def status_like_details(src: TrackerSource, key: str) -> DataFrame:
+    """Distinct attr details of issue journals keyed by ``key``, with issue and time."""
+    d = issue_details(src.issue_journals, src.details)
+    return d.filter((F.col("property") == "attr") & (F.col("prop_key") == key))
