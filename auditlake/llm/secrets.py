@@ -85,7 +85,8 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_col: str = "path", v
 
     ``ledger`` is a folder in shared storage, new or from earlier runs.  Of the
     rows that hold a new blob one is chosen to be scanned, so copies of a text
-    cost one scan however many there are.  A run that fails adds nothing.
+    cost one scan however many there are.  A run that fails adds nothing; runs
+    that extend one ledger must follow each other.
 
     A null text counts as empty; null paths and versions are kept; repeated
     rows are returned once each; an empty table gives no rows; other columns
@@ -101,6 +102,6 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_col: str = "path", v
     chosen = versions.select(text.alias("text"), row.alias("row")).join(unseen.hint("shuffle_hash"), "row", "left_semi")
     (chosen.select(F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("blob"), _scan(F.col("text")).alias("spans"),
                    F.lit(RULE_VERSION).alias("rule_version"))
+     .dropDuplicates(["blob"])  # a row may be repeated
      .write.mode("append").partitionBy("rule_version").parquet(ledger))
-    known = read_ledger(spark, ledger).dropDuplicates(["blob"])
-    return located.join(known, "blob").select(path_col, version_col, F.lower(F.hex("blob")).alias("blob"), "spans")
+    return located.join(read_ledger(spark, ledger), "blob").select(path_col, version_col, F.lower(F.hex("blob")).alias("blob"), "spans")
