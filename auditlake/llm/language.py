@@ -16,7 +16,7 @@ from auditlake.llm.crf import ChainModel
 UNDETERMINED = "und"
 BUCKETS = 1 << 18
 #: Texts are scored so many characters at a time.
-CHARACTERS = 1 << 19
+CHARACTERS = 1 << 17
 
 
 @lru_cache(maxsize=1)
@@ -24,11 +24,11 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2^64, for hashes of word beginnings and ends."""
     base = 0x9E3779B97F4A7C15
-    steps = np.full((2, 2 * CHARACTERS), 1, np.uint64)
+    steps = np.full((2, size), 1, np.uint64)
     steps[0, 1:], steps[1, 1:] = base, pow(base, -1, 1 << 64)
     return tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
 
@@ -39,7 +39,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(features, firsts, lengths) of the words in ``texts``, at most ``CHARACTERS`` letters or so in all.
+    """(features, firsts, lengths) of the words in ``texts``.
 
     A word is a run of letters, folded to lower case.  Every letter gives
     three features: the n-gram around it, the word's beginning up to it and
@@ -53,7 +53,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     opens, closes = ~letter[at - 1], ~letter[at + 1]
     firsts = np.flatnonzero(opens)
     word = np.cumsum(opens) - 1
-    power, inverse = _powers()
+    power, inverse = _powers(1 << max(len(at), CHARACTERS).bit_length())
     nth = np.arange(len(at))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(c[at] * power[:len(at)], dtype=np.uint64)])
     begins, ends = firsts[word], np.flatnonzero(closes)[word]
@@ -68,18 +68,24 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return features, firsts * 3, lengths
 
 
-def learn_languages(docs: DataFrame, *, text_col: str = "text", label_col: str = "lang", per_language: int = 240,
-                    passages: int = 4, passage_words: int = 16, seed: int = 11) -> ChainModel | None:
-    """A model of the languages that ``docs`` names, or None when it names none.
+def learn_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
+                    per_language: int = 240, passages: int = 4, passage_words: int = 16, seed: int = 11) -> ChainModel | None:
+    """A model of the languages that ``docs`` names, or None when it names none or has no text for any.
 
     Learns from at most ``per_language`` documents of each language, picked by
     a seeded hash, and from ``passages`` stretches of ``passage_words`` words
     anywhere in each.  Stretches of different languages are joined into one
     training text now and then, which teaches the model how text switches.
     """
-    order = F.xxhash64(F.lit(seed), F.col(text_col))
-    picked = (docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), order.alias("order"))
-              .filter(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"),
+                           F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order")).filter("label IS NOT NULL")
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if not counts:
+        return None
+    # A hash first thins each language to about four times what is needed, so few texts are compared.
+    share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, 4 * per_language / n))])
+    picked = (labelled.filter(F.pmod("order", F.lit(1 << 20)) < F.lit(1 << 20) * F.element_at(share, F.col("label")))
+              .filter(F.col("text").rlike(r"\p{L}"))
               .withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy("order")))
               .filter(F.col("nth") <= per_language)
               .withColumn("words", F.split("text", r"\s+")))
@@ -90,10 +96,10 @@ def learn_languages(docs: DataFrame, *, text_col: str = "text", label_col: str =
     labels = sorted({label for label, _ in rows})
     if not labels:
         return None
-    order_ = np.random.default_rng(seed).permutation(len(rows))
+    mixed = np.random.default_rng(seed).permutation(len(rows))
     code = {label: i for i, label in enumerate(labels)}
-    features, firsts, lengths = word_features([rows[i][1] for i in order_])
-    truth = np.repeat([code[rows[i][0]] for i in order_], lengths)
+    features, firsts, lengths = word_features([rows[i][1] for i in mixed])
+    truth = np.repeat([code[rows[i][0]] for i in mixed], lengths)
     # Every fifth pair of stretches is one sequence.
     group = np.arange(len(lengths))
     group[1::10] = group[0::10][:len(group[1::10])]
@@ -130,7 +136,8 @@ def identify_language(text: Column, model: ChainModel | None) -> Column:
     likely language, which shows where a text mixes languages.
 
     Null texts and texts without any letter give ``und`` with score 0, as does
-    every text when there is no model.
+    every text when there is no model.  The column is evaluated once, however often
+    it is used.
     """
     labels = model.labels if model else []
 
@@ -154,4 +161,4 @@ def identify_language(text: Column, model: ChainModel | None) -> Column:
             "score": np.clip(score, 0, 1),
             "words": [{label: int(n) for label, n in zip(labels, row, strict=False) if n} for row in counts]})
 
-    return of(text)
+    return of.asNondeterministic()(text)
