@@ -10,6 +10,7 @@ is simply run again with the same outcome.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,7 +22,6 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 #: Pieces of a document are tracked as (row, start, length).
 PIECES_SCHEMA = ("{id} {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -89,10 +89,11 @@ class TokenIds:
     PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
     def __init__(self, path: str) -> None:
-        tokenizer = Tokenizer.from_file(path)
-        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        with open(path, encoding="utf-8") as file:
+            tokenizer = json.load(file)
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         byte_of = {letter: b for b, letter in _byte_letters().items()}
-        ranks = {bytes(byte_of[c] for c in word): i for word, i in tokenizer.get_vocab(with_added_tokens=False).items()
+        ranks = {bytes(byte_of[c] for c in word): i for word, i in tokenizer["model"]["vocab"].items()
                  if word not in special}
         self._coder = tiktoken.Encoding("corpus", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
@@ -160,8 +161,8 @@ class _Packer:
         rows, self.rows = self.rows, []
         out = pd.DataFrame(rows, columns=names)
         if keep_ids:
-            out["ids"] = [np.frombuffer(part, "<u4").astype("int32") for part in out["ids"]]
-            return out
+            ids = [np.frombuffer(part, "<u4").astype("int32") for part in out["ids"]]
+            return out.assign(ids=pd.Series(ids, dtype=object))
         return out.drop(columns="ids")
 
 

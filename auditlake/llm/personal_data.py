@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditlake.llm.crf import ChainModel
-from auditlake.llm.spans import SPANS, as_spans
+from auditlake.llm.spans import SPANS, as_spans, masked
 
 #: Base kinds, found by pattern, in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -32,7 +32,7 @@ _SHAPE = bytes(ord("9") if chr(b).isdigit() and b < 128 else ord("X") if chr(b).
                if chr(b).isalpha() else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: The tagger reads so many words at a time.
-WORDS = 1 << 18
+WORDS = 1 << 16
 
 
 def _luhn(digits: str) -> bool:
@@ -160,6 +160,28 @@ def _tagged(shaped: bytes, labels: np.ndarray, names: list[str]) -> Iterator[tup
             run.append(i)
 
 
+def _all_spans(texts: pd.Series, tagger: ShapeTagger) -> Iterator[list[tuple[str, int, int, bool]]]:
+    """The spans of every text, reading about ``WORDS`` words at a time."""
+    order = {kind: i for i, kind in enumerate((*KINDS, *LEARNED[1:]))}
+
+    def spans(text: str, shaped: bytes, labels: np.ndarray | None) -> list[tuple[str, int, int, bool]]:
+        base = find_patterns(text)
+        found = [(*span, True) for span in base]
+        if labels is not None:
+            found += [(kind, start, end, False) for kind, start, end in _tagged(shaped, labels, tagger.labels)
+                      if all(end <= a or b <= start for _, a, b in base)]
+        return sorted(found, key=lambda s: (order[s[0]], s[1]))
+
+    lot, size = [], 0
+    for i, text in enumerate(texts, 1):
+        lot.append((text or "", _shapes(text or "")))
+        size += len(text or "")
+        if size > 4 * WORDS or i == len(texts):
+            labels = tagger.tag([shaped for _, shaped in lot])
+            yield from (spans(*pair, found) for pair, found in zip(lot, labels, strict=True))
+            lot, size = [], 0
+
+
 def find_personal_data(text: Column, tagger: ShapeTagger) -> Column:
     """The spans of personal data in a text, by kind, then start.
 
@@ -168,26 +190,18 @@ def find_personal_data(text: Column, tagger: ShapeTagger) -> Column:
     base span lies.  Null and empty texts have no spans; texts of any length
     are read whole.
     """
-    order = {kind: i for i, kind in enumerate((*KINDS, *LEARNED[1:]))}
-
-    def spans(text_: str, shaped: bytes, labels: np.ndarray | None) -> list[dict]:
-        base = find_patterns(text_)
-        found = [(*span, True) for span in base]
-        if labels is not None:
-            found += [(kind, start, end, False) for kind, start, end in _tagged(shaped, labels, tagger.labels)
-                      if all(end <= a or b <= start for _, a, b in base)]
-        return as_spans(sorted(found, key=lambda s: (order[s[0]], s[1])))
-
     @F.pandas_udf(SPANS)
     def of(texts: pd.Series) -> pd.Series:
-        out, lot, size = [], [], 0
-        for text_ in [*texts, None]:
-            lot.append((text_ or "", _shapes(text_ or "")))
-            size += len(text_ or "")
-            if size > 4 * WORDS or len(out) + len(lot) > len(texts):
-                labels = tagger.tag([shaped for _, shaped in lot])
-                out += [spans(*pair, found) for pair, found in zip(lot, labels, strict=True)]
-                lot, size = [], 0
-        return pd.Series(out[:len(texts)], dtype=object)
+        return pd.Series([as_spans(found) for found in _all_spans(texts, tagger)], dtype=object)
 
     return of(text)
+
+
+def mask_personal_data(text: Column, tagger: ShapeTagger) -> Column:
+    """``text`` with the personal data that ``find_personal_data`` finds replaced by its kind in brackets."""
+    @F.pandas_udf("string")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([masked(t, found) for t, found in zip(texts, _all_spans(texts, tagger), strict=True)],
+                         dtype=object)
+
+    return of.asNondeterministic()(text)

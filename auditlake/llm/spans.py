@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +31,12 @@ def digest_columns(spans: Column, kinds: Sequence[str]) -> dict[str, Column]:
         "base_sha256": F.sha2(joined(base).cast("binary"), 256), "spans": joined(spans)}
 
 
-def mask(text: Column, spans: Column) -> Column:
+def masked(text: str | None, spans: Sequence[tuple[str, int, int, bool]]) -> str | None:
     """``text`` with its spans replaced by their kinds in brackets; overlapping spans become one."""
-    @F.pandas_udf("string")
-    def of(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_masked(t, s) for t, s in zip(texts, found, strict=True)], dtype=object)
-
-    return of(text, spans)
-
-
-def _masked(text: str | None, spans: Sequence[dict] | None) -> str | None:
-    if text is None or spans is None or not len(spans):
-        return text
+    if text is None:
+        return None
     out, at = [], 0
-    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+    for start, end, kind in sorted((start, end, kind) for kind, start, end, _ in spans):
         if start >= at:
             out += [text[at:start], f"[{kind}]"]
         at = max(at, end)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from auditlake.llm.language import UNDETERMINED, identify_language, learn_languages
 from auditlake.llm.mixing import mix_sources
 from auditlake.llm.packing import pack_documents, tokenizer_file
-from auditlake.llm.personal_data import find_personal_data, learn_tagger
+from auditlake.llm.personal_data import learn_tagger, mask_personal_data
 from auditlake.llm.simhash import drop_near_duplicates
-from auditlake.llm.spans import mask
 from auditlake.session import scratch_path
 
 
@@ -37,10 +36,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> Dat
     return drop_near_duplicates(docs, shingle=3, radius=3)
 
 
-def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+def mask_people(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents with personal data replaced by its kind in brackets."""
-    text = F.col("text")
-    return (docs.withColumn("text", mask(text, find_personal_data(text, learn_tagger())))
+    return (docs.withColumn("text", mask_personal_data(F.col("text"), learn_tagger()))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
@@ -63,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 STAGES = [
     ("language", keep_identified),
     ("near_duplicates", keep_one_of_each),
-    ("personal_data", mask_personal_data),
+    ("personal_data", mask_people),
     ("mix", mix_to_weights),
     ("pack", pack_sequences),
 ]
