@@ -20,7 +20,7 @@ from auditlake.operators.changelog import as_of_cutoff, change_log as _change_lo
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
-from auditlake.plans import export, graph, quality, reports, snapshot, sync, timeline
+from auditlake.plans import export, graph, quality, reports, snapshot, sync, timeline, workflow
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.tracker import TrackerSource
@@ -456,3 +456,26 @@ def time_to_close_model(spark, location):
 def handoff_latency(spark, location):
     """Time from each assignment to the new assignee's first journal on the issue."""
     return timeline.handoff_latency(_src(spark, location))
+
+
+# -- process mining -------------------------------------------------------------------
+
+def status_dwell_percentiles(spark: SparkSession, location: str, until=DEFAULT_UNTIL) -> DataFrame:
+    """Median, 90th and 99th percentile of the time issues stay in each status, per tracker."""
+    return workflow.status_dwell_percentiles(_src(spark, location), until)
+
+
+def workflow_variants(spark: SparkSession, location: str, until=DEFAULT_UNTIL) -> DataFrame:
+    """Sequences of statuses that issues went through, with how many took each and how long."""
+    return workflow.workflow_variants(_src(spark, location), until)
+
+
+def rollback_account_edits(spark: SparkSession, location: str, user_id: int = 3, since=dt.datetime(2024, 1, 1),
+                           until=DEFAULT_UNTIL) -> DataFrame:
+    """Values to restore to undo one account's edits in a period; account 3 is the anonymous one."""
+    return workflow.rollback_account_edits(_src(spark, location), user_id, since, until)
+
+
+def suggest_assignees(spark: SparkSession, location: str, split=dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Three suggested first assignees for every issue created since ``split``, and who it really was."""
+    return workflow.suggest_assignees(_src(spark, location), split)

@@ -412,6 +412,12 @@ seg AS (SELECT ev.*, coalesce(lead(eff) OVER w, {end}) AS fin,
         FROM ev WINDOW w AS (PARTITION BY issue_id ORDER BY kind, created_on, journal_id))"""
 
 
+# Stays (issue_id, st, eff, fin) in one status: periods with a duration, adjoining equals joined.
+_STAYS = """held AS (SELECT issue_id, st, eff, row_number() OVER v AS nth, lag(st) OVER v AS before
+         FROM seg WHERE fin > eff WINDOW v AS (PARTITION BY issue_id ORDER BY eff)),
+stays AS (SELECT issue_id, st, eff FROM held WHERE nth = 1 OR st IS DISTINCT FROM before)"""
+
+
 def _closed(x: str) -> str:
     return f"coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = {x}), FALSE)"
 
@@ -484,6 +490,26 @@ ORACLE_SQL.update({
 SELECT issue_id, st AS status_id, CAST(floor(sum(epoch_us(fin - eff)) / 1000000) AS BIGINT) AS seconds
 FROM seg GROUP BY 1, 2 HAVING floor(sum(epoch_us(fin - eff)) / 1000000) > 0""",
 
+    "workflow_variants": f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}, {_STAYS},
+paths AS (SELECT issue_id, string_agg(coalesce(CAST(st AS VARCHAR), '?'), '>' ORDER BY eff) AS path,
+                 (epoch_us(max(eff)) - epoch_us(min(eff))) / 1000000 AS seconds FROM stays GROUP BY 1)
+SELECT path, count(*) AS issues, avg(seconds) AS avg_seconds FROM paths GROUP BY 1""",
+
+    "rollback_account_edits": f"""WITH {BASE},
+jj AS (SELECT DISTINCT dj.issue_id, dj.prop_key, dj.journal_id, ij.user_id = 3 AND ij.created_on >= TIMESTAMP '2024-01-01'
+              AND ij.created_on < {UNTIL} AS edit FROM dj JOIN ij ON ij.id = dj.journal_id
+       WHERE property = 'attr' AND prop_key IN ('tracker_id','project_id','priority_id','status_id','assigned_to_id','due_date')),
+run AS (SELECT issue_id, prop_key, min(journal_id) AS first, count(*) AS edits FROM jj a
+        WHERE edit AND NOT EXISTS (SELECT 1 FROM jj b WHERE b.issue_id = a.issue_id AND b.prop_key = a.prop_key
+                                   AND b.journal_id > a.journal_id AND NOT b.edit) GROUP BY 1, 2),
+back AS (SELECT run.*, (SELECT old_value FROM dj WHERE dj.journal_id = run.first AND dj.property = 'attr'
+                          AND dj.prop_key = run.prop_key ORDER BY old_value NULLS FIRST LIMIT 1) AS old FROM run),
+cmp AS ({' UNION ALL '.join(
+        f"SELECT i.id AS issue_id, '{c}' AS attribute, CAST({(_date if c == 'due_date' else _int)('b.old')} AS VARCHAR) AS restored, "
+        f"CAST(i.{c} AS VARCHAR) AS current, b.edits FROM issues i JOIN back b ON b.issue_id = i.id AND b.prop_key = '{c}'"
+        for c in _COLS)})
+SELECT * FROM cmp WHERE restored IS DISTINCT FROM current""",
+
     "issue_cycle_time": f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
 fc AS (SELECT issue_id, eff AS closed_at FROM (SELECT issue_id, eff, row_number() OVER (
          PARTITION BY issue_id ORDER BY kind, created_on, journal_id) rn FROM seg WHERE {_closed('seg.st')}) WHERE rn = 1)
