@@ -224,6 +224,21 @@ def resume_after_stop(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, i
     return sync.incremental_sync(src, store, as_of, include, exclude, max_issues, max_changes, max_days)
 
 
+def backfill_skipped_rows(spark: SparkSession, location: str, as_of=dt.date(2025, 1, 1), include: str | None = None,
+                          exclude: str | None = None, target: str | None = None) -> DataFrame:
+    """Issues and journals that earlier loads passed over, now added to their targets.
+
+    Without ``target`` it repairs what three yearly loads left, of which the
+    first two excluded the service desk.
+    """
+    src = _src(spark, location)
+    store = _store(spark, "backfill_skipped_rows", target)
+    if target is None:
+        for year, without in ((2023, DEFAULT_PROJECTS), (2024, DEFAULT_PROJECTS), (2025, None)):
+            sync.incremental_sync(src, store, dt.date(year, 1, 1), exclude=without, max_days=0)
+    return sync.backfill_skipped(src, store, as_of, include, exclude)
+
+
 # -- hierarchy ------------------------------------------------------------------------
 
 def project_closure(spark: SparkSession, location: str, identifiers: str = DEFAULT_PROJECTS) -> DataFrame:

@@ -71,6 +71,11 @@ class TargetStore:
             df = self.spark.createDataFrame([], self._stored_schema(table))
         return df.select(columns)
 
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """The rows that load batch ``batch`` of ``issues`` or ``changes`` published."""
+        rows = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+        return rows.filter(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
     def ensure(self, table: str) -> None:
         """Create the table folder with no rows if it does not exist yet."""
         try:

@@ -1,12 +1,15 @@
 """Incremental loading: caps, repeats and interrupted runs give the same targets."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake import jobs
 from auditlake.plans import sync
-from auditlake.sources.targets import TargetStore
+from auditlake.plans.export import export_changes, export_issues
+from auditlake.sources.targets import TargetStore, conform
 from auditlake.sources.tracker import TrackerSource
 
 AS_OF = "2022-03-01"
@@ -91,3 +94,19 @@ def test_clean_lake_reads_without_deduplicating(spark, src, tmp_path):
     clean._tables["journal_details"] = spark.read.parquet(f"{lake}/journal_details.parquet")
     assert sorted(map(tuple, export_changes(clean, 0, AS_OF).collect()), key=str) == \
         sorted(map(tuple, export_changes(src, 0, AS_OF).collect()), key=str)
+
+
+def test_backfill_adds_what_earlier_loads_skipped_once(spark, data_dir, tmp_path):
+    location, target = f"{data_dir}/sf0.01", str(tmp_path)
+    src, store = TrackerSource(spark, location), TargetStore(spark, target)
+    for year, without in ((2023, "service-desk"), (2024, "service-desk"), (2025, None)):
+        sync.incremental_sync(src, store, dt.date(year, 1, 1), exclude=without, max_days=0)
+    before = {t: store.read(t).count() for t in ("issues", "changes")}
+    found = jobs.backfill_skipped_rows(spark, location, target=target).collect()
+    assert {r["target"] for r in found} == {"issues", "changes"}
+    for table, export in (("issues", export_issues), ("changes", export_changes)):
+        added = sum(r["added_rows"] for r in found if r["target"] == table)
+        wanted = export(src, 0, dt.date(2025, 1, 1)).filter(F.col("id") <= store.read(table).agg(F.max("id")).first()[0])
+        assert store.read(table).count() == before[table] + added == wanted.count()
+        assert conform(wanted, table).exceptAll(store.read(table)).count() == 0
+    assert jobs.backfill_skipped_rows(spark, location, target=target).count() == 0
