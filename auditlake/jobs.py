@@ -20,7 +20,7 @@ from auditlake.operators.changelog import as_of_cutoff, change_log as _change_lo
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
-from auditlake.plans import export, graph, quality, reports, snapshot, sync, timeline, workflow
+from auditlake.plans import erasure, export, graph, quality, reports, snapshot, sync, timeline, workflow
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.tracker import TrackerSource
@@ -239,6 +239,16 @@ def backfill_skipped_rows(spark: SparkSession, location: str, as_of=dt.date(2025
     return sync.backfill_skipped(src, store, as_of, include, exclude)
 
 
+def erase_account(spark: SparkSession, location: str, user_id: int = 2, as_of=dt.date(2025, 1, 1),
+                  target: str | None = None) -> DataFrame:
+    """Replace one account's name in all three targets; without ``target``, in those of one full load."""
+    src = _src(spark, location)
+    store = _store(spark, "erase_account", target)
+    if target is None:
+        sync.incremental_sync(src, store, as_of, max_days=None)
+    return erasure.erase_account(src, store, user_id)
+
+
 # -- hierarchy ------------------------------------------------------------------------
 
 def project_closure(spark: SparkSession, location: str, identifiers: str = DEFAULT_PROJECTS) -> DataFrame:

@@ -76,6 +76,19 @@ class TargetStore:
         rows = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
         return rows.filter(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
 
+    def read_stored(self, table: str) -> DataFrame:
+        """A target's rows with the column they are partitioned by."""
+        self.ensure(table)
+        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` (as ``read_stored`` gives them, already materialised) belong to."""
+        part = _PARTITION[table]
+        columns = [f.split()[0] for f in self._stored_schema(table).split(", ")]
+        (rows.select(columns).sortWithinPartitions(part, "id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(part).parquet(self.path(table)))
+
     def ensure(self, table: str) -> None:
         """Create the table folder with no rows if it does not exist yet."""
         try:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from auditlake import jobs
 from auditlake.plans import sync
+from auditlake.plans.erasure import PLACEHOLDER, erase_account
 from auditlake.plans.export import export_changes, export_issues
 from auditlake.sources.targets import TargetStore, conform
-from auditlake.sources.tracker import TrackerSource
+from auditlake.sources.tracker import SOURCE_SCHEMAS, TrackerSource
 
 AS_OF = "2022-03-01"
 
@@ -110,3 +111,28 @@ def test_backfill_adds_what_earlier_loads_skipped_once(spark, data_dir, tmp_path
         assert store.read(table).count() == before[table] + added == wanted.count()
         assert conform(wanted, table).exceptAll(store.read(table)).count() == 0
     assert jobs.backfill_skipped_rows(spark, location, target=target).count() == 0
+
+
+def test_erasure_spares_others_with_the_same_name(spark, golden):
+    twin = spark.createDataFrame([(5, "ann", "Other", "User")], golden.users.schema)
+    frames = {name: golden.table(name) for name in SOURCE_SCHEMAS}
+    issues = golden.issues.withColumn("author_id", F.when(F.col("id") == 3, 5).otherwise(F.col("author_id")).cast("long"))
+    src = TrackerSource.from_frames(spark, **frames | {"users": golden.users.union(twin), "issues": issues})
+    store = _store(spark)
+    sync.incremental_sync(src, store, "2024-01-10", max_days=None)
+    before = _tables(store)
+    cells = {(r["target"], r["column_name"]): r["cells"] for r in erase_account(src, store, 1).collect()}
+    after = _tables(store)
+    assert len(cells) == 6 and sum(cells.values()) > 0
+    changed = 0
+    for table in sync.STAGES:
+        assert len(before[table]) == len(after[table])
+        gone = "ann"
+        changed += sum(row.count(gone) for row in before[table]) - sum(row.count(gone) for row in after[table])
+        assert sum(row.count(PLACEHOLDER) for row in after[table]) == sum(n for (t, _), n in cells.items() if t == table)
+        names = store.read(table).columns
+        undone = sorted((tuple(gone if v == PLACEHOLDER else v for v in row) for row in after[table]), key=str)
+        assert undone == before[table], names
+    assert changed == sum(cells.values())
+    authors = {r["id"]: r["author"] for r in store.read("issues").collect()}
+    assert authors == {1: PLACEHOLDER, 2: "Support", 3: "ann"}
