@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pieces of a document are tracked as (row, start, length).
+#: What is returned of every piece of a document.
 PIECES_SCHEMA = ("{id} {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long")
 

@@ -90,14 +90,15 @@ class ShapeTagger:
         features, firsts, truth, lengths = [], [], [], []
         for line in examples:
             words: list[tuple[bytes, int]] = []
+            open_ = False  # whether the last word may go on
             for kind, inside, plain in re.findall(r"\[(\w+) ([^]]+)\](?=\S*)|((?:[^\[]|\[(?!\w+ ))+)", line):
-                glued = bool(words) and not (inside or plain)[0].isspace() and self._open
+                glued = bool(words) and not (inside or plain)[0].isspace() and open_
                 parts = _shapes(inside or plain).split()
                 if glued and parts and not inside:  # punctuation right after a marked word belongs to that word
                     words[-1] = (words[-1][0] + parts[0], words[-1][1])
                     parts = parts[1:]
                 words += [(p, self.labels.index(kind) if kind else 0) for p in parts]
-                self._open = not (inside or plain)[-1].isspace()
+                open_ = not (inside or plain)[-1].isspace()
             shapes = [b"", *[w for w, _ in words], b""]
             for before, own, after in zip(shapes, shapes[1:], shapes[2:], strict=False):
                 firsts.append(len(features))

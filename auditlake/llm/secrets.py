@@ -100,7 +100,8 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_col: str = "path", v
     unseen = (located.groupBy("blob").agg(F.min("row").alias("row"))
               .join(read_ledger(spark, ledger), "blob", "left_anti").select("row"))
     chosen = versions.select(text.alias("text"), row.alias("row")).join(unseen.hint("shuffle_hash"), "row", "left_semi")
-    (chosen.select(F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("blob"), _scan(F.col("text")).alias("spans"),
+    text = F.col("text")
+    (chosen.select(F.unhex(F.sha2(text.cast("binary"), 256)).alias("blob"), _scan(text).alias("spans"),
                    F.lit(RULE_VERSION).alias("rule_version"))
      .dropDuplicates(["blob"])  # a row may be repeated
      .write.mode("append").partitionBy("rule_version").parquet(ledger))
