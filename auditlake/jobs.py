@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions import decode_base64_lenient, encode_base64
+from auditlake.functions import encode_base64
 from auditlake.operators.changelog import as_of_cutoff, change_log as _change_log, decode_id_values, incremental_condition
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
@@ -214,39 +214,15 @@ def incremental_sync(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, in
                                  max_issues, max_changes, max_days)
 
 
-def resume_after_stop(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, include: str | None = None,
-                      exclude: str | None = None, max_issues: int | None = None, max_changes: int | None = None,
-                      max_days: int | None = DEFAULT_MAX_DAYS, target: str | None = None) -> DataFrame:
-    """A run stopped after its issue stage, then restarted with the same parameters."""
-    src = _src(spark, location)
-    store = _store(spark, "resume_after_stop", target)
-    sync.incremental_sync(src, store, as_of, include, exclude, max_issues, max_changes, max_days, stages=("issues",))
-    return sync.incremental_sync(src, store, as_of, include, exclude, max_issues, max_changes, max_days)
+def backfill_skipped_rows(spark: SparkSession, location: str, target: str, as_of=dt.date(2025, 1, 1),
+                          include: str | None = None, exclude: str | None = None) -> DataFrame:
+    """Issues and journals that earlier loads into ``target`` passed over, now added to it."""
+    return sync.backfill_skipped(_src(spark, location), TargetStore(spark, target), as_of, include, exclude)
 
 
-def backfill_skipped_rows(spark: SparkSession, location: str, as_of=dt.date(2025, 1, 1), include: str | None = None,
-                          exclude: str | None = None, target: str | None = None) -> DataFrame:
-    """Issues and journals that earlier loads passed over, now added to their targets.
-
-    Without ``target`` it repairs what three yearly loads left, of which the
-    first two excluded the service desk.
-    """
-    src = _src(spark, location)
-    store = _store(spark, "backfill_skipped_rows", target)
-    if target is None:
-        for year, without in ((2023, DEFAULT_PROJECTS), (2024, DEFAULT_PROJECTS), (2025, None)):
-            sync.incremental_sync(src, store, dt.date(year, 1, 1), exclude=without, max_days=0)
-    return sync.backfill_skipped(src, store, as_of, include, exclude)
-
-
-def erase_account(spark: SparkSession, location: str, user_id: int = 2, as_of=dt.date(2025, 1, 1),
-                  target: str | None = None) -> DataFrame:
-    """Replace one account's name in all three targets; without ``target``, in those of one full load."""
-    src = _src(spark, location)
-    store = _store(spark, "erase_account", target)
-    if target is None:
-        sync.incremental_sync(src, store, as_of, max_days=None)
-    return erasure.erase_account(src, store, user_id)
+def erase_account(spark: SparkSession, location: str, target: str, user_id: int = 2) -> DataFrame:
+    """Replace one account's name in the three tables below ``target``; returns the cells replaced per column."""
+    return erasure.erase_account(_src(spark, location), TargetStore(spark, target), user_id)
 
 
 # -- hierarchy ------------------------------------------------------------------------
@@ -295,15 +271,6 @@ def base64_encode_details(spark: SparkSession, location: str) -> DataFrame:
                     encode_base64("value").alias("value_b64"))
 
 
-def base64_decode_lenient(spark: SparkSession, location: str) -> DataFrame:
-    """Round trip of every distinct detail value through wrapped base64 and the lenient decoder."""
-    from auditlake.functions.base64 import wrap_lines
-    values = _src(spark, location).raw_details.select(F.col("value").alias("original")).filter(
-        F.col("original").isNotNull()).distinct()
-    encoded = values.withColumn("_e", wrap_lines(encode_base64("original"), 76))
-    return encoded.select("original", decode_base64_lenient("_e").alias("decoded"))
-
-
 # -- reports ------------------------------------------------------------------------
 
 def activity_hour_of_week(spark, location):

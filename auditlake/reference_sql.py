@@ -2,8 +2,8 @@
 
 Each statement states what a job returns in the plainest relational form
 (correlated lookups, brute-force day grids, recursive CTEs), independent of
-the Spark plan; the test suite runs both on the same tables and compares.
-Parameters are the jobs' defaults (see ``auditlake.jobs``).
+the Spark plan; the test suite runs both on the same tables and compares.  The
+statement for the job ``change_log`` is ``CHANGE_LOG``, and so on.  Parameters are the jobs' defaults (see ``auditlake.jobs``).
 """
 
 AS_OF = "DATE '2024-12-31'"
@@ -203,179 +203,185 @@ _DEPTHS = """depth AS (WITH RECURSIVE walk(id, cur, steps) AS (
       WHERE q.parent_id IS NULL OR q.parent_id NOT IN (SELECT id FROM projects)) r ON r.id = p.id)"""
 
 
-ORACLE_SQL: dict[str, str] = {
-    "change_log": f"""WITH {BASE}
+CHANGE_LOG = f"""WITH {BASE}
 SELECT ij.id, ij.issue_id, ij.user_id, ij.notes, nullif(d.property, '') AS property, nullif(d.prop_key, '') AS prop_key,
        nullif(d.old_value, '') AS old_value, nullif(d.value, '') AS value, ij.created_on
-FROM ij LEFT JOIN d ON d.journal_id = ij.id""",
+FROM ij LEFT JOIN d ON d.journal_id = ij.id"""
 
-    "new_journals": f"""WITH {BASE}
-SELECT id, issue_id, user_id, created_on FROM ij WHERE id > 0 AND created_on < {CUTOFF}""",
+NEW_JOURNALS = f"""WITH {BASE}
+SELECT id, issue_id, user_id, created_on FROM ij WHERE id > 0 AND created_on < {CUTOFF}"""
 
-    "decoded_change_values": f"""WITH {BASE}
+DECODED_CHANGE_VALUES = f"""WITH {BASE}
 SELECT journal_id, prop_key, old_value, value, {_decoded('old_value')} AS old_name, {_decoded('value')} AS new_name
-FROM d WHERE property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')""",
+FROM d WHERE property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id','priority_id')"""
 
-    "issue_initial_state": f"""WITH {BASE}, {_rewind()}
-SELECT id, tracker_id, project_id, priority_id, status_id, assigned_to_id, due_date, resolution FROM rw""",
+ISSUE_INITIAL_STATE = f"""WITH {BASE}, {_rewind()}
+SELECT id, tracker_id, project_id, priority_id, status_id, assigned_to_id, due_date, resolution FROM rw"""
 
-    "labelled_issues": f"""WITH {BASE}
+LABELLED_ISSUES = f"""WITH {BASE}
 SELECT i.id, t.name AS tracker, p.name AS project, e.name AS priority, s.name AS status, s.is_closed,
        a.name AS author, u.name AS assigned_to, i.due_date, i.created_on
 FROM issues i LEFT JOIN trackers t ON t.id = i.tracker_id LEFT JOIN projects p ON p.id = i.project_id
 LEFT JOIN enumerations e ON e.id = i.priority_id LEFT JOIN issue_statuses s ON s.id = i.status_id
-LEFT JOIN un a ON a.id = i.author_id LEFT JOIN un u ON u.id = i.assigned_to_id""",
-
-    "export_issues": _export_issues(),
-    "export_issues_compat": _export_issues(legacy=True),
-    "export_changes": _export_changes(),
-    "export_changes_compat": _export_changes(legacy=True),
-    "export_changes_in_scope": _export_changes(scope=_scope(None, "'service-desk'")),
-    "daily_snapshot": _snapshot(SNAP_FIRST, SNAP_LAST),
-    "daily_snapshot_compat": _snapshot(SNAP_FIRST, SNAP_LAST, legacy=True),
-
-    "project_closure": f"""WITH {_closure('c', "list_contains(string_split('service-desk', ','), identifier)")}
-SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM c)""",
-    "project_scope": f"""WITH {_scope(None, "'service-desk'")}
-SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM scope)""",
-    "issues_in_scope": f"""WITH {_scope(None, "'service-desk'")}
-SELECT id, project_id FROM issues WHERE project_id IN (SELECT id FROM scope)""",
-    "project_depths": f"""WITH {_DEPTHS}
-SELECT id, root_id, CAST(depth AS BIGINT) AS depth, root_id IS NULL AS in_cycle FROM depth""",
-
-    "base64_encode_details": """SELECT DISTINCT journal_id, property, prop_key,
+LEFT JOIN un a ON a.id = i.author_id LEFT JOIN un u ON u.id = i.assigned_to_id"""
+
+EXPORT_ISSUES = _export_issues()
+
+EXPORT_ISSUES_COMPAT = _export_issues(legacy=True)
+
+EXPORT_CHANGES = _export_changes()
+
+EXPORT_CHANGES_COMPAT = _export_changes(legacy=True)
+
+EXPORT_CHANGES_IN_SCOPE = _export_changes(scope=_scope(None, "'service-desk'"))
+
+DAILY_SNAPSHOT = _snapshot(SNAP_FIRST, SNAP_LAST)
+
+DAILY_SNAPSHOT_COMPAT = _snapshot(SNAP_FIRST, SNAP_LAST, legacy=True)
+
+PROJECT_CLOSURE = f"""WITH {_closure('c', "list_contains(string_split('service-desk', ','), identifier)")}
+SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM c)"""
+
+PROJECT_SCOPE = f"""WITH {_scope(None, "'service-desk'")}
+SELECT id, identifier FROM projects WHERE id IN (SELECT id FROM scope)"""
+
+ISSUES_IN_SCOPE = f"""WITH {_scope(None, "'service-desk'")}
+SELECT id, project_id FROM issues WHERE project_id IN (SELECT id FROM scope)"""
+
+PROJECT_DEPTHS = f"""WITH {_DEPTHS}
+SELECT id, root_id, CAST(depth AS BIGINT) AS depth, root_id IS NULL AS in_cycle FROM depth"""
+
+BASE64_ENCODE_DETAILS = """SELECT DISTINCT journal_id, property, prop_key,
        CASE WHEN old_value IS NULL THEN NULL ELSE to_base64(encode(old_value)) END AS old_b64,
        CASE WHEN value IS NULL THEN NULL ELSE to_base64(encode(value)) END AS value_b64
-FROM journal_details""",
-    "base64_decode_lenient": """SELECT DISTINCT value AS original, value AS decoded FROM journal_details
-WHERE value IS NOT NULL""",
+FROM journal_details"""
 
-    "activity_hour_of_week": f"""WITH {BASE}
+ACTIVITY_HOUR_OF_WEEK = f"""WITH {BASE}
 SELECT CAST(isodow(created_on) AS INTEGER) AS dow, CAST(hour(created_on) AS INTEGER) AS hour,
-       count(*) AS journals, count(DISTINCT user_id) AS users FROM ij GROUP BY 1, 2""",
+       count(*) AS journals, count(DISTINCT user_id) AS users FROM ij GROUP BY 1, 2"""
 
-    "top_active_issues": f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
+TOP_ACTIVE_ISSUES = f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
 SELECT issue_id, journals, rank FROM (
-  SELECT issue_id, journals, row_number() OVER (ORDER BY journals DESC, issue_id) AS rank FROM c) WHERE rank <= 100""",
+  SELECT issue_id, journals, row_number() OVER (ORDER BY journals DESC, issue_id) AS rank FROM c) WHERE rank <= 100"""
 
-    "approx_heavy_hitter_issues": f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
+APPROX_HEAVY_HITTER_ISSUES = f"""WITH {BASE}, c AS (SELECT issue_id, count(*) AS journals FROM ij GROUP BY 1)
 SELECT issue_id, CAST(journals AS DOUBLE) AS journals FROM c
-WHERE journals >= 0.01 * (SELECT count(*) FROM ij)""",
+WHERE journals >= 0.01 * (SELECT count(*) FROM ij)"""
 
-    "top_contributors_per_project": f"""WITH {BASE},
+TOP_CONTRIBUTORS_PER_PROJECT = f"""WITH {BASE},
 c AS (SELECT i.project_id, ij.user_id, count(*) AS journals FROM ij JOIN issues i ON i.id = ij.issue_id GROUP BY 1, 2)
 SELECT project_id, user_id, journals, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY journals DESC, user_id) AS rank FROM c)
-WHERE rank <= 3""",
+WHERE rank <= 3"""
 
-    "weekly_comment_volume": f"""WITH {BASE}
+WEEKLY_COMMENT_VOLUME = f"""WITH {BASE}
 SELECT CAST(date_trunc('week', created_on) AS DATE) AS week, count(*) AS comments,
        CAST(sum(length(notes)) AS BIGINT) AS note_chars, count(DISTINCT user_id) AS authors
-FROM ij WHERE regexp_matches(notes, '[^ \\t\\n\\r\\f\\v]') GROUP BY 1""",
+FROM ij WHERE regexp_matches(notes, '[^ \\t\\n\\r\\f\\v]') GROUP BY 1"""
 
-    "first_response_time": f"""WITH {BASE},
+FIRST_RESPONSE_TIME = f"""WITH {BASE},
 r AS (SELECT ij.*, i.created_on AS issue_created, row_number() OVER (PARTITION BY ij.issue_id
         ORDER BY ij.created_on, ij.id) AS rn
       FROM ij JOIN issues i ON i.id = ij.issue_id
       WHERE ij.user_id <> i.author_id AND regexp_matches(ij.notes, '[^ \\t\\n\\r\\f\\v]'))
 SELECT issue_id, user_id AS responder_id, created_on AS responded_at,
        CAST(floor(epoch_us(created_on - issue_created) / 1000000) AS BIGINT) AS seconds
-FROM r WHERE rn = 1""",
+FROM r WHERE rn = 1"""
 
-    "change_key_frequency": f"""WITH {BASE}
+CHANGE_KEY_FREQUENCY = f"""WITH {BASE}
 SELECT property, CASE WHEN property = 'attachment' THEN NULL ELSE prop_key END AS prop_key,
-       count(*) AS changes, count(DISTINCT issue_id) AS issues FROM dj GROUP BY 1, 2""",
+       count(*) AS changes, count(DISTINCT issue_id) AS issues FROM dj GROUP BY 1, 2"""
 
-    "user_daily_activity": f"""WITH {BASE}
+USER_DAILY_ACTIVITY = f"""WITH {BASE}
 SELECT j.user_id, CAST(j.created_on AS DATE) AS date, (SELECT name FROM un WHERE un.id = j.user_id) AS user_name,
        count(*) AS journals, CAST(coalesce(sum((SELECT count(*) FROM d WHERE d.journal_id = j.id)), 0) AS BIGINT) AS details,
        count(DISTINCT CASE WHEN j.journalized_type = 'Issue' THEN j.journalized_id END) AS issues
-FROM j GROUP BY 1, 2""",
+FROM j GROUP BY 1, 2"""
 
-    "project_daily_activity": f"""WITH {BASE}, {_DEPTHS}
+PROJECT_DAILY_ACTIVITY = f"""WITH {BASE}, {_DEPTHS}
 SELECT CAST(ij.created_on AS DATE) AS date, depth.root_id AS root_project_id, count(*) AS journals,
        CAST(coalesce(sum((SELECT count(*) FROM d WHERE d.journal_id = ij.id)), 0) AS BIGINT) AS details,
        count(DISTINCT ij.user_id) AS users, count(DISTINCT ij.issue_id) AS issues
-FROM ij JOIN issues i ON i.id = ij.issue_id LEFT JOIN depth ON depth.id = i.project_id GROUP BY 1, 2""",
+FROM ij JOIN issues i ON i.id = ij.issue_id LEFT JOIN depth ON depth.id = i.project_id GROUP BY 1, 2"""
 
-    "status_transition_counts": f"""WITH {BASE}
+STATUS_TRANSITION_COUNTS = f"""WITH {BASE}
 SELECT so.name AS from_status, sn.name AS to_status, count(*) AS transitions, count(DISTINCT dj.issue_id) AS issues
 FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
-WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2""",
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2"""
 
-    "monthly_created_closed": f"""WITH {BASE},
+MONTHLY_CREATED_CLOSED = f"""WITH {BASE},
 cr AS (SELECT CAST(date_trunc('month', created_on) AS DATE) AS month, count(*) AS n FROM issues GROUP BY 1),
 cl AS (SELECT CAST(date_trunc('month', dj.created_on) AS DATE) AS month, count(*) AS n
        FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
        WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND sn.is_closed AND NOT so.is_closed GROUP BY 1)
 SELECT coalesce(cr.month, cl.month) AS month, coalesce(cr.n, 0) AS created, coalesce(cl.n, 0) AS closed
-FROM cr FULL JOIN cl ON cr.month = cl.month""",
+FROM cr FULL JOIN cl ON cr.month = cl.month"""
 
-    "priority_escalations": f"""WITH {BASE}
+PRIORITY_ESCALATIONS = f"""WITH {BASE}
 SELECT CAST(date_trunc('month', dj.created_on) AS DATE) AS month,
        count(*) FILTER (WHERE en.position > eo.position) AS escalations,
        count(*) FILTER (WHERE en.position < eo.position) AS deescalations
 FROM dj JOIN enumerations eo ON eo.type = 'IssuePriority' AND eo.id = {_int('dj.old_value')}
 JOIN enumerations en ON en.type = 'IssuePriority' AND en.id = {_int('dj.value')}
-WHERE dj.property = 'attr' AND dj.prop_key = 'priority_id' GROUP BY 1""",
+WHERE dj.property = 'attr' AND dj.prop_key = 'priority_id' GROUP BY 1"""
 
-    "due_date_slips": f"""WITH {BASE},
+DUE_DATE_SLIPS = f"""WITH {BASE},
 s AS (SELECT issue_id, {_date('old_value')} AS o, {_date('value')} AS n FROM dj
       WHERE property = 'attr' AND prop_key = 'due_date')
-SELECT issue_id, count(*) AS slips, CAST(sum(n - o) AS BIGINT) AS days_slipped FROM s WHERE n > o GROUP BY 1""",
+SELECT issue_id, count(*) AS slips, CAST(sum(n - o) AS BIGINT) AS days_slipped FROM s WHERE n > o GROUP BY 1"""
 
-    "reassignment_counts": f"""WITH {BASE}, {_rewind()},
+REASSIGNMENT_COUNTS = f"""WITH {BASE}, {_rewind()},
 a AS (SELECT issue_id, {_int('value')} AS who FROM dj WHERE property = 'attr' AND prop_key = 'assigned_to_id')
 SELECT i.id AS issue_id, (SELECT count(*) FROM a WHERE a.issue_id = i.id) AS changes,
        (SELECT count(DISTINCT w) FROM (SELECT who AS w FROM a WHERE a.issue_id = i.id
                                        UNION ALL SELECT rw.assigned_to_id FROM rw WHERE rw.id = i.id) x) AS assignees
-FROM issues i""",
+FROM issues i"""
 
-    "assignee_handoffs": f"""WITH {BASE},
+ASSIGNEE_HANDOFFS = f"""WITH {BASE},
 h AS (SELECT issue_id, {_int('old_value')} AS f, {_int('value')} AS t FROM dj
       WHERE property = 'attr' AND prop_key = 'assigned_to_id')
 SELECT f AS from_user_id, t AS to_user_id, count(*) AS handoffs, count(DISTINCT issue_id) AS issues
-FROM h WHERE f <> t GROUP BY 1, 2""",
+FROM h WHERE f <> t GROUP BY 1, 2"""
 
-    "resolution_mix_by_tracker": f"""WITH {BASE},
+RESOLUTION_MIX_BY_TRACKER = f"""WITH {BASE},
 cur AS (SELECT issue_id, nullif(value, '') AS resolution FROM (
           SELECT issue_id, value, row_number() OVER (PARTITION BY issue_id ORDER BY journal_id DESC,
                  value DESC NULLS LAST) AS rn FROM dj WHERE property = 'cf' AND prop_key = (SELECT rkey FROM res))
         WHERE rn = 1)
 SELECT t.name AS tracker, cur.resolution, count(*) AS issues
-FROM issues i LEFT JOIN cur ON cur.issue_id = i.id LEFT JOIN trackers t ON t.id = i.tracker_id GROUP BY 1, 2""",
+FROM issues i LEFT JOIN cur ON cur.issue_id = i.id LEFT JOIN trackers t ON t.id = i.tracker_id GROUP BY 1, 2"""
 
-    "stale_open_issues": f"""WITH {BASE},
+STALE_OPEN_ISSUES = f"""WITH {BASE},
 c AS (SELECT i.id, i.created_on, greatest(coalesce((SELECT max(created_on) FROM ij WHERE ij.issue_id = i.id
                 AND ij.created_on < {CUTOFF}), i.created_on), i.created_on) AS last_activity
       FROM issues i WHERE i.created_on < {CUTOFF}
         AND coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = i.status_id), FALSE) = FALSE)
 SELECT id AS issue_id, last_activity,
        CAST(floor(epoch_us({CUTOFF} - last_activity) / 86400000000) AS BIGINT) AS idle_days_actual
-FROM c WHERE last_activity < {CUTOFF} - INTERVAL 90 DAY""",
+FROM c WHERE last_activity < {CUTOFF} - INTERVAL 90 DAY"""
 
-    "project_moves": f"""WITH {BASE}, {_DEPTHS},
+PROJECT_MOVES = f"""WITH {BASE}, {_DEPTHS},
 m AS (SELECT journal_id, issue_id, created_on, {_int('old_value')} AS f, {_int('value')} AS t FROM dj
       WHERE property = 'attr' AND prop_key = 'project_id')
 SELECT journal_id, issue_id, created_on AS moved_at, f AS from_project_id, t AS to_project_id,
        CASE WHEN df.root_id IS NOT NULL AND dt.root_id IS NOT NULL THEN df.root_id = dt.root_id END AS same_root
-FROM m LEFT JOIN depth df ON df.id = m.f LEFT JOIN depth dt ON dt.id = m.t WHERE f <> t""",
+FROM m LEFT JOIN depth df ON df.id = m.f LEFT JOIN depth dt ON dt.id = m.t WHERE f <> t"""
 
-    "project_rollup_counts": """WITH RECURSIVE below(top, id) AS (
+PROJECT_ROLLUP_COUNTS = """WITH RECURSIVE below(top, id) AS (
     SELECT id, id FROM projects
     UNION SELECT b.top, p.id FROM below b JOIN projects p ON p.parent_id = b.id)
 SELECT p.id AS project_id,
        (SELECT count(*) FROM issues i WHERE i.project_id IN (SELECT id FROM below WHERE top = p.id)) AS issues,
        (SELECT count(*) FROM issues i WHERE i.project_id IN (SELECT id FROM below WHERE top = p.id)
           AND coalesce((SELECT is_closed FROM issue_statuses s WHERE s.id = i.status_id), FALSE) = FALSE) AS open_issues
-FROM projects p""",
+FROM projects p"""
 
-    "reopened_issues": f"""WITH {BASE}
+REOPENED_ISSUES = f"""WITH {BASE}
 SELECT dj.issue_id, count(*) AS reopens, max(dj.created_on) AS last_reopened_at
 FROM dj JOIN issue_statuses so ON so.id = {_int('dj.old_value')} JOIN issue_statuses sn ON sn.id = {_int('dj.value')}
-WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND so.is_closed AND NOT sn.is_closed GROUP BY 1""",
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' AND so.is_closed AND NOT sn.is_closed GROUP BY 1"""
 
-    "replay_consistency": f"""WITH {BASE}, {_rewind()},
+REPLAY_CONSISTENCY = f"""WITH {BASE}, {_rewind()},
 lst AS (SELECT issue_id, prop_key, value FROM (SELECT issue_id, prop_key, value, row_number() OVER (
           PARTITION BY issue_id, prop_key ORDER BY journal_id DESC, value DESC NULLS LAST) rn
         FROM dj WHERE property = 'attr') WHERE rn = 1),
@@ -384,14 +390,13 @@ cmp AS ({' UNION ALL '.join(
         f"CAST(CASE WHEN l.issue_id IS NOT NULL THEN {(_date if c == 'due_date' else _int)('l.value')} ELSE rw.{c} END AS VARCHAR) AS replayed, "
         f"CAST(i.{c} AS VARCHAR) AS current FROM issues i JOIN rw ON rw.id = i.id "
         f"LEFT JOIN lst l ON l.issue_id = i.id AND l.prop_key = '{c}'" for c in _COLS)})
-SELECT * FROM cmp WHERE replayed IS DISTINCT FROM current""",
+SELECT * FROM cmp WHERE replayed IS DISTINCT FROM current"""
 
-    "orphan_changes": f"""WITH ex AS ({_export_changes()})
+ORPHAN_CHANGES = f"""WITH ex AS ({_export_changes()})
 SELECT id, issue_id, count(*) AS change_rows, created_on FROM ex
-WHERE issue_id NOT IN (SELECT id FROM issues) GROUP BY id, issue_id, created_on""",
+WHERE issue_id NOT IN (SELECT id FROM issues) GROUP BY id, issue_id, created_on"""
 
-    "dedup_audit_extract": """SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals""",
-}
+DEDUP_AUDIT_EXTRACT = """SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals"""
 
 
 def _timeline(until: str | None) -> str:
@@ -476,7 +481,7 @@ snap AS (SELECT id, date, {', '.join(_SNAP_ATTRS)}, created_on, {upd} AS updated
 _LOADED = ("(SELECT min(id) - 1 FROM journals WHERE journalized_type = 'Issue' "
            "AND created_on >= TIMESTAMP '2024-06-12 00:00:00')")
 
-_SYNC_SUMMARY = f"""WITH ex_i AS ({_export_issues()}), ex_c AS ({_export_changes()}),
+INCREMENTAL_SYNC = f"""WITH ex_i AS ({_export_issues()}), ex_c AS ({_export_changes()}),
 start AS (SELECT min(CAST(created_on AS DATE)) AS d FROM ex_i),
 days AS (SELECT CAST(unnest(generate_series((SELECT d FROM start), least((SELECT d FROM start) + 10, {AS_OF} - 1),
                  INTERVAL 1 DAY)) AS DATE) AS date),
@@ -485,17 +490,16 @@ SELECT 'issues' AS target, count(*) AS rows, max(id) AS last_id, CAST(NULL AS DA
 UNION ALL SELECT 'changes', count(*), max(id), NULL FROM ex_c
 UNION ALL SELECT 'issuesbyday', count(*), NULL, max(date) FROM snap"""
 
-ORACLE_SQL.update({
-    "time_in_status": f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}
+TIME_IN_STATUS = f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}
 SELECT issue_id, st AS status_id, CAST(floor(sum(epoch_us(fin - eff)) / 1000000) AS BIGINT) AS seconds
-FROM seg GROUP BY 1, 2 HAVING floor(sum(epoch_us(fin - eff)) / 1000000) > 0""",
+FROM seg GROUP BY 1, 2 HAVING floor(sum(epoch_us(fin - eff)) / 1000000) > 0"""
 
-    "workflow_variants": f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}, {_STAYS},
+WORKFLOW_VARIANTS = f"""WITH {BASE}, {_rewind()}, {_timeline(UNTIL)}, {_STAYS},
 paths AS (SELECT issue_id, string_agg(coalesce(CAST(st AS VARCHAR), '?'), '>' ORDER BY eff) AS path,
                  (epoch_us(max(eff)) - epoch_us(min(eff))) / 1000000 AS seconds FROM stays GROUP BY 1)
-SELECT path, count(*) AS issues, avg(seconds) AS avg_seconds FROM paths GROUP BY 1""",
+SELECT path, count(*) AS issues, avg(seconds) AS avg_seconds FROM paths GROUP BY 1"""
 
-    "rollback_account_edits": f"""WITH {BASE},
+ROLLBACK_ACCOUNT_EDITS = f"""WITH {BASE},
 jj AS (SELECT DISTINCT dj.issue_id, dj.prop_key, dj.journal_id, ij.user_id = 3 AND ij.created_on >= TIMESTAMP '2024-01-01'
               AND ij.created_on < {UNTIL} AS edit FROM dj JOIN ij ON ij.id = dj.journal_id
        WHERE property = 'attr' AND prop_key IN ('tracker_id','project_id','priority_id','status_id','assigned_to_id','due_date')),
@@ -508,16 +512,16 @@ cmp AS ({' UNION ALL '.join(
         f"SELECT i.id AS issue_id, '{c}' AS attribute, CAST({(_date if c == 'due_date' else _int)('b.old')} AS VARCHAR) AS restored, "
         f"CAST(i.{c} AS VARCHAR) AS current, b.edits FROM issues i JOIN back b ON b.issue_id = i.id AND b.prop_key = '{c}'"
         for c in _COLS)})
-SELECT * FROM cmp WHERE restored IS DISTINCT FROM current""",
+SELECT * FROM cmp WHERE restored IS DISTINCT FROM current"""
 
-    "issue_cycle_time": f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
+ISSUE_CYCLE_TIME = f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
 fc AS (SELECT issue_id, eff AS closed_at FROM (SELECT issue_id, eff, row_number() OVER (
          PARTITION BY issue_id ORDER BY kind, created_on, journal_id) rn FROM seg WHERE {_closed('seg.st')}) WHERE rn = 1)
 SELECT i.id AS issue_id, i.created_on, fc.closed_at,
        CAST(floor(epoch_us(fc.closed_at - i.created_on) / 1000000) AS BIGINT) AS seconds
-FROM issues i LEFT JOIN fc ON fc.issue_id = i.id""",
+FROM issues i LEFT JOIN fc ON fc.issue_id = i.id"""
 
-    "issue_lifecycle_facts": f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
+ISSUE_LIFECYCLE_FACTS = f"""WITH {BASE}, {_rewind()}, {_timeline(None)},
 fc AS (SELECT issue_id, eff AS closed_at FROM (SELECT issue_id, eff, row_number() OVER (
          PARTITION BY issue_id ORDER BY kind, created_on, journal_id) rn FROM seg WHERE {_closed('seg.st')}) WHERE rn = 1),
 lc AS (SELECT issue_id, max(eff) AS last_closed FROM seg
@@ -533,9 +537,9 @@ SELECT rw.id AS issue_id, rw.created_on,
        (SELECT count(*) FROM dj WHERE dj.issue_id = rw.id AND property = 'attr' AND prop_key = 'status_id') AS status_changes,
        coalesce(ro.n, 0) AS reopens,
        (SELECT count(*) FROM ij WHERE ij.issue_id = rw.id AND regexp_matches(ij.notes, '[^ \\t\\n\\r\\f\\v]')) AS comments
-FROM rw LEFT JOIN fc ON fc.issue_id = rw.id LEFT JOIN lc ON lc.issue_id = rw.id LEFT JOIN ro ON ro.issue_id = rw.id""",
+FROM rw LEFT JOIN fc ON fc.issue_id = rw.id LEFT JOIN lc ON lc.issue_id = rw.id LEFT JOIN ro ON ro.issue_id = rw.id"""
 
-    "audit_chain_breaks": f"""WITH {BASE},
+AUDIT_CHAIN_BREAKS = f"""WITH {BASE},
 t AS (SELECT issue_id, property, prop_key, journal_id, old_value, value,
              lag(value) OVER (PARTITION BY issue_id, property, prop_key ORDER BY journal_id, value NULLS FIRST,
                old_value NULLS FIRST) AS prev,
@@ -544,9 +548,9 @@ t AS (SELECT issue_id, property, prop_key, journal_id, old_value, value,
       FROM dj WHERE (property = 'attr' AND prop_key IN ('status_id','assigned_to_id','tracker_id','project_id',
                      'priority_id','due_date')) OR (property = 'cf' AND prop_key = (SELECT rkey FROM res)))
 SELECT issue_id, prop_key, journal_id, prev AS expected, old_value AS found FROM t
-WHERE rn > 1 AND coalesce(prev, '') <> coalesce(old_value, '')""",
+WHERE rn > 1 AND coalesce(prev, '') <> coalesce(old_value, '')"""
 
-    "issue_attribute_history": f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
+ISSUE_ATTRIBUTE_HISTORY = f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
 ch AS (SELECT * FROM ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}) x
        WHERE issue_id IN (SELECT id FROM iss)),
 one AS (SELECT * FROM (SELECT ch.*, row_number() OVER (PARTITION BY issue_id, attr, journal_id
@@ -562,12 +566,12 @@ SELECT init.issue_id, init.attr AS attribute, CAST(0 AS BIGINT) AS seq, init.val
        init.created_on AS valid_from, s.created_on AS valid_to
 FROM init LEFT JOIN seqd s ON s.issue_id = init.issue_id AND s.attr = init.attr AND s.seq = 1
 UNION ALL
-SELECT issue_id, attr, seq, value, journal_id, created_on, nxt FROM seqd""",
+SELECT issue_id, attr, seq, value, journal_id, created_on, nxt FROM seqd"""
 
-    "daily_status_counts": f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
-SELECT date, status, count(*) AS issues FROM snap GROUP BY 1, 2""",
+DAILY_STATUS_COUNTS = f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
+SELECT date, status, count(*) AS issues FROM snap GROUP BY 1, 2"""
 
-    "issue_state_at": f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
+ISSUE_STATE_AT = f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
 ch AS ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}),
 grid AS (SELECT iss.*, CAST({INSTANT} AS DATE) AS date FROM iss WHERE created_on <= {INSTANT}),
 {', '.join(f'''a_{a} AS (SELECT c.issue_id AS id, arg_max_null(c.value, {{'j': c.journal_id, 'n': c.value IS NOT NULL,
@@ -576,32 +580,32 @@ grid AS (SELECT iss.*, CAST({INSTANT} AS DATE) AS date FROM iss WHERE created_on
            for a in _SNAP_ATTRS)}
 SELECT g.id, {', '.join(f'CASE WHEN a_{a}.id IS NOT NULL THEN a_{a}.v ELSE g.{a} END AS {a}' for a in _SNAP_ATTRS)},
        g.created_on, greatest(g.created_on, {', '.join(f'coalesce(a_{a}.t, g.created_on)' for a in _SNAP_ATTRS)}) AS updated_on
-FROM grid g {' '.join(f'LEFT JOIN a_{a} ON a_{a}.id = g.id' for a in _SNAP_ATTRS)}""",
+FROM grid g {' '.join(f'LEFT JOIN a_{a} ON a_{a}.id = g.id' for a in _SNAP_ATTRS)}"""
 
-    "daily_backlog_by_root_project": f"""WITH {_id_grid()}, {_DEPTHS}
+DAILY_BACKLOG_BY_ROOT_PROJECT = f"""WITH {_id_grid()}, {_DEPTHS}
 SELECT opn.date, depth.root_id AS root_project_id, count(*) AS open_issues
-FROM opn LEFT JOIN depth ON depth.id = opn.project_id GROUP BY 1, 2""",
+FROM opn LEFT JOIN depth ON depth.id = opn.project_id GROUP BY 1, 2"""
 
-    "assignee_daily_load": f"""WITH {_id_grid()}
+ASSIGNEE_DAILY_LOAD = f"""WITH {_id_grid()}
 SELECT date, assigned_to_id AS assignee_id, count(*) AS open_issues FROM opn
-WHERE assigned_to_id IS NOT NULL GROUP BY 1, 2""",
+WHERE assigned_to_id IS NOT NULL GROUP BY 1, 2"""
 
-    "overdue_open_daily": f"""WITH {_id_grid()}
+OVERDUE_OPEN_DAILY = f"""WITH {_id_grid()}
 SELECT days.date, (SELECT count(*) FROM opn WHERE opn.date = days.date AND opn.due_date < days.date) AS overdue
-FROM days""",
+FROM days"""
 
-    "open_age_buckets_daily": f"""WITH {_id_grid()},
+OPEN_AGE_BUCKETS_DAILY = f"""WITH {_id_grid()},
 aged AS (SELECT date, CAST(floor(epoch_us(CAST(date AS TIMESTAMP) - created_on) / 86400000000) AS BIGINT) AS age
          FROM opn)
 SELECT date, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90'
                   WHEN age <= 365 THEN '91-365' ELSE '366+' END AS bucket, count(*) AS open_issues
-FROM aged GROUP BY 1, 2""",
+FROM aged GROUP BY 1, 2"""
 
-    "snapshot_restatement": f"""WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST)}
+SNAPSHOT_RESTATEMENT = f"""WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST)}
 SELECT * FROM snap EXCEPT ALL
-SELECT * FROM (WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST, f"WHERE journal_id <= {_LOADED}")} SELECT * FROM snap)""",
+SELECT * FROM (WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST, f"WHERE journal_id <= {_LOADED}")} SELECT * FROM snap)"""
 
-    "relation_clusters": f"""WITH {BASE},
+RELATION_CLUSTERS = f"""WITH {BASE},
 rel AS (SELECT issue_id, prop_key, journal_id, {_int('coalesce(value, old_value)')} AS other, value IS NOT NULL AS adds
         FROM dj WHERE property = 'relation'),
 cur AS (SELECT issue_id, other FROM (SELECT *, row_number() OVER (PARTITION BY issue_id, prop_key, other
@@ -610,9 +614,9 @@ e AS (SELECT issue_id AS a, other AS b FROM cur WHERE issue_id <> other
       UNION SELECT other, issue_id FROM cur WHERE issue_id <> other),
 comp AS (WITH RECURSIVE reach(v, c) AS (SELECT a, a FROM e UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.v)
          SELECT v, min(c) AS c FROM reach GROUP BY v)
-SELECT v AS issue_id, c AS cluster_id, count(*) OVER (PARTITION BY c) AS size FROM comp""",
+SELECT v AS issue_id, c AS cluster_id, count(*) OVER (PARTITION BY c) AS size FROM comp"""
 
-    "source_validation": f"""WITH {BASE},
+SOURCE_VALIDATION = f"""WITH {BASE},
 rules(table_name, rule) AS (VALUES ('journals','repeated'), ('journals','missing_issue'), ('journals','missing_user'),
   ('journals','late'), ('journal_details','repeated'), ('journal_details','missing_journal'),
   ('journal_details','bad_id'), ('issues','missing_tracker'), ('issues','missing_project'), ('issues','missing_status'),
@@ -645,27 +649,24 @@ counts(table_name, rule, n) AS (
   SELECT 'projects', 'missing_parent', (SELECT count(*) FROM projects WHERE parent_id NOT IN (SELECT id FROM projects)) UNION ALL
   SELECT 'projects', 'in_cycle', (SELECT count(*) FROM anc))
 SELECT rules.table_name, rules.rule, CAST(counts.n AS BIGINT) AS rows FROM rules
-JOIN counts ON counts.table_name = rules.table_name AND counts.rule = rules.rule""",
+JOIN counts ON counts.table_name = rules.table_name AND counts.rule = rules.rule"""
+
 
-    "incremental_sync": _SYNC_SUMMARY,
-    "resume_after_stop": _SYNC_SUMMARY,
-})
+EXPORT_CHANGES_STREAM = _export_changes()
 
-ORACLE_SQL.update({
-    "export_changes_stream": _export_changes(),
-    "status_change_counts_stream": f"""WITH {BASE}
+STATUS_CHANGE_COUNTS_STREAM = f"""WITH {BASE}
 SELECT CAST(dj.created_on AS DATE) AS date, s.name AS status, count(*) AS changes
 FROM dj LEFT JOIN issue_statuses s ON s.id = {_int('dj.value')}
-WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2""",
-    "daily_snapshot_stream": f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
-SELECT * FROM snap""",
-})
+WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2"""
+
+DAILY_SNAPSHOT_STREAM = f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
+SELECT * FROM snap"""
 
-ORACLE_SQL["daily_backlog_by_tracker"] = f"""WITH {_id_grid()}
+DAILY_BACKLOG_BY_TRACKER = f"""WITH {_id_grid()}
 SELECT opn.date, t.name AS tracker, count(*) AS open_issues
 FROM opn LEFT JOIN trackers t ON t.id = opn.tracker_id GROUP BY 1, 2"""
 
-ORACLE_SQL["handoff_latency"] = f"""WITH {BASE},
+HANDOFF_LATENCY = f"""WITH {BASE},
 a AS (SELECT journal_id, issue_id, {_int('value')} AS user_id, created_on FROM dj
       WHERE property = 'attr' AND prop_key = 'assigned_to_id')
 SELECT a.journal_id, a.issue_id, a.user_id, a.created_on AS assigned_at,

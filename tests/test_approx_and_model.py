@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlake import jobs
 from auditlake.plans.model import creation_features, train_close_time
 from auditlake.sources.tracker import TrackerSource
-from tests.oracle_compare import duck
+from tests.sql_compare import duck
 
 
 @pytest.fixture(scope="module")

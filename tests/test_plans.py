@@ -16,7 +16,7 @@ def location(data_dir):
 
 @pytest.mark.parametrize("name", ["export_issues_compat", "export_changes_compat", "daily_snapshot_compat",
                                   "issue_attribute_history", "time_in_status", "daily_backlog_by_root_project",
-                                  "source_validation", "audit_chain_breaks", "base64_decode_lenient"])
+                                  "source_validation", "audit_chain_breaks"])
 def test_no_python_and_no_cartesian(spark, location, name):
     plan = _plan(getattr(jobs, name)(spark, location))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

@@ -2,9 +2,11 @@
 
 import pytest
 
-from auditlake import jobs
-from auditlake.oracles import ORACLE_SQL
-from tests.oracle_compare import diff, duck, rows_of_duckdb, rows_of_spark
+from auditlake import jobs, reference_sql
+from tests.sql_compare import diff, duck, rows_of_duckdb, rows_of_spark
+
+
+SQL = {name.lower(): sql for name, sql in vars(reference_sql).items() if hasattr(jobs, name.lower()) and name.isupper()}
 
 
 # sf0.01 is the regular extract; "odd" is a small copy with NULLs, repeated rows and repeated keys.
@@ -18,9 +20,9 @@ def con(location):
     return duck(location)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_oracle(spark, location, con, name):
-    cols, want = rows_of_duckdb(con, ORACLE_SQL[name])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_its_sql(spark, location, con, name):
+    cols, want = rows_of_duckdb(con, SQL[name])
     got = rows_of_spark(getattr(jobs, name)(spark, location), cols)
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, f"{name}: spark-only {only_spark} duckdb-only {only_duck}"

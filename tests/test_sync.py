@@ -103,14 +103,14 @@ def test_backfill_adds_what_earlier_loads_skipped_once(spark, data_dir, tmp_path
     for year, without in ((2023, "service-desk"), (2024, "service-desk"), (2025, None)):
         sync.incremental_sync(src, store, dt.date(year, 1, 1), exclude=without, max_days=0)
     before = {t: store.read(t).count() for t in ("issues", "changes")}
-    found = jobs.backfill_skipped_rows(spark, location, target=target).collect()
+    found = jobs.backfill_skipped_rows(spark, location, target).collect()
     assert {r["target"] for r in found} == {"issues", "changes"}
     for table, export in (("issues", export_issues), ("changes", export_changes)):
         added = sum(r["added_rows"] for r in found if r["target"] == table)
         wanted = export(src, 0, dt.date(2025, 1, 1)).filter(F.col("id") <= store.read(table).agg(F.max("id")).first()[0])
         assert store.read(table).count() == before[table] + added == wanted.count()
         assert conform(wanted, table).exceptAll(store.read(table)).count() == 0
-    assert jobs.backfill_skipped_rows(spark, location, target=target).count() == 0
+    assert jobs.backfill_skipped_rows(spark, location, target).count() == 0
 
 
 def test_erasure_spares_others_with_the_same_name(spark, golden):
