@@ -45,6 +45,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
+def _by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` ready to be written partitioned by ``column``.
+
+    Rows of one value meet in one task, or in several of about the advisory
+    partition size where a value has many, so the number of files follows the
+    data, not tasks times values.  Sorted, so a task keeps one file open.
+    """
+    return rows.hint("rebalance", column).sortWithinPartitions(column, "id")
+
+
 class TargetStore:
     """Target tables below one folder (a shared file system or object store)."""
 
@@ -85,7 +95,7 @@ class TargetStore:
         """Replace the partitions that ``rows`` (as ``read_stored`` gives them, already materialised) belong to."""
         part = _PARTITION[table]
         columns = [f.split()[0] for f in self._stored_schema(table).split(", ")]
-        (rows.select(columns).sortWithinPartitions(part, "id")
+        (_by_partition(rows.select(columns), part)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(part).parquet(self.path(table)))
 
@@ -111,8 +121,6 @@ class TargetStore:
     def publish_days(self, rows: DataFrame) -> None:
         """Write snapshot rows, replacing exactly the dates present in ``rows``."""
         out = conform(rows, "issuesbyday")
-        # No extra shuffle: each task writes its own issues' rows, one date
-        # after another (sorted), so it keeps a single file open at a time.
-        (out.sortWithinPartitions("date", "id")
+        (_by_partition(out, "date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(self.path("issuesbyday")))
