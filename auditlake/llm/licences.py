@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Lines that name a copyright owner differ from copy to copy and are left out, as are list markers and rights lines.
-_OWNER = (r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|\d|<|\[)|\(c\)\s*\d|©)[^\n]*$|all rights reserved"
-          r"|^[\s/#;*]*(?:\(?[0-9a-z]\)|[0-9]{1,2}\.|[*•-])(?=\s)")
+_OWNER = (r"(?m)^[^\w\n]*(?:copyright\W*(?:\(c\)|©|\d|<|\[)|\(c\)\s*\d|©)[^\n]*$|all rights reserved"
+          r"|^[ \t/#;*]*(?:\(?[0-9a-z]\)|[0-9]{1,2}\.|[*•-])(?=\s)")
+#: The line that closes a licence's terms where an appendix follows.
+_END = "END OF TERMS AND CONDITIONS"
 #: Spellings that licence texts use for the same word, after punctuation has become spaces.
 _SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non infringement": "noninfringement",
@@ -35,10 +37,17 @@ def licence_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, digest) of the licence texts that come with the library, named by their short identifiers."""
-    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    texts = spark.createDataFrame([(f.stem, f.read_text("utf-8")) for f in files], "licence string, text string")
-    return texts.select("licence", licence_digest(F.col("text")).alias("digest"))
+    """(licence, digest) of the licence texts that come with the library, named by their short identifiers.
+
+    A licence with an appendix after its terms is known with and without it.
+    """
+    texts = []
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        texts += [(file.stem, t) for t in {text, terms + end}]
+    rows = spark.createDataFrame(texts, "licence string, text string")
+    return rows.select("licence", licence_digest(F.col("text")).alias("digest")).distinct()
 
 
 def match_licences(docs: DataFrame, known: DataFrame, *, text_col: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditlake.llm.crf import ChainModel
-from auditlake.llm.spans import SPANS, as_spans, masked
+from auditlake.llm.spans import SPANS, as_spans, clear_of, masked
 
 #: Base kinds, found by pattern, in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -169,8 +169,9 @@ def _all_spans(texts: pd.Series, tagger: ShapeTagger) -> Iterator[list[tuple[str
         base = find_patterns(text)
         found = [(*span, True) for span in base]
         if labels is not None:
+            clear = clear_of((start, end) for _, start, end in base)
             found += [(kind, start, end, False) for kind, start, end in _tagged(shaped, labels, tagger.labels)
-                      if all(end <= a or b <= start for _, a, b in base)]
+                      if clear(start, end)]
         return sorted(found, key=lambda s: (order[s[0]], s[1]))
 
     lot, size = [], 0

@@ -14,11 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.spans import SPANS, as_spans
+from auditlake.llm.spans import SPANS, as_spans, clear_of
 from auditlake.operators.iterate import cut_lineage
 
 #: Raise this whenever a rule below changes: the ledger then scans every blob anew.
-RULE_VERSION = 1
+RULE_VERSION = 2
 #: Base kinds, in the order that breaks ties between spans with the same start.
 KINDS = ("assign", "access", "hex")
 
@@ -30,7 +30,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Further kinds: a text that must occur for the pattern to match, and the pattern.
 _MORE = {
     "private_key": ("-----BEGIN", re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*")),
-    "web_token": ("eyJ", re.compile(r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+")),
+    "web_token": ("eyJ", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+")),
     "bot_token": ("xox", re.compile(r"xox[abprs]-[A-Za-z0-9-]{20,}")),
 }
 
@@ -52,10 +52,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
         found += [(1, *m.span()) for m in _ACCESS.finditer(text)]
     found += [(2, *m.span()) for m in _HEX.finditer(text)]
     spans = [(start, kind, KINDS[kind], end, True) for kind, start, end in found]
+    clear = clear_of((start, end) for _, start, end in found)
     for i, (name, (sign, pattern)) in enumerate(_MORE.items(), len(KINDS)):
         if sign in text:
-            spans += [(m.start(), i, name, m.end(), False) for m in pattern.finditer(text)
-                      if all(m.end() <= start or end <= m.start() for _, start, end in found)]
+            spans += [(m.start(), i, name, m.end(), False) for m in pattern.finditer(text) if clear(*m.span())]
     return [(name, start, end, base) for start, _, name, end, base in sorted(spans)]
 
 

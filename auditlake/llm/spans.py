@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,19 @@ def as_spans(found: Sequence[tuple[str, int, int, bool]]) -> list[dict]:
     return [{"kind": kind, "start": start, "end": end, "base": base} for kind, start, end, base in found]
 
 
+def clear_of(taken: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a stretch (start, end) overlaps none of the ``taken`` ones, which may overlap each other."""
+    taken = sorted(taken)
+    starts = [start for start, _ in taken]
+    reach = list(accumulate((end for _, end in taken), max))
+
+    def clear(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return clear
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined in the array's order."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"),

@@ -21,6 +21,7 @@ from auditlake.llm.packing import balanced_windows, pack_documents, tokenizer_fi
 from auditlake.llm.personal_data import find_patterns, find_personal_data, learn_tagger, mask_personal_data
 from auditlake.llm.secrets import find_secrets, read_ledger, scan_versions
 from auditlake.llm.simhash import BKForest, drop_near_duplicates, near_duplicates, simhash
+from auditlake.llm.spans import clear_of
 
 DOCS = "doc_id long, text string, lang string, source string, print int"
 ODD = [(1, None, None, None, 1), (2, "", "en", "a", 1), (3, "   \n ", "en", "a", 2), (4, "word " * 30000, "en", None, 3),
@@ -185,6 +186,26 @@ def test_patterns_match_plain_expressions():
         assert [(s, kinds.index(k), e) for k, s, e, base in find_secrets(text) if base] == plain_secrets(text), text
 
 
+def test_stretches_clear_of_others_match_brute_force():
+    rng = random.Random(13)
+    for _ in range(300):
+        taken = [(a, a + rng.randint(1, 9)) for a in (rng.randrange(40) for _ in range(rng.randint(0, 6)))]
+        clear = clear_of(taken)
+        for start in range(45):
+            for end in (start + 1, start + 5):
+                assert clear(start, end) == all(end <= a or b <= start for a, b in taken)
+
+
+def test_long_texts_of_one_pattern_take_linear_time(spark):
+    """A quadratic scan of any of these would run for hours."""
+    texts = ["\n" * 1_000_000, "- \n" * 300_000, "eyJ" * 300_000, "Write to ann@example.org or call (555) 010-0123, please. " * 40_000]
+    docs = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc_id int, version int, text string")
+    assert [len(find_secrets(t)) for t in texts] == [0] * 4
+    assert match_licences(docs, known_licences(spark)).filter("licence IS NULL").count() == 4
+    spans = docs.filter("doc_id = 3").select(F.size(find_personal_data(F.col("text"), learn_tagger()))).first()[0]
+    assert spans == 80_000
+
+
 def test_tagger_adds_spans_and_masks_them(spark, odd, none):
     text = "Write to ann@example.org or call (555) 010-0123, id 111-22-3333. Seen 2024-01-02, order 123456."
     docs = spark.createDataFrame([(text,), (None,)], "text string")
@@ -221,6 +242,10 @@ def test_licences_match_as_whole_texts_only(spark, odd):
     found = {r["doc_id"]: r["licence"] for r in match_licences(docs, known_licences(spark)).collect()}
     assert found == {1: "MIT", 2: None, 3: None, 4: None, 5: "BSD-3-Clause"}
     assert match_licences(odd, known_licences(spark)).count() == len(ODD)
+    apache = known_text("Apache-2.0")
+    terms = apache[:apache.index("APPENDIX")]
+    copies = spark.createDataFrame([(apache.replace("\n", "\r\n"),), (terms,), (terms[:2000],)], "text string")
+    assert [r["licence"] for r in match_licences(copies, known_licences(spark)).collect()].count("Apache-2.0") == 2
 
 
 def known_text(name):
