@@ -248,5 +248,16 @@ def test_licences_match_as_whole_texts_only(spark, odd):
     assert [r["licence"] for r in match_licences(copies, known_licences(spark)).collect()].count("Apache-2.0") == 2
 
 
+def test_licences_are_known_below_their_usual_titles(spark):
+    titles = [("MIT License", "MIT"), ("The MIT License (MIT)", "MIT"), ("# License\n\n(The MIT License)", "MIT"),
+              ("BSD 3-Clause License", "BSD-3-Clause"), ("BSD 2-Clause License", "BSD-2-Clause"), ("ISC License", "ISC"),
+              ("zlib License", "Zlib"), ("BSD Zero Clause License", "0BSD"), ("The Unlicense", "Unlicense"),
+              ("Notes on the MIT License", None), ("ISC License", None)]
+    rows = [(i, f"{title}\n\nCopyright (c) 2017 Jane Roe\n" + known_text(name or "MIT")) for i, (title, name) in enumerate(titles)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {r["doc_id"]: r["licence"] for r in match_licences(docs, known_licences(spark)).collect()}
+    assert found == {i: name for i, (_, name) in enumerate(titles)}
+
+
 def known_text(name):
     return (Path(auditlake.llm.__file__).parent / "licence_texts" / f"{name}.txt").read_text("utf-8")
