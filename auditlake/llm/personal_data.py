@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditlake.llm.crf import ChainModel
-from auditlake.llm.spans import SPANS, as_spans, clear_of, masked
+from auditlake.llm.spans import SPANS, as_spans, left_by, masked
 
 #: Base kinds, found by pattern, in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +31,9 @@ BUCKETS = 1 << 14
 _SHAPE = bytes(ord("9") if chr(b).isdigit() and b < 128 else ord("X") if chr(b).isupper() else ord("x")
                if chr(b).isalpha() else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: What may stand between two numbers of a list, and the letters and digits that a complete number has at least.
+_BETWEEN = re.compile(rb"[,;/|][\x20\x09-\x0D]*|[\x20]*[\x09-\x0D][\x20\x09-\x0D]*")
+_COMPLETE = {"phone": 7, "national": 7, "iban": 15}
 #: The tagger reads so many words at a time.
 WORDS = 1 << 16
 
@@ -146,16 +149,31 @@ def learn_tagger(examples: list[str] | None = None) -> ShapeTagger:
     return ShapeTagger(examples)
 
 
-def _tagged(shaped: bytes, labels: np.ndarray, names: list[str]) -> Iterator[tuple[str, int, int]]:
-    """Runs of words with one label, without the punctuation around them."""
+def _numbers(shaped: bytes, start: int, end: int, least: int) -> Iterator[tuple[int, int]]:
+    """Cuts a stretch between neighbours that both have ``least`` letters and digits, so a number on two lines stays whole."""
+    size, at = 0, start
+    for stop, after in [*(m.span() for m in _BETWEEN.finditer(shaped, start, end)), (end, end)]:
+        more = sum(shaped.count(c, at, stop) for c in b"9Xx")
+        if size >= least and more >= least:
+            yield start, at
+            start, size = at, 0
+        size, at = size + more, after
+    yield start, end
+
+
+def _tagged(shaped: bytes, labels: np.ndarray, names: list[str],
+            left: Callable[[int, int], Iterator[tuple[int, int]]]) -> Iterator[tuple[str, int, int]]:
+    """The numbers in runs of words with one label, as far as ``left`` leaves them, without the punctuation around them."""
     run: list[int] = []
     words = [m.span() for m in _WORD.finditer(shaped)]
     for i in range(len(words) + 1):
         if run and (i == len(words) or labels[i] != labels[run[0]]):
-            start, end = words[run[0]][0], words[run[-1]][1]
-            inner = re.search(rb"[(]?[9xX].*[9xX]", shaped[start:end], re.S)
-            if inner and b"9" in inner[0]:
-                yield names[labels[run[0]]], start + inner.start(), start + inner.end()
+            kind = names[labels[run[0]]]
+            for part in left(words[run[0]][0], words[run[-1]][1]):
+                for start, end in _numbers(shaped, *part, _COMPLETE[kind]):
+                    inner = re.search(rb"[(]?[9xX].*[9xX]", shaped[start:end], re.S)
+                    if inner and b"9" in inner[0]:
+                        yield kind, start + inner.start(), start + inner.end()
             run = []
         if i < len(words) and labels[i]:
             run.append(i)
@@ -169,9 +187,8 @@ def _all_spans(texts: pd.Series, tagger: ShapeTagger) -> Iterator[list[tuple[str
         base = find_patterns(text)
         found = [(*span, True) for span in base]
         if labels is not None:
-            clear = clear_of((start, end) for _, start, end in base)
-            found += [(kind, start, end, False) for kind, start, end in _tagged(shaped, labels, tagger.labels)
-                      if clear(start, end)]
+            left = left_by((start, end) for _, start, end in base)
+            found += [(*span, False) for span in _tagged(shaped, labels, tagger.labels, left)]
         return sorted(found, key=lambda s: (order[s[0]], s[1]))
 
     lot, size = [], 0

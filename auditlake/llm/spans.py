@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -29,6 +29,23 @@ def clear_of(taken: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
     return clear
 
 
+def left_by(taken: Iterable[tuple[int, int]]) -> Callable[[int, int], Iterator[tuple[int, int]]]:
+    """A function that gives the parts of a stretch (start, end) outside the ``taken`` ones, which may overlap each other."""
+    taken = sorted(taken)
+    starts = [start for start, _ in taken]
+    reach = list(accumulate((end for _, end in taken), max))
+
+    def left(start: int, end: int) -> Iterator[tuple[int, int]]:
+        for i in range(bisect_right(reach, start), bisect_left(starts, end)):
+            if start < starts[i]:
+                yield start, starts[i]
+            start = reach[i]
+        if start < end:
+            yield start, end
+
+    return left
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined in the array's order."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"),

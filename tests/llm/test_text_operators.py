@@ -21,7 +21,7 @@ from auditlake.llm.packing import balanced_windows, pack_documents, tokenizer_fi
 from auditlake.llm.personal_data import find_patterns, find_personal_data, learn_tagger, mask_personal_data
 from auditlake.llm.secrets import find_secrets, read_ledger, scan_versions
 from auditlake.llm.simhash import BKForest, drop_near_duplicates, near_duplicates, simhash
-from auditlake.llm.spans import clear_of
+from auditlake.llm.spans import clear_of, left_by
 
 DOCS = "doc_id long, text string, lang string, source string, print int"
 ODD = [(1, None, None, None, 1), (2, "", "en", "a", 1), (3, "   \n ", "en", "a", 2), (4, "word " * 30000, "en", None, 3),
@@ -194,6 +194,8 @@ def test_stretches_clear_of_others_match_brute_force():
         for start in range(45):
             for end in (start + 1, start + 5):
                 assert clear(start, end) == all(end <= a or b <= start for a, b in taken)
+                free = [i for i in range(start, end) if not any(a <= i < b for a, b in taken)]
+                assert [i for part in left_by(taken)(start, end) for i in range(*part)] == free
 
 
 def test_long_texts_of_one_pattern_take_linear_time(spark):
@@ -220,6 +222,19 @@ def test_tagger_adds_spans_and_masks_them(spark, odd, none):
     assert none.select(find_personal_data(F.col("text"), tagger)).count() == 0
 
 
+def test_numbers_beside_others_are_found_one_by_one(spark):
+    texts = {"Call +1 617-555-0101, 617-555-0102, (617) 555-0103 or write.": ["+1 617-555-0101", "617-555-0102", "(617) 555-0103"],
+             "+1 617-555-0101\n617-555-0102\n617-555-0103\n": ["+1 617-555-0101", "617-555-0102", "617-555-0103"],
+             "ids 123-45-6789, 987-65-4320": ["123-45-6789", "987-65-4320"],
+             "Pay DE89 3704 0044 0532\n0130 00 now": ["DE89 3704 0044 0532\n0130 00"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    tagger = learn_tagger()
+    for r in docs.select("text", find_personal_data(F.col("text"), tagger).alias("found")).collect():
+        assert [r["text"][s["start"]:s["end"]] for s in r["found"]] == texts[r["text"]]
+    masked = docs.filter("text LIKE 'Call%'").select(mask_personal_data(F.col("text"), tagger)).first()[0]
+    assert masked == "Call [phone], [phone], [phone] or write."
+
+
 def test_ledger_scans_each_content_once(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     secret = "password = 'abcdefghijkl'"
