@@ -3,7 +3,7 @@
 Words carry hashed features; a label's score for a word is the sum of its
 weights there, and learned transitions join neighbouring words.  Long word
 sequences are cut into chains of a fixed length, so that many chains advance
-together and memory doesn't depend on the longest text.
+together.  Decoding joins the chains again, so labels don't depend on the cuts.
 """
 
 from __future__ import annotations
@@ -93,20 +93,49 @@ class ChainModel:
         return out
 
     def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The most likely labels of every sequence, by Viterbi."""
+        """The most likely labels of every sequence as a whole, by Viterbi.
+
+        All chains advance together, once for each label that the word before
+        them may have; then the chains of each sequence are joined in order.
+        """
         out = np.zeros(len(scores), np.int8)
         if not len(scores):
             return out
         index, valid = cut_chains(lengths)
-        best = scores[index[0]]
-        back = np.zeros((*index.shape, len(self.labels)), np.int8)
-        stay = np.arange(len(self.labels), dtype=np.int8)
+        count = -(-lengths[lengths > 0] // CHAIN)
+        heads = np.cumsum(count) - count
+        k, chains = len(self.labels), np.arange(index.shape[1])
+        best = self.moves[:, :, None] + scores[index[0]].T  # label before the chain, label here, chain
+        best[:, :, heads] = scores[index[0, heads]].T
+        back = np.zeros((len(index), *best.shape), np.int8)
         for t in range(1, len(index)):
-            ways = best[:, :, None] + self.moves
-            back[t] = np.where(valid[t][:, None], ways.argmax(axis=1), stay)
-            best = np.where(valid[t][:, None], ways.max(axis=1) + scores[index[t]], best)
-        label = best.argmax(axis=1)
+            ways = best[:, :1] + self.moves[0][:, None]
+            for label in range(1, k):
+                other = best[:, label:label + 1] + self.moves[label][:, None]
+                np.copyto(back[t], label, where=other > ways)
+                np.maximum(ways, other, out=ways)
+            np.copyto(back[t], np.arange(k, dtype=np.int8)[:, None], where=~valid[t])
+            best = np.where(valid[t], ways + scores[index[t]].T, best)
+        before, last = self._join(best, heads, count)
         for t in range(len(index) - 1, -1, -1):
-            out[index[t][valid[t]]] = label[valid[t]]
-            label = np.take_along_axis(back[t], label[:, None], axis=1)[:, 0] if t else label
+            out[index[t][valid[t]]] = last[valid[t]]
+            last = back[t][before, last, chains] if t else last
         return out
+
+    def _join(self, best: np.ndarray, heads: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels before and at the end of each chain, where a sequence has ``count`` chains from its head on."""
+        came = np.zeros(best.shape[1:], np.int8)
+        before, last = np.zeros((2, best.shape[2]), np.int8)
+        order = np.argsort(-count, kind="stable")  # the sequences that go on come first
+        heads, live = heads[order], np.searchsorted(-count[order], -np.arange(count.max()))
+        total = np.zeros((len(self.labels), len(heads)), best.dtype)
+        for nth, n in enumerate(live):
+            ways = total[:, None, :n] + best[:, :, heads[:n] + nth]
+            came[:, heads[:n] + nth] = ways.argmax(axis=0)
+            total[:, :n] = ways.max(axis=0) - ways.max(axis=(0, 1))  # sums stay small, so long sequences lose no precision
+        label = total.argmax(axis=0)
+        for nth in range(len(live) - 1, -1, -1):
+            at = heads[:live[nth]] + nth
+            last[at] = label[:len(at)]
+            before[at] = label[:len(at)] = came[last[at], at]
+        return before, last

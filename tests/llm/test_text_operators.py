@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import auditlake.llm
+from auditlake.llm.crf import ChainModel
 from auditlake.llm.language import identify_language, learn_languages
 from auditlake.llm.licences import known_licences, match_licences
 from auditlake.llm.packing import balanced_windows, pack_documents, tokenizer_file
@@ -235,6 +236,37 @@ def test_numbers_beside_others_are_found_one_by_one(spark):
     assert masked == "Call [phone], [phone], [phone] or write."
 
 
+def plain_viterbi(scores, moves):
+    best, back = scores[0], []
+    for here in scores[1:]:
+        ways = best[:, None] + moves
+        back.append(ways.argmax(axis=0))
+        best = ways.max(axis=0) + here
+    labels = [best.argmax()]
+    for came in reversed(back):
+        labels.append(came[labels[-1]])
+    return labels[::-1]
+
+
+def test_decoding_matches_plain_viterbi_at_any_length():
+    rng = np.random.default_rng(15)
+    model = ChainModel(["", "a", "b", "c"], 1)
+    model.moves = rng.normal(0, 3, (4, 4))
+    lengths = np.array([0, 1, 63, 64, 65, 0, 500, 128, 2, 129, 1000, 0])
+    scores = rng.normal(0, 1, (lengths.sum(), 4))
+    want = [plain_viterbi(part, model.moves) for part in np.split(scores, np.cumsum(lengths)[:-1]) if len(part)]
+    assert model.decode(scores, lengths).tolist() == np.concatenate(want).tolist()
+
+
+def test_accounts_are_found_whole_at_every_offset(spark):
+    accounts = ["CH93 0076 2011 6238 5295 7", "GB82 WEST 1234 5698 7654 32"]
+    docs = spark.createDataFrame([("word " * n + f"Pay to {a} by Friday. " + "word " * 70, a) for a in accounts for n in range(130)],
+                                 "text string, account string")
+    found = docs.select("*", find_personal_data(F.col("text"), learn_tagger()).alias("found")).collect()
+    for r in found:
+        assert [r["text"][s["start"]:s["end"]] for s in r["found"]] == [r["account"]]
+
+
 def test_ledger_scans_each_content_once(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     secret = "password = 'abcdefghijkl'"
