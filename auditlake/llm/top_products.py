@@ -18,16 +18,17 @@ class ThresholdLists:
     A search reads all lists in step, each from the end that raises its
     query's score, and scores the rows it meets.  An unseen row scores no more
     than a row made of the components just read, so the search stops when that
-    bound is below the k-th best score.
+    bound is below the k-th best score.  ``scored`` counts the rows that all
+    searches have scored.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = vectors
+        self.vectors, self.scored = vectors, 0
         columns = vectors.T
         order = np.argsort(columns, axis=1, kind="stable")
         self.order, self.sorted = order.astype(np.int32), np.take_along_axis(columns, order, axis=1)
 
-    def search(self, query: np.ndarray, k: int, skip: int = -1, depth: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, skip: int = -1, depth: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """(positions, scores) of the ``k`` rows with the highest inner product; ties by position."""
         n = len(self.vectors)
         seen = np.zeros(n, bool)
@@ -53,6 +54,7 @@ class ThresholdLists:
             if scores[best[-1]] > bound and len(best) == k:
                 break
             read, depth = until, depth * 2
+        self.scored += int(seen.sum())
         best = best[best != skip]
         return best, scores[best]
 

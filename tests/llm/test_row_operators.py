@@ -11,7 +11,7 @@ import corpus_pipeline
 from auditlake.llm.mixing import mix_sources, source_targets
 from auditlake.llm.nearest import nearest_neighbours
 from auditlake.llm.sharding import communication_matrix, shuffle_into_shards
-from auditlake.llm.top_products import top_inner_products
+from auditlake.llm.top_products import ThresholdLists, top_inner_products
 
 VECTORS = "vec_id long, embedding array<float>, rank int"
 
@@ -68,6 +68,18 @@ def test_inner_products_are_exact(vectors):
     assert top_inner_products(vectors.limit(0), F.col("id") > 0).count() == 0
 
 
+def test_search_stops_once_no_other_row_can_be_among_the_best():
+    rng = np.random.default_rng(6)
+    rows = rng.integers(-9, 10, (4000, 8))
+    rows[::400] += 1000
+    lists = ThresholdLists(rows)
+    query = np.arange(1, 9)
+    found, scores = lists.search(query, 5)
+    assert found.tolist() == np.argsort(-(rows @ query), kind="stable")[:5].tolist()
+    assert scores.tolist() == (rows @ query)[found].tolist()
+    assert lists.scored < 200
+
+
 def filled(sizes, weights, cap):
     """Targets by the rule as it reads: cap, share the excess again, repeat."""
     names = sorted(sizes, key=lambda s: (s is None, s))
