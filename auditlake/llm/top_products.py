@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.blocks import best_of, search_blocks, usable_vectors
 
-#: Scores are exact while every component's size is below this bound.
-LARGEST = 2.0 ** 31 - 1
+
+def _check_scores_fit(queries: np.ndarray, rows: np.ndarray) -> None:
+    """Raises an error if a score could leave the range of a long; whole numbers in float arrays."""
+    largest = sum(int(q) * int(r) for q, r in zip(np.abs(queries).max(axis=0), np.abs(rows).max(axis=0), strict=True))
+    if largest >= 2 ** 63:
+        raise OverflowError(f"inner products of these vectors can reach {largest}, which doesn't fit a 64-bit integer; "
+                            "use smaller components or a smaller scale")
 
 
 class ThresholdLists:
@@ -63,10 +68,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, id_col: str = "v
                        k: int = 5, scale: int = 256, block_rows: int = 4096) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows with the highest inner product for each query row.
 
-    Components x become the integers floor(scale * x), so scores are exact
-    (components of 2^31 and more count as 2^31 - 1).  ``is_query`` picks the
-    queries by the columns ``id`` and ``vector``.  A query with fewer than
-    ``k`` other rows gets them all.
+    Components x become the integers floor(scale * x), so scores are exact.
+    Where the largest components of a block could give a score beyond 64 bits,
+    the search fails with an OverflowError.  ``is_query`` picks the queries by
+    the columns ``id`` and ``vector``.  A query with fewer than ``k`` other
+    rows gets them all.
 
     Null vectors and vectors with a null, NaN or infinite component take no
     part, neither do null ids; an id that occurs more than once counts once;
@@ -74,6 +80,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, id_col: str = "v
     columns are ignored.
     """
     def search(query_ids, queries, row_ids, rows):
+        _check_scores_fit(queries, rows)
         lists = ThresholdLists(rows.astype(np.int64))
         own = np.searchsorted(row_ids, query_ids)
         own = np.where(row_ids[np.minimum(own, len(row_ids) - 1)] == query_ids, own, -1)
@@ -81,7 +88,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, id_col: str = "v
         return (np.repeat(np.arange(len(queries)), [len(r) for r, _ in answers]),
                 np.concatenate([r for r, _ in answers]), np.concatenate([s for _, s in answers]))
 
-    whole = F.transform("vector", lambda x: F.greatest(F.least(F.floor(x * scale).cast("double"), F.lit(LARGEST)),
-                                                       F.lit(-LARGEST)))
+    whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
     rows = usable_vectors(vectors, id_col, vector_col).withColumn("vector", whole)
     return search_blocks(rows, is_query, search, k=k, score_type="long", nearest_low=False, block_rows=block_rows)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -68,6 +69,17 @@ def test_inner_products_are_exact(vectors):
     assert top_inner_products(vectors.limit(0), F.col("id") > 0).count() == 0
 
 
+def test_large_components_give_exact_scores_or_an_error(spark):
+    def best(*large):
+        rows = [(1, [1.0, 1.0], 0), *[(i, [x, 0.0], 0) for i, x in enumerate(large, 2)]]
+        return ranked(top_inner_products(spark.createDataFrame(rows, VECTORS), F.col("id") == 1))[1]
+
+    assert best(2.0 ** 24, 2.0 ** 25, -2.0 ** 40) == [(3, 2 ** 41), (2, 2 ** 40), (4, -2 ** 56)]
+    for x in (2.0 ** 50, -1e30):
+        with pytest.raises(PythonException, match="doesn't fit a 64-bit integer"):
+            best(x)
+
+
 def test_search_stops_once_no_other_row_can_be_among_the_best():
     rng = np.random.default_rng(6)
     rows = rng.integers(-9, 10, (4000, 8))
