@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm import personal_data, secrets
+from auditlake.llm import personal_data, secrets, warc
+from auditlake.llm.alignment import align_tokenizers
 from auditlake.llm.language import identify_language, learn_languages
 from auditlake.llm.licences import known_licences, match_licences
 from auditlake.llm.mixing import mix_sources
@@ -88,3 +89,22 @@ def document_licences(spark: SparkSession, location: str) -> DataFrame:
     """Which documents are a known licence text as a whole, with every document's canonical digest."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     return match_licences(docs, known_licences(spark)).select("doc_id", "licence_digest", "licence")
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    return align_tokenizers(_table(spark, location, "documents"), tokenizer_file(),
+                            tokenizer_file(name="piece_bpe_32k.model"), keep_groups=False).documents
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every web page as it comes back from an archive that stores equal payloads once."""
+    path = scratch_path(spark, "web-archive")
+    pages = _table(spark, location, "pages")
+    warc.write_archive(pages, path)
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_archive(spark, path).select(
+        warc.named_page("WARC-Record-ID").cast(id_type).alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
+        warc.header_field("WARC-Type").alias("record_type"),
+        F.nullif(warc.named_page("WARC-Refers-To"), F.lit("")).cast(id_type).alias("refers_to"))
