@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.iterate import cut_lineage
+from auditlake.operators.skew import lookup
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component, size): component is the smallest vertex id reachable.
 
-    Min-label propagation: every round each vertex takes the smallest label
-    among itself and its neighbours, then jumps to its label's label (pointer
-    doubling), which shortens long chains.  The per-vertex minimum is a
-    grouped aggregate, so a hub vertex with many edges is combined map-side.
-    The labels are checkpointed every round; the loop ends when no label
-    changes.
+    Alternates two steps on edges that point from their larger to their
+    smaller end.  The large-star step moves every edge's smaller end to that
+    vertex's own smallest neighbour; the small-star step ties all smaller
+    neighbours of a vertex to the smallest.  Whole trees move at once, so the
+    number of rounds grows with the logarithm of the longest path.  Both keep
+    the components, and end in stars around each component's smallest vertex.
+
+    A star's centre is a key that holds a whole component; such keys are
+    looked up by broadcast (see ``lookup``).  Edges are checkpointed every round.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.col("a")).alias("label")))
+    ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+    edges = cut_lineage(ends.filter(F.col("a") > F.col("b")).distinct())
     while True:
-        offered = (both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
-                   .groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(offered, "v", "left")
-                .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        # Each vertex with its smallest neighbour, if that is smaller, and its numbers of edges up and down.
+        up = edges.select(F.col("b").alias("v"), F.lit(None).cast(edges.schema["b"].dataType).alias("low"),
+                          F.lit(1).alias("up"), F.lit(0).alias("down"))
+        down = edges.select(F.col("a").alias("v"), F.col("b").alias("low"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        vertices = cut_lineage(up.unionByName(down).groupBy("v").agg(
+            F.min("low").alias("low"), F.sum("up").alias("up"), F.sum("down").alias("down")))
+        if vertices.filter("down > 1 OR (down = 1 AND up > 0)").isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("v").alias("vertex"), F.col("label").alias("component"),
-                                              F.col("size").cast("long").alias("size"))
+        centres = vertices.filter("up > 0").select(F.col("v").alias("b"), "low", "up")
+        large = cut_lineage(lookup(edges, centres, "b", "up").select("a", F.coalesce("low", "b").alias("b")).distinct())
+        lowest = cut_lineage(large.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("down")))
+        tied = lookup(large.join(lowest.filter("down > 1").select("a"), "a", "left_semi"), lowest.filter("down > 1"), "a", "down")
+        edges = cut_lineage(tied.filter(F.col("b") > F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+                            .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+    labels = vertices.select(F.col("v").alias("vertex"), F.coalesce("low", "v").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return lookup(labels, sizes, "component", "size").select("vertex", "component", "size")

@@ -25,10 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame
 
     Hot keys are looked up in a broadcast of at most ``HOT_SHARE`` rows; only
     the others are shuffled, so no task gathers a hot key.  Both inputs are
-    read twice: pass materialised ones.
+    read more than once: pass materialised ones.
     """
-    hot = F.broadcast(hot_keys(table, count).drop("copies"))
-    names = hot.select(key)
-    return (rows.join(hot, key)
-            .unionByName(rows.join(names, key, "left_anti").join(table.join(names, key, "left_anti"), key, "left"))
-            .drop(count))
+    hot = hot_keys(table, count).drop("copies")
+    if hot.isEmpty():
+        return rows.join(table, key, "left")
+    names = F.broadcast(hot.select(key))
+    return rows.join(F.broadcast(hot), key).unionByName(
+        rows.join(names, key, "left_anti").join(table.join(names, key, "left_anti"), key, "left"))

@@ -3,12 +3,15 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from auditlake.operators import graph
 from auditlake.operators.asof import daily_counts, expand_days, state_intervals
 from auditlake.operators.graph import connected_components
 from auditlake.operators.sequence import ordered_neighbours
+from auditlake.operators.skew import lookup
 
 
 def _events(spark):
@@ -75,3 +78,42 @@ def test_connected_components_on_a_long_chain_and_a_star(spark):
     assert all(got[v] == (100, 41) for v in range(100, 141))
     assert got[7] == (7, 61) and got[259] == (7, 61)
     assert 5 not in got
+
+
+@pytest.mark.parametrize("order", ["shuffled", "bit-reversed"])
+def test_long_paths_take_few_rounds(spark, monkeypatch, order):
+    path = list(range(1024))
+    if order == "shuffled":
+        random.Random(1).shuffle(path)
+    else:
+        path.sort(key=lambda i: f"{i:010b}"[::-1])
+    written = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: written.append(1) or cut(df))
+    pairs = [(a, b) if i % 2 else (b, a) for i, (a, b) in enumerate(zip(path, path[1:]))]
+    found = connected_components(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    assert {(r["component"], r["size"]) for r in found} == {(0, 1024)} and len(found) == 1024
+    assert len(written) / 4 <= 25
+
+
+def test_components_equal_plain_ones(spark):
+    rnd = random.Random(2)
+    pairs = [(rnd.randint(0, 700), rnd.randint(0, 700)) for _ in range(420)] + [(900, i) for i in range(1000, 4000)]
+    root = {v: v for p in pairs for v in p}
+    for _ in range(len(root)):
+        before = dict(root)
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    alone = {v for v in root if all(a == b for a, b in pairs if v in (a, b))}
+    found = {r["vertex"]: (r["component"], r["size"]) for r in connected_components(
+        spark.createDataFrame(pairs, "src long, dst long")).collect()}
+    assert found == {v: (r, list(root.values()).count(r)) for v, r in root.items() if v not in alone}
+
+
+def test_lookup_equals_a_left_join(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 2 else str(i)) for i in range(5000)] + [(-1, None)], "i long, k string")
+    table = rows.filter("i % 3 > 0").groupBy("k").agg(F.count("i").alias("n"), F.min("i").alias("least"))
+    got, want = lookup(rows, table, "k", "n"), rows.join(table, "k", "left")
+    assert got.columns == want.columns and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
