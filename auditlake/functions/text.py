@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _WS = "[ \\t\\n\\f\\r]"
 _INT_PATTERN = f"^{_WS}*[+-]?[0-9]+{_WS}*$"
 # An ISO calendar date, exactly YYYY-MM-DD.
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

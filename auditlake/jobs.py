@@ -20,7 +20,7 @@ from auditlake.operators.changelog import as_of_cutoff, change_log as _change_lo
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
-from auditlake.plans import erasure, export, graph, quality, reports, snapshot, sync, timeline, workflow
+from auditlake.plans import carry, erasure, export, graph, quality, reports, snapshot, sync, timeline, workflow
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.tracker import TrackerSource
@@ -143,10 +143,9 @@ def daily_snapshot(spark: SparkSession, location: str, start=DEFAULT_SNAPSHOT_ST
     rows = snapshot.daily_snapshot_rows(export.export_issues(src, 0, as_of, include, exclude),
                                         export.export_changes(src, 0, as_of, tracked_only=True), start, max_days, as_of)
     store = _store(spark, "daily_snapshot", target)
-    store.ensure("issuesbyday")
-    store.publish_days(rows)
-    first, last = snapshot.snapshot_range(start, max_days, as_of)
-    return store.read("issuesbyday").filter(F.col("date").between(F.lit(first), F.lit(last)))
+    dates = snapshot.days_between(*snapshot.snapshot_range(start, max_days, as_of))
+    store.publish_days(rows, dates)
+    return store.read_stored("issuesbyday", dates)
 
 
 def daily_snapshot_compat(spark: SparkSession, location: str, start=DEFAULT_SNAPSHOT_START,
@@ -183,26 +182,21 @@ def daily_status_counts(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF)
     return daily_counts(iv, ["status"], "issues").select("date", "status", "issues")
 
 
-def snapshot_restatement(spark: SparkSession, location: str, first=DEFAULT_SNAPSHOT_START,
-                         last=DEFAULT_SNAPSHOT_START + dt.timedelta(days=DEFAULT_MAX_DAYS), as_of=DEFAULT_AS_OF,
-                         loaded_id: int | None = None) -> DataFrame:
-    """Snapshot rows restated by journals that arrived after the days were written.
-
-    ``loaded_id`` defaults to the load a run on the day after ``last`` had:
-    journal ids are assigned in insertion order, so it is every id below the
-    first journal created at or after that day's 00:00.  Journals with higher
-    ids but earlier times arrived late and restate the days they precede.
-    """
+def snapshot_restatement(spark: SparkSession, location: str, target: str, first=DEFAULT_SNAPSHOT_START,
+                         last=DEFAULT_SNAPSHOT_START + dt.timedelta(days=DEFAULT_MAX_DAYS), as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Correct days in ``target`` that changes arriving later made wrong; returns the corrected rows."""
     src = _src(spark, location)
-    last_d = snapshot.to_date(last)
-    if loaded_id is None:
-        first_after = (src.issue_journals.filter(F.col("created_on") >= as_of_cutoff(last_d + dt.timedelta(days=1)))
-                       .agg(F.min("id")).first()[0])
-        loaded_id = (first_after - 1) if first_after is not None else \
-            (src.issue_journals.agg(F.max("id")).first()[0] or 0)
-    return snapshot.snapshot_restatement(export.export_issues(src, 0, as_of),
-                                         export.export_changes(src, 0, as_of, tracked_only=True),
-                                         loaded_id, first, last, as_of)
+    return snapshot.snapshot_restatement(TargetStore(spark, target), export.export_issues(src, 0, as_of),
+                                         export.export_changes(src, 0, as_of, tracked_only=True), first, last)
+
+
+def snapshot_ranges(spark: SparkSession, location: str, loads=(dt.date(2023, 1, 1), dt.date(2024, 1, 1), dt.date(2025, 1, 1)),
+                    target: str | None = None) -> DataFrame:
+    """Daily issue states as date ranges, carried forward from load to load; ``loads`` are their as-of dates."""
+    src, store = _src(spark, location), _store(spark, "snapshot_ranges", target)
+    for as_of in loads:
+        carry.load_ranges(src, store, as_of)
+    return carry.snapshot_ranges(store, loads[-1])
 
 
 def incremental_sync(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, include: str | None = None,
@@ -415,8 +409,9 @@ def dedup_audit_extract(spark, location, out: str | None = None):
     return journals
 
 
-def orphan_changes(spark, location, as_of=DEFAULT_AS_OF):
-    return quality.orphan_changes(_src(spark, location), as_of)
+def orphan_changes(spark: SparkSession, location: str, target: str) -> DataFrame:
+    """Delete changes of issues that no longer exist from ``target``; returns the journals removed."""
+    return quality.remove_orphan_changes(_src(spark, location), TargetStore(spark, target))
 
 
 # -- streaming ------------------------------------------------------------------------

@@ -30,6 +30,36 @@ def _lit_date(d: dt.date | str | Column) -> Column:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
 
 
+def day_changes(changes: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """(id, day, one struct per attribute): every change with the first day at whose 00:00 it is visible.
+
+    Structs are (journal_id, value, changed_on) and NULL for the attributes a
+    change doesn't touch.  Of all visible changes the one with the highest
+    journal id counts, within a journal the greatest value (NULL lowest): the
+    greatest struct wins wherever rows meet.
+    """
+    return changes.filter(F.col("attr").isin(list(attrs))).select(
+        "id", ceil_day("created_on").alias("day"),
+        *[F.when(F.col("attr") == a, F.struct(F.col("journal_id").cast("long").alias("journal_id"),
+                                              F.col("value").cast("string").alias("value"),
+                                              F.col("created_on").alias("changed_on"))).alias(a) for a in attrs])
+
+
+def fold_states(day_rows: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """(id, day, until, one struct per attribute): the changes in force from ``day`` to ``until`` (NULL: for good).
+
+    ``day_rows`` may mix rows of ``day_changes`` and of an earlier result, in
+    any order and repeated: a change that was held back, or that arrives late,
+    ends up where it belongs.
+    """
+    entity = Window.partitionBy("id").orderBy("day")
+    per_day = day_rows.groupBy("id", "day").agg(*[F.max(a).alias(a) for a in attrs])
+    running = per_day.select("id", "day", *[F.max(a).over(entity.rowsBetween(Window.unboundedPreceding, 0)).alias(a) for a in attrs])
+    now, before = F.struct(*attrs), F.lag(F.struct(*attrs)).over(entity)
+    changed = running.withColumn("_new", ~now.eqNullSafe(before)).filter("_new").drop("_new")
+    return changed.select("id", "day", F.date_sub(F.lead("day").over(entity), 1).alias("until"), *attrs)
+
+
 def state_intervals(base: DataFrame, changes: DataFrame, attrs: Sequence[str],
                     first_day: dt.date | str, last_day: dt.date | str,
                     run_wide: bool = False) -> DataFrame:
@@ -52,6 +82,15 @@ def state_intervals(base: DataFrame, changes: DataFrame, attrs: Sequence[str],
     and ``<attr>_changed_on``, the created_on of the change in force or the
     entity's own created_on).
     """
+    return intervals_of(base, day_changes(changes, attrs), attrs, first_day, last_day, run_wide)
+
+
+def intervals_of(base: DataFrame, day_rows: DataFrame, attrs: Sequence[str], first_day: dt.date | str,
+                 last_day: dt.date | str, run_wide: bool = False) -> DataFrame:
+    """``state_intervals`` from rows of ``day_changes`` or ``fold_states``.
+
+    Of the latter, the rows in force between the two days are enough.
+    """
     start, stop = _lit_date(first_day), _lit_date(last_day)
     init_cols = [F.col(a).cast("string").alias(f"_init_{a}") for a in attrs]
     struct_null = [F.lit(None).cast("struct<journal_id:bigint,value:string,changed_on:timestamp_ntz>")
@@ -60,18 +99,13 @@ def state_intervals(base: DataFrame, changes: DataFrame, attrs: Sequence[str],
                  .select(F.col("id"), F.greatest(ceil_day("created_on"), start).alias("eff"),
                          F.col("created_on"), *init_cols, *struct_null)
                  .filter(F.col("eff") <= stop))
-    change_rows = (changes
-                   .filter(F.col("attr").isin(list(attrs)))
-                   .withColumn("eff", F.greatest(ceil_day("created_on"), start))
+    change_rows = (day_rows
+                   .withColumn("eff", F.greatest("day", start))
                    .filter(F.col("eff") <= stop)
                    .select(F.col("id"), F.col("eff"),
                            F.lit(None).cast("timestamp_ntz").alias("created_on"),
                            *[F.lit(None).cast("string").alias(f"_init_{a}") for a in attrs],
-                           *[F.when(F.col("attr") == a,
-                                    F.struct(F.col("journal_id").cast("long").alias("journal_id"),
-                                             F.col("value").cast("string").alias("value"),
-                                             F.col("created_on").alias("changed_on")))
-                             .alias(f"_chg_{a}") for a in attrs]))
+                           *[F.col(a).alias(f"_chg_{a}") for a in attrs]))
     per_day = (base_rows.unionByName(change_rows)
                .groupBy("id", "eff")
                .agg(F.max("created_on").alias("created_on"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import display_name
 from auditlake.operators.iterate import cut_lineage
+from auditlake.plans.carry import carry_changes, latest_changes
 from auditlake.plans.export import export_changes, export_issues
 from auditlake.plans.snapshot import daily_snapshot_rows
-from auditlake.sources.targets import TargetStore
+from auditlake.sources.targets import PART_COLUMNS, TargetStore
 from auditlake.sources.tracker import SOURCE_SCHEMAS, TrackerSource
 
 PLACEHOLDER = "[erased account]"
@@ -39,7 +40,9 @@ def erase_account(src: TrackerSource, store: TargetStore, user_id: int) -> DataF
     Names aren't unique, so cells are found by where they were looked up from:
     the exports run once more with this account's name marked, and a target's
     cell is replaced where the export's is marked.  Every other cell, each
-    row count and the cursors stay.  A NULL cell stays NULL.
+    row count and the cursors stay.  A NULL cell stays NULL.  Only parts with
+    such cells are rewritten, in both of their slots, so that the name is gone
+    from the files too; the states carried between loads are built anew.
     """
     marked = _marked(src, user_id)
     issues, changes = cut_lineage(export_issues(marked)), cut_lineage(export_changes(marked))
@@ -71,9 +74,15 @@ def erase_account(src: TrackerSource, store: TargetStore, user_id: int) -> DataF
         else:
             rows = rows.withColumn("_assigned_to", F.lit(False))
         hit = {c: F.coalesce(F.col(flag), F.lit(False)) & F.col(c).isNotNull() for c, flag in columns.items()}
-        counts = rows.agg(*[F.count_if(h).alias(c) for c, h in hit.items()]).first()
-        found += [(table, c, counts[c]) for c in columns]
-        if any(counts):
+        part = PART_COLUMNS[table]
+        counts = rows.groupBy(F.col(part).alias("part")).agg(*[F.count_if(h).alias(c) for c, h in hit.items()]).collect()
+        found += [(table, c, sum(r[c] for r in counts)) for c in columns]
+        # Parts that were published before may still hold the name in the rows they replaced.
+        again = {p for p, r in store.parts(table).items() if r["times"] > 1}
+        parts = [r["part"] for r in counts if any(r[c] for c in columns) or str(r["part"]) in again]
+        if parts:
             erased = rows.withColumns({c: F.when(h, F.lit(PLACEHOLDER)).otherwise(F.col(c)) for c, h in hit.items()})
-            store.rewrite(table, cut_lineage(erased.drop(*columns.values())))
+            store.publish(table, cut_lineage(erased.filter(F.col(part).isin(parts)).drop(*columns.values())), parts, purge=True)
+    if store.parts("issuestates"):
+        carry_changes(store, cut_lineage(store.read("changes")), latest_changes(store), purge=True)
     return src.spark.createDataFrame(found, "target string, column_name string, cells long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.changelog import (change_log, decode_id_values, incremental_condition, incremental_filter,
@@ -17,46 +17,49 @@ from auditlake.sources.tracker import TrackerSource
 
 
 def rewound_issues(src: TrackerSource, issues: DataFrame | None = None, legacy: bool = False,
-                   page: DataFrame | None = None) -> DataFrame:
+                   page: DataFrame | None = None, firsts: DataFrame | None = None) -> DataFrame:
     """Issues with tracker, project, priority, status, assignee and due date as at
     creation (ids), plus the initial ``resolution`` text.  The whole log counts.
 
-    ``page`` (a frame of at most a known, small number of issue ``id``s) limits
-    the log aggregate to those issues: the ids are broadcast into a semi-join
-    that runs before the aggregation instead of after it.
+    ``page`` (a frame of issue ``id``s) limits the log aggregate to those
+    issues by a semi-join that runs before the aggregation instead of after it.  ``firsts`` (see
+    ``first_old_values``) takes the place of the log.
     """
+    if firsts is not None:
+        return initial_state(issues if issues is not None else src.issues, firsts)
     details = issue_details(src.issue_journals, src.details)
     if page is not None:
-        details = details.join(F.broadcast(page.select(F.col("id").alias("issue_id"))), "issue_id", "left_semi")
+        details = details.join(page.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     firsts = first_old_values(details, resolution_field(src.custom_fields), any_property=legacy)
     return initial_state(issues if issues is not None else src.issues, firsts, null_falls_back=legacy)
 
 
 def export_issues(src: TrackerSource, last_id: int = 0, as_of: dt.date | str | None = None,
                   include: str | None = None, exclude: str | None = None, limit: int | None = None,
-                  legacy: bool = False) -> DataFrame:
+                  legacy: bool = False, where: Column | None = None, firsts: DataFrame | None = None) -> DataFrame:
     """New in-scope issues in their state at creation, with ids turned into names.
 
     Issues past ``last_id`` and created before ``as_of`` 00:00 whose current
     project is in the scope; with ``limit`` only the lowest ids.  The page is
     cut before the rewind and the label joins.  ``legacy`` reproduces the old
-    loader's rewind and scope rules for side-by-side comparison.
+    loader's rewind and scope rules for side-by-side comparison.  ``where`` is
+    a further condition on the raw issues; ``firsts`` replaces the log in the rewind.
     """
     scope = (legacy_project_scope if legacy else project_scope)(src.projects, include, exclude)
-    issues = issues_in_scope(incremental_filter(src.issues, last_id, as_of), scope)
+    issues = incremental_filter(src.issues, last_id, as_of)
+    issues = issues_in_scope(issues if where is None else issues.filter(where), scope)
     page = None
     if limit is not None:
-        # The page holds at most ``limit`` issues, so its ids are safe to broadcast.
         issues = issues.orderBy("id").limit(int(limit))
         page = issues.select("id")
-    state = rewound_issues(src, issues, legacy=legacy, page=page)
+    state = rewound_issues(src, issues, legacy=legacy, page=page, firsts=firsts)
     labelled = label_issues(state, src.trackers, src.projects, src.enumerations, src.issue_statuses, src.users)
     return conform(labelled.withColumn("due_date", F.col("due_date").cast("timestamp_ntz")), "issues")
 
 
 def export_changes(src: TrackerSource, last_id: int = 0, as_of: dt.date | str | None = None,
                    limit: int | None = None, legacy: bool = False, scope: DataFrame | None = None,
-                   tracked_only: bool = False) -> DataFrame:
+                   tracked_only: bool = False, where: Column | None = None) -> DataFrame:
     """New audit rows flattened to one row per field change, decoded and redacted.
 
     Journals past ``last_id`` created before ``as_of`` 00:00.  ``limit`` keeps
@@ -65,9 +68,11 @@ def export_changes(src: TrackerSource, last_id: int = 0, as_of: dt.date | str |
     restricts rows to those issues.  ``legacy`` renames any key equal to the
     resolution field's id, whatever the property.  ``tracked_only`` keeps only
     the attr id-key and resolution rows (those a snapshot follows), dropping
-    the rest before the decode joins rather than after.
+    the rest before the decode joins rather than after.  ``where`` is a further
+    condition on the raw journals.
     """
-    journals = src.issue_journals_where(incremental_condition(last_id, as_of))
+    new = incremental_condition(last_id, as_of)
+    journals = src.issue_journals_where(new if where is None else new & where)
     if scope is not None:
         journals = journals.join(scope.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     rows = change_log(journals, src.details)

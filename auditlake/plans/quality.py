@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.operators.hierarchy import project_ancestry
 from auditlake.operators.iterate import cut_lineage
 from auditlake.operators.lookups import ID_KEYS
-from auditlake.plans.export import export_changes
-from auditlake.sources.targets import BATCH_COLUMN, TargetStore, conform
+from auditlake.sources.targets import BATCH_COLUMN, TargetStore
 from auditlake.sources.tracker import TrackerSource
 
 # A decimal integer with nothing around it.
-_DECIMAL = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?[0-9]+\z"
 
 
 def _copies(raw: DataFrame) -> DataFrame:
@@ -151,30 +148,20 @@ def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[Dat
     return journals, dropped
 
 
-def orphan_changes(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
-    """Exported journals whose issue no longer exists: (id, issue_id, change_rows, created_on)."""
-    rows = export_changes(src, 0, as_of)
-    orphans = rows.join(src.issues.select(F.col("id").alias("issue_id")), "issue_id", "left_anti")
-    return orphans.groupBy("id", "issue_id", "created_on").agg(F.count(F.lit(1)).alias("change_rows")) \
-        .select("id", "issue_id", "change_rows", "created_on")
-
-
-def remove_orphan_changes(src: TrackerSource, store: TargetStore) -> int:
+def remove_orphan_changes(src: TrackerSource, store: TargetStore) -> DataFrame:
     """Delete changes of issues that no longer exist from the changes target.
 
-    Only the load batches holding orphans are rewritten (dynamic partition
-    overwrite of the checkpointed, cleaned batches).  A batch made only of
-    orphans keeps its rows, since a partition is replaced only by new rows.
-    Returns the number of rows removed from the rewritten batches.
+    Returns the journals removed: (id, issue_id, change_rows, created_on).  Only
+    the load batches that held some are rewritten, all at once; one that held
+    nothing else becomes empty.  The id cursor stays, so the next load doesn't
+    bring them back.
     """
-    stored = store.spark.read.schema(store._stored_schema("changes")).parquet(store.path("changes"))
+    stored = store.read_stored("changes")
     issues = src.issues.select(F.col("id").alias("issue_id"))
-    hit = stored.join(issues, "issue_id", "left_anti").select(BATCH_COLUMN).distinct()
-    removed = stored.join(issues, "issue_id", "left_anti").count()
-    if removed == 0:
-        return 0
-    kept = cut_lineage(stored.join(hit, BATCH_COLUMN, "left_semi").join(issues, "issue_id", "left_semi"))
-    (conform(kept, "changes").withColumn(BATCH_COLUMN, kept[BATCH_COLUMN])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(store.path("changes")))
-    return removed
+    orphans = cut_lineage(stored.join(issues, "issue_id", "left_anti")
+                          .groupBy("id", "issue_id", "created_on", BATCH_COLUMN).agg(F.count(F.lit(1)).alias("change_rows")))
+    batches = [r[0] for r in orphans.select(BATCH_COLUMN).distinct().collect()]
+    if batches:
+        store.publish("changes", store.read_stored("changes", batches).join(issues, "issue_id", "left_semi"), batches)
+    return orphans.groupBy("id", "issue_id", "created_on").agg(F.sum("change_rows").alias("change_rows")).select(
+        "id", "issue_id", "change_rows", "created_on")

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.asof import expand_days, state_at, state_intervals
+from auditlake.operators.asof import day_changes, expand_days, intervals_of, state_at, state_intervals
+from auditlake.operators.iterate import cut_lineage
+from auditlake.sources.targets import SNAPSHOT_ATTRS, TargetStore, conform
 
-# Snapshot attributes and the change rows that move them: (property, exported key).
-SNAPSHOT_ATTRS = ("tracker", "project", "priority", "status", "assigned_to", "resolution")
+# The property of the change rows that move each snapshot attribute.
 _ATTR_PROPERTY = {"tracker": "attr", "project": "attr", "priority": "attr", "status": "attr",
                   "assigned_to": "attr", "resolution": "cf"}
 
@@ -27,6 +28,11 @@ def snapshot_range(start: dt.date | str, max_days: int | None, as_of: dt.date |
     return first, last
 
 
+def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every date from ``first`` to ``last``, both inclusive."""
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def tracked_changes(changes: DataFrame) -> DataFrame:
     """Exported change rows that move a snapshot attribute, in long form
     (id, attr, journal_id, value, created_on)."""
@@ -38,7 +44,7 @@ def tracked_changes(changes: DataFrame) -> DataFrame:
                                        F.col("id").alias("journal_id"), "value", "created_on")
 
 
-def _updated_on(attrs=SNAPSHOT_ATTRS) -> Column:
+def updated_on(attrs=SNAPSHOT_ATTRS) -> Column:
     return F.greatest(F.col("created_on"), *[F.col(f"{a}_changed_on") for a in attrs])
 
 
@@ -59,47 +65,61 @@ def daily_snapshot_rows(issues: DataFrame, changes: DataFrame, start: dt.date |
     legacy window semantics.
     """
     first, last = snapshot_range(start, max_days, as_of)
-    spark = issues.sparkSession
     if first > last:
-        return spark.createDataFrame([], "id long, date date, tracker string, project string, priority string, "
-                                         "status string, assigned_to string, resolution string, "
-                                         "created_on timestamp_ntz, updated_on timestamp_ntz")
-    days = expand_days(snapshot_intervals(issues, changes, first, last, run_wide))
-    return days.select("id", "date", *SNAPSHOT_ATTRS, "created_on", _updated_on().alias("updated_on"))
+        return conform(issues.sparkSession.range(0), "issuesbyday")
+    return _days(snapshot_intervals(issues, changes, first, last, run_wide))
+
+
+def snapshot_from_states(issues: DataFrame, states: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``daily_snapshot_rows`` of the days from ``first`` to ``last``, from the states that loads carry over.
+
+    Only the states in force on these days are read, not the changes behind them.
+    """
+    return _days(intervals_from_states(issues, states, first, last))
+
+
+def intervals_from_states(issues: DataFrame, states: DataFrame, first: dt.date | str, last: dt.date) -> DataFrame:
+    in_force = states.filter((F.col("day") <= F.lit(last)) & (F.col("until").isNull() | (F.col("until") >= F.lit(first))))
+    return intervals_of(issues.select("id", "created_on", *SNAPSHOT_ATTRS), in_force, SNAPSHOT_ATTRS, first, last)
+
+
+def _days(intervals: DataFrame) -> DataFrame:
+    return expand_days(intervals).select("id", "date", *SNAPSHOT_ATTRS, "created_on", updated_on().alias("updated_on"))
 
 
 def state_at_instant(issues: DataFrame, changes: DataFrame, instant: Column) -> DataFrame:
     """Labelled state of every exported issue created at or before ``instant``."""
     base = issues.select("id", "created_on", *SNAPSHOT_ATTRS)
     st = state_at(base, tracked_changes(changes), SNAPSHOT_ATTRS, instant)
-    return st.select("id", *SNAPSHOT_ATTRS, "created_on", _updated_on().alias("updated_on"))
+    return st.select("id", *SNAPSHOT_ATTRS, "created_on", updated_on().alias("updated_on"))
 
 
-def snapshot_restatement(issues: DataFrame, changes: DataFrame, loaded_id: int, first: dt.date | str,
-                         last: dt.date | str, as_of: dt.date | str) -> DataFrame:
-    """Snapshot rows that changes loaded after ``loaded_id`` made wrong, with their new values.
+def snapshot_restatement(store: TargetStore, issues: DataFrame, changes: DataFrame, first: dt.date | str,
+                         last: dt.date | str) -> DataFrame:
+    """Correct the stored days from ``first`` to ``last``; returns the rows that were wrong, with their new values.
 
-    Both snapshots cover ``first`` .. ``last``; the old one sees only changes
-    with journal id at most ``loaded_id``.  Rows equal in both are dropped.
+    Changes that arrived after a day was written may alter it.  The days are
+    worked out again from all ``changes``; only dates with a different row are
+    rewritten, and all of them appear at once.
     """
     first, last = to_date(first), to_date(last)
-    span, end = (last - first).days, last + dt.timedelta(days=1)
-    as_of = min(to_date(as_of), end)
-    old = daily_snapshot_rows(issues, changes.filter(F.col("id") <= F.lit(int(loaded_id))), first, span, as_of)
-    new = daily_snapshot_rows(issues, changes, first, span, as_of)
-    return new.exceptAll(old)
-
-
-def merge_restatement(store, rows: DataFrame) -> None:
-    """Upsert restated rows into issuesbyday on (id, date), rewriting only their dates."""
-    from auditlake.operators.iterate import cut_lineage
-
-    current = store.read("issuesbyday")
-    dates = rows.select("date").distinct()
-    kept = (current.join(dates, "date", "left_semi")
-            .join(rows.select("id", "date"), ["id", "date"], "left_anti"))
-    merged = cut_lineage(kept.unionByName(rows.select(*current.columns)))
-    store.publish_days(merged)
+    new = daily_snapshot_rows(issues, changes, first, (last - first).days, last + dt.timedelta(days=1))
+    stored = store.read_stored("issuesbyday", days_between(first, last))
+    wrong = cut_lineage(new.exceptAll(stored.select(new.columns)))
+    merge_restatement(store, wrong)
+    return wrong
+
+
+def merge_restatement(store: TargetStore, rows: DataFrame) -> None:
+    """Upsert restated rows into issuesbyday on (id, date), rewriting only their dates, all at once.
+
+    ``rows`` is read twice, so pass something materialised.
+    """
+    dates = [r["date"] for r in rows.select("date").distinct().collect()]
+    if dates:
+        current = store.read_stored("issuesbyday", dates)
+        kept = current.join(rows.select("id", "date"), ["id", "date"], "left_anti")
+        store.publish_days(kept.unionByName(rows), dates)
 
 
 def ordered_snapshot(rows: DataFrame) -> DataFrame:

@@ -392,10 +392,6 @@ cmp AS ({' UNION ALL '.join(
         f"LEFT JOIN lst l ON l.issue_id = i.id AND l.prop_key = '{c}'" for c in _COLS)})
 SELECT * FROM cmp WHERE replayed IS DISTINCT FROM current"""
 
-ORPHAN_CHANGES = f"""WITH ex AS ({_export_changes()})
-SELECT id, issue_id, count(*) AS change_rows, created_on FROM ex
-WHERE issue_id NOT IN (SELECT id FROM issues) GROUP BY id, issue_id, created_on"""
-
 DEDUP_AUDIT_EXTRACT = """SELECT DISTINCT id, journalized_id, journalized_type, user_id, notes, created_on FROM journals"""
 
 
@@ -465,7 +461,7 @@ opn AS (SELECT * FROM st WHERE {_closed('st.status_id')} = FALSE)"""
 _SNAP_ATTRS = ["tracker", "project", "priority", "status", "assigned_to", "resolution"]
 
 
-def _snapshot_grid(first: str, last: str, change_filter: str = "") -> str:
+def snapshot_grid(first: str, last: str, change_filter: str = "") -> str:
     """WITH-body producing ``snap`` rows for days ``first``..``last`` via the grid join."""
     init = {a: f"g.i_{a}" for a in _SNAP_ATTRS}
     upd = "greatest(created_on, " + ", ".join(f"coalesce({a}_t, created_on)" for a in _SNAP_ATTRS) + ")"
@@ -478,9 +474,6 @@ grid AS (SELECT iss.id, iss.created_on, days.date, {', '.join(f'iss.{a} AS i_{a}
 snap AS (SELECT id, date, {', '.join(_SNAP_ATTRS)}, created_on, {upd} AS updated_on FROM asv)"""
 
 
-_LOADED = ("(SELECT min(id) - 1 FROM journals WHERE journalized_type = 'Issue' "
-           "AND created_on >= TIMESTAMP '2024-06-12 00:00:00')")
-
 INCREMENTAL_SYNC = f"""WITH ex_i AS ({_export_issues()}), ex_c AS ({_export_changes()}),
 start AS (SELECT min(CAST(created_on AS DATE)) AS d FROM ex_i),
 days AS (SELECT CAST(unnest(generate_series((SELECT d FROM start), least((SELECT d FROM start) + 10, {AS_OF} - 1),
@@ -568,7 +561,7 @@ FROM init LEFT JOIN seqd s ON s.issue_id = init.issue_id AND s.attr = init.attr
 UNION ALL
 SELECT issue_id, attr, seq, value, journal_id, created_on, nxt FROM seqd"""
 
-DAILY_STATUS_COUNTS = f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
+DAILY_STATUS_COUNTS = f"""WITH {snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
 SELECT date, status, count(*) AS issues FROM snap GROUP BY 1, 2"""
 
 ISSUE_STATE_AT = f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
@@ -601,10 +594,6 @@ SELECT date, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <
                   WHEN age <= 365 THEN '91-365' ELSE '366+' END AS bucket, count(*) AS open_issues
 FROM aged GROUP BY 1, 2"""
 
-SNAPSHOT_RESTATEMENT = f"""WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST)}
-SELECT * FROM snap EXCEPT ALL
-SELECT * FROM (WITH {_snapshot_grid(SNAP_FIRST, SNAP_LAST, f"WHERE journal_id <= {_LOADED}")} SELECT * FROM snap)"""
-
 RELATION_CLUSTERS = f"""WITH {BASE},
 rel AS (SELECT issue_id, prop_key, journal_id, {_int('coalesce(value, old_value)')} AS other, value IS NOT NULL AS adds
         FROM dj WHERE property = 'relation'),
@@ -659,7 +648,7 @@ SELECT CAST(dj.created_on AS DATE) AS date, s.name AS status, count(*) AS change
 FROM dj LEFT JOIN issue_statuses s ON s.id = {_int('dj.value')}
 WHERE dj.property = 'attr' AND dj.prop_key = 'status_id' GROUP BY 1, 2"""
 
-DAILY_SNAPSHOT_STREAM = f"""WITH {_snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
+DAILY_SNAPSHOT_STREAM = f"""WITH {snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM issues)", f"{AS_OF} - 1")}
 SELECT * FROM snap"""
 
 DAILY_BACKLOG_BY_TRACKER = f"""WITH {_id_grid()}

@@ -1,24 +1,35 @@
-"""The three warehouse target tables and how batches are published.
-
-Each target is a Parquet table below one folder:
-
-* ``issues`` and ``changes`` are partitioned by ``load_batch``, the id cursor
-  a load started from.  A batch is written with dynamic partition overwrite,
-  so Spark stages it and publishes the whole partition with one directory
-  rename at job commit: a failed run adds nothing, and a retry from the same
-  cursor replaces its own earlier attempt instead of duplicating it.
-* ``issuesbyday`` is partitioned by ``date`` and written the same way, so a
-  retry replaces exactly the dates it recomputes.
-
-A missing table reads as an empty frame of its declared schema.
+"""The warehouse target tables and how rows are published.
+
+Each target is a Parquet table below one folder, cut into parts: ``issues`` and
+``changes`` by ``load_batch`` (the id cursor a load started from),
+``issuesbyday`` by ``date``, and ``issuestates`` and ``issuefirsts`` (what a
+load carries over to the next one) by ranges of issue ids.
+
+A publication replaces any number of parts at once.  Every part has two slots.
+New rows go to the slot that isn't in use; when all of them are in place, one
+small file names the slots that count from now on.  A run that stops before
+that leaves every table as it was, however many parts it had written, and its
+leftovers are overwritten by the next publication.  A reader may go on through
+one publication of the parts it reads, but not through a second.
+
+Tables are read through ``TargetStore``, which knows the slots in use.  A
+missing table reads as an empty frame of its declared schema.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.operators.rewind import REWOUND_COLUMNS
+
+#: Attributes that the daily snapshot follows.
+SNAPSHOT_ATTRS = ("tracker", "project", "priority", "status", "assigned_to", "resolution")
+
 TARGET_SCHEMAS = {
     "issues": "id long, tracker string, project string, priority string, status string, "
     "resolution string, author string, assigned_to string, start_date timestamp_ntz, "
@@ -28,10 +39,23 @@ TARGET_SCHEMAS = {
     "issuesbyday": "id long, date date, tracker string, project string, priority string, "
     "status string, assigned_to string, resolution string, created_on timestamp_ntz, "
     "updated_on timestamp_ntz",
+    # From ``day`` until ``until`` (null: until now) these are the changes in force.
+    "issuestates": "id long, day date, until date, " + ", ".join(
+        f"{a} struct<journal_id:bigint,value:string,changed_on:timestamp_ntz>" for a in SNAPSHOT_ATTRS),
+    # The first recorded old value of each column.
+    "issuefirsts": "id long, " + ", ".join(
+        f"{c}_first struct<journal_id:bigint,old_value:string>" for c in (*REWOUND_COLUMNS, "resolution")),
 }
 
-BATCH_COLUMN = "load_batch"
-_PARTITION = {"issues": BATCH_COLUMN, "changes": BATCH_COLUMN, "issuesbyday": "date"}
+BATCH_COLUMN, BUCKET_COLUMN, SLOT_COLUMN = "load_batch", "bucket", "slot"
+#: The column that cuts each table into parts.
+PART_COLUMNS = {"issues": BATCH_COLUMN, "changes": BATCH_COLUMN, "issuesbyday": "date", "issuestates": BUCKET_COLUMN,
+                "issuefirsts": BUCKET_COLUMN}
+#: Issue ids in a bucket of a carried table: a load rewrites the buckets whose issues it touches.
+BUCKET_IDS = 1 << 16
+
+# One row per publication (without a part) and one for each of its parts.
+_PUBLISHED = "seq long, target string, part string, slot int, last_id long, as_of date"
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -45,16 +69,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-def _by_partition(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` ready to be written partitioned by ``column``.
-
-    Rows of one value meet in one task, or in several of about the advisory
-    partition size where a value has many, so the number of files follows the
-    data, not tasks times values.  Sorted, so a task keeps one file open.
-    """
-    return rows.hint("rebalance", column).sortWithinPartitions(column, "id")
-
-
 class TargetStore:
     """Target tables below one folder (a shared file system or object store)."""
 
@@ -66,61 +80,107 @@ class TargetStore:
         return f"{self.location}/{table}"
 
     def _stored_schema(self, table: str) -> str:
-        if table == "issuesbyday":
-            return TARGET_SCHEMAS[table]
-        return f"{TARGET_SCHEMAS[table]}, {BATCH_COLUMN} long"
+        part = "" if table == "issuesbyday" else f", {PART_COLUMNS[table]} long"
+        return f"{TARGET_SCHEMAS[table]}{part}, {SLOT_COLUMN} int"
 
-    def read(self, table: str) -> DataFrame:
-        """The published rows of a target; empty with its schema when it does not exist."""
-        columns = [f.split()[0] for f in TARGET_SCHEMAS[table].split(", ")]
+    def _read(self, path: str, schema: str) -> DataFrame:
         try:
-            df = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            df = self.spark.createDataFrame([], self._stored_schema(table))
-        return df.select(columns)
+            return self.spark.createDataFrame([], schema)
 
-    def read_batch(self, table: str, batch: int) -> DataFrame:
-        """The rows that load batch ``batch`` of ``issues`` or ``changes`` published."""
-        rows = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-        return rows.filter(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
-
-    def read_stored(self, table: str) -> DataFrame:
-        """A target's rows with the column they are partitioned by."""
-        self.ensure(table)
-        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-
-    def rewrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` (as ``read_stored`` gives them, already materialised) belong to."""
-        part = _PARTITION[table]
-        columns = [f.split()[0] for f in self._stored_schema(table).split(", ")]
-        (_by_partition(rows.select(columns), part)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(part).parquet(self.path(table)))
-
-    def ensure(self, table: str) -> None:
-        """Create the table folder with no rows if it does not exist yet."""
-        try:
-            self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table)).limit(0).collect()
-        except AnalysisException:
-            empty = self.spark.createDataFrame([], self._stored_schema(table))
-            empty.write.mode("append").partitionBy(_PARTITION[table]).parquet(self.path(table))
+    # What has been published ------------------------------------------------
+    def publications(self, table: str) -> DataFrame:
+        """(seq, last_id, as_of) of every publication of ``table``, also of those that later ones replaced."""
+        rows = self._read(f"{self.location}/_published", _PUBLISHED)
+        return rows.filter((F.col("target") == table) & F.col("part").isNull()).select("seq", "last_id", "as_of")
 
-    def publish_batch(self, table: str, rows: DataFrame, batch: int) -> None:
-        """Publish ``rows`` as load batch ``batch`` of ``issues`` or ``changes``.
+    def parts(self, table: str, after: int = 0) -> dict[str, Row]:
+        """The parts of ``table`` with (seq, slot, times) of their latest publication, if that is later than ``after``.
+
+        There is one part per load, day or id range, so they fit the driver.
+        """
+        rows = self._read(f"{self.location}/_published", _PUBLISHED)
+        latest = (rows.filter((F.col("target") == table) & F.col("part").isNotNull()).groupBy("part")
+                  .agg(F.max(F.struct("seq", "slot")).alias("l"), F.count(F.lit(1)).alias("times"))
+                  .select("part", "l.seq", "l.slot", "times").filter(F.col("seq") > after))
+        return {r["part"]: r for r in latest.collect()}
 
-        Rows are sorted within each file by id so later cursor scans and
-        range filters skip row groups.
+    def last_id(self, table: str) -> int:
+        """Highest id ever published in ``table``, or 0.  No data is read, and removed rows still count."""
+        return self.publications(table).agg(F.max("last_id")).first()[0] or 0
+
+    # Reading ----------------------------------------------------------------
+    def read_stored(self, table: str, parts: Sequence | None = None, after: int = 0) -> DataFrame:
+        """A target's rows with the column they are cut by: all, those of ``parts``, or those published ``after``.
+
+        Slots and parts are folders, so only the files in use are opened.
+        """
+        live = self.parts(table, after)
+        wanted = live if parts is None else {str(p) for p in parts} & set(live)
+        column = F.col(PART_COLUMNS[table])
+        in_use = F.lit(False)
+        for slot in (0, 1):
+            names = [dt.date.fromisoformat(p) if table == "issuesbyday" else int(p) for p in sorted(wanted) if live[p]["slot"] == slot]
+            if names:
+                in_use = in_use | ((F.col(SLOT_COLUMN) == slot) & column.isin(names))
+        rows = self._read(self.path(table), self._stored_schema(table))
+        return rows.filter(in_use & F.col("id").isNotNull()).drop(SLOT_COLUMN)
+
+    def read(self, table: str) -> DataFrame:
+        """The published rows of a target; empty with its schema when it does not exist."""
+        return self.read_stored(table).select(self.spark.createDataFrame([], TARGET_SCHEMAS[table]).columns)
+
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """The rows that load batch ``batch`` of ``issues`` or ``changes`` published."""
+        return self.read_stored(table, [batch]).drop(BATCH_COLUMN)
+
+    # Writing ----------------------------------------------------------------
+    def publish(self, table: str, rows: DataFrame, parts: Sequence, *, last_id: int | None = None,
+                as_of: dt.date | None = None, purge: bool = False) -> None:
+        """Replace ``parts`` by ``rows``, all at once; a part without rows becomes empty.
+
+        ``rows`` has the column the table is cut by, with no value outside
+        ``parts``, and doesn't read what this replaces more than one
+        publication ago.  ``last_id`` defaults to the highest id written; it
+        and ``as_of`` are kept with the publication.  ``purge`` fills
+        both slots, so nothing of the old rows stays on disk; ``rows`` must
+        then be materialised.
         """
-        out = conform(rows, table).withColumn(BATCH_COLUMN, F.lit(batch).cast("long"))
-        (out.sortWithinPartitions("id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN).parquet(self.path(table)))
-
-    def publish_days(self, rows: DataFrame) -> None:
-        """Write snapshot rows, replacing exactly the dates present in ``rows``."""
-        out = conform(rows, "issuesbyday")
-        (_by_partition(out, "date")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date").parquet(self.path("issuesbyday")))
+        for _ in range(2 if purge else 1):
+            live, part = self.parts(table), PART_COLUMNS[table]
+            slots = {str(p): 1 - live[str(p)]["slot"] if str(p) in live else 0 for p in parts}
+            if slots:
+                # A row without an id marks every part, so that empty ones replace their slot too.
+                marks = self.spark.createDataFrame(list(slots.items()), f"{part} string, {SLOT_COLUMN} int").withColumn(
+                    part, F.col(part).cast("date" if table == "issuesbyday" else "long"))
+                written = Observation()
+                names = self.spark.createDataFrame([], self._stored_schema(table)).columns
+                out = (rows.join(F.broadcast(marks), part).select(names)
+                       .unionByName(marks, allowMissingColumns=True).observe(written, F.max("id").alias("last_id")))
+                # Rows of one part meet in one task, or in several of about the advisory partition size where a part
+                # has many, so the number of files follows the data.  Sorted, so scans by id skip row groups.
+                (out.hint("rebalance", part).sortWithinPartitions(SLOT_COLUMN, part, "id")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(SLOT_COLUMN, part).parquet(self.path(table)))
+                last_id = written.get["last_id"] if last_id is None else last_id
+            seq = (self._read(f"{self.location}/_published", _PUBLISHED).agg(F.max("seq")).first()[0] or 0) + 1
+            record = [(seq, table, None, None, last_id, as_of)]
+            record += [(seq, table, name, slot, None, None) for name, slot in slots.items()]
+            # One file, which appears whole or not at all.
+            self.spark.createDataFrame(record, _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.location}/_published")
+
+    def publish_batch(self, table: str, rows: DataFrame, batch: int, as_of: dt.date | None = None) -> None:
+        """Publish ``rows`` as load batch ``batch`` of ``issues`` or ``changes``."""
+        self.publish(table, conform(rows, table).withColumn(BATCH_COLUMN, F.lit(batch).cast("long")), [batch], as_of=as_of)
+
+    def publish_days(self, rows: DataFrame, dates: Sequence[dt.date]) -> None:
+        """Replace the snapshot of ``dates`` by ``rows``."""
+        self.publish("issuesbyday", conform(rows, "issuesbyday"), dates)
+
+
+def issue_bucket(issue_id: str = "id") -> F.Column:
+    """The bucket of a carried table that an issue belongs to."""
+    return F.floor(F.col(issue_id) / BUCKET_IDS).alias(BUCKET_COLUMN)

@@ -91,3 +91,29 @@ def test_snapshot_stream_equals_batch(spark, pieces):
     start = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
     want = daily_snapshot_rows(export_issues(src, 0, AS_OF), export_changes(src, 0, AS_OF), start, None, AS_OF)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_a_later_run_shows_what_an_earlier_one_held_back(spark, pieces, tmp_path):
+    """Both streams run twice on the same files, the second time with a later date, and equal the batch results."""
+    from auditlake import jobs
+    loc, _ = pieces
+    for as_of in ("2022-01-20", "2022-02-01"):
+        changes = jobs.export_changes_stream(spark, loc, as_of, str(tmp_path / "changes"))
+        days = jobs.daily_snapshot_stream(spark, loc, as_of, str(tmp_path / "days"))
+    assert _rows(changes) == _rows(export_changes(TrackerSource(spark, loc), 0, as_of))
+    batch = jobs.daily_snapshot(spark, loc, "2022-01-01", None, as_of)
+    assert batch.count() > 0 and _rows(days) == _rows(batch.select(days.columns))
+
+
+def test_an_epoch_reads_only_the_buckets_it_touches(spark, tmp_path, monkeypatch):
+    from auditlake.streaming import bronze
+    monkeypatch.setattr(bronze, "JOURNAL_BUCKET", 10)
+    landed = bronze.Bronze(spark, str(tmp_path))
+    batch = spark.range(100).withColumn("_kind", F.lit("journal")).withColumn("journal_id", F.lit(None).cast("long"))
+    for name, kind in bronze._columns():
+        batch = batch if name in batch.columns else batch.withColumn(name, F.lit(None).cast(kind))
+    landed.land(batch, 0)
+    journals = landed.source("unused", [3, 4]).raw_journals
+    assert sorted(r["id"] for r in journals.collect()) == list(range(30, 50))
+    scan = journals._sc._jvm.PythonSQLUtils.explainString(journals._jdf.queryExecution(), "formatted")
+    assert any("PartitionFilters" in line and "_bucket" in line for line in scan.splitlines())

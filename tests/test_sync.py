@@ -4,12 +4,14 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from auditlake import jobs
 from auditlake.plans import sync
 from auditlake.plans.erasure import PLACEHOLDER, erase_account
 from auditlake.plans.export import export_changes, export_issues
+from auditlake.plans.snapshot import daily_snapshot_rows
 from auditlake.sources.targets import TargetStore, conform
 from auditlake.sources.tracker import SOURCE_SCHEMAS, TrackerSource
 
@@ -67,7 +69,7 @@ def test_stop_during_a_write_leaves_nothing_behind(spark, src, monkeypatch):
     store = _store(spark)
     original = TargetStore.publish_batch
 
-    def failing_publish(self, table, rows, batch):
+    def failing_publish(self, table, rows, batch, as_of=None):
         if table == "changes":
             # Fail inside the write job, after some tasks have written their files.
             rows = rows.withColumn("id", F.when(F.col("id") > 30, F.raise_error(F.lit("stopped")))
@@ -85,6 +87,73 @@ def test_stop_during_a_write_leaves_nothing_behind(spark, src, monkeypatch):
     assert _tables(store) == _tables(reference)
 
 
+def test_days_appear_all_at_once(spark, src, monkeypatch):
+    whole, store = _store(spark), _store(spark)
+    sync.incremental_sync(src, whole, AS_OF, max_days=None)
+    # A run that stops when some days' files are in place, but not all.
+    sync.incremental_sync(src, store, "2022-02-01", max_days=None)
+    before = _tables(store)
+    files = TargetStore.publish
+
+    def stopping(self, table, rows, parts, **how):
+        if table == "issuesbyday":
+            some = sorted(parts)[3:9:2]
+            out = rows.filter(F.col("date").isin(some)).withColumn("slot", F.lit(0)).withColumn("assigned_to", F.lit("half written"))
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", "date").parquet(self.path(table))
+            raise RuntimeError("stopped")
+        files(self, table, rows, parts, **how)
+
+    monkeypatch.setattr(TargetStore, "publish", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sync.incremental_sync(src, store, AS_OF, max_days=None)
+    assert _tables(store)["issuesbyday"] == before["issuesbyday"]
+    monkeypatch.setattr(TargetStore, "publish", files)
+    sync.incremental_sync(src, store, AS_OF, max_days=None)
+    assert store.read("issuesbyday").exceptAll(whole.read("issuesbyday")).count() == 0
+    assert whole.read("issuesbyday").exceptAll(store.read("issuesbyday")).count() == 0
+
+
+def test_a_part_can_be_replaced_and_emptied(spark):
+    store = _store(spark)
+    rows = spark.range(1, 7).withColumn("created_on", F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz"))
+    store.publish_batch("issues", rows.filter("id < 4"), 0)
+    store.publish_batch("issues", rows.filter("id > 3"), 3)
+    for kept in ([4, 6], [5], []):
+        store.publish_batch("issues", store.read("issues").limit(0).unionByName(
+            conform(rows.filter(F.col("id").isin(kept)), "issues")), 3)
+        assert sorted(r["id"] for r in store.read("issues").collect()) == [1, 2, 3, *kept]
+        assert store.last_id("issues") == 6
+
+
+def test_a_daily_run_reads_only_new_changes(spark, src):
+    """Changes that are gone from the target, but were carried over, still count."""
+    whole, store = _store(spark), _store(spark)
+    sync.incremental_sync(src, whole, "2022-02-15", max_days=None)
+    sync.incremental_sync(src, store, "2022-02-01", max_days=None)
+    old = store.parts("changes")
+    store.publish("changes", store.read_stored("changes").limit(0), list(old), last_id=store.last_id("changes"))
+    sync.incremental_sync(src, store, "2022-02-15", max_days=None)
+    late = F.col("date") >= F.lit(dt.date(2022, 2, 1))
+    new, want = store.read("issuesbyday").filter(late), whole.read("issuesbyday").filter(late)
+    assert want.count() > 0 and new.exceptAll(want).count() == want.exceptAll(new).count() == 0
+
+
+def test_ranges_are_the_same_whatever_the_loads(spark, src, data_dir):
+    location = f"{data_dir}/sf0.001"
+    once = jobs.snapshot_ranges(spark, location, ["2022-05-01"])
+    often = jobs.snapshot_ranges(spark, location, ["2022-01-20", "2022-02-01", "2022-02-02", "2022-04-11", "2022-05-01"])
+    assert once.exceptAll(often).count() == often.exceptAll(once).count() == 0
+    last = dt.date(2022, 4, 30)
+    days = once.select("id", F.explode(F.sequence("first_date", F.coalesce("last_date", F.lit(last)))).alias("date"),
+                       *once.columns[3:])
+    first = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
+    want = daily_snapshot_rows(export_issues(src, 0, "2022-05-01"), export_changes(src, 0, "2022-05-01"), first, None, "2022-05-01")
+    assert want.count() > 0 and days.exceptAll(want).count() == want.exceptAll(days).count() == 0
+    ordered = Window.partitionBy("id").orderBy("first_date")
+    same = F.struct(*once.columns[3:]).eqNullSafe(F.lag(F.struct(*once.columns[3:])).over(ordered))
+    assert once.withColumn("same", same).filter("same").count() == 0
+
+
 def test_clean_lake_reads_without_deduplicating(spark, src, tmp_path):
     from auditlake.plans.export import export_changes
     from auditlake.plans.quality import dedup_audit_extract
