@@ -23,6 +23,7 @@ from auditlake.operators.lookups import ID_KEYS, label_issues
 from auditlake.plans import carry, erasure, export, graph, quality, reports, snapshot, sync, timeline, workflow
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
+from auditlake.sources.ranges import read_ranges
 from auditlake.sources.tracker import TrackerSource
 
 # The day loads run "as of": activity created before its 00:00 counts.
@@ -164,6 +165,27 @@ def issue_state_at(spark: SparkSession, location: str, t=DEFAULT_INSTANT) -> Dat
                                      F.lit(t).cast("timestamp_ntz"))
 
 
+def state_at_comments(spark: SparkSession, location: str) -> DataFrame:
+    """The state each issue was in when a comment was written."""
+    return snapshot.state_at_comments(_src(spark, location))
+
+
+def snapshot_report(spark: SparkSession, location: str, as_of=dt.date(2025, 1, 1), folder: str | None = None) -> DataFrame:
+    """All daily issue states in reading order, also written to files that keep it."""
+    src = _src(spark, location)
+    start = first_issue_date(src, as_of)
+    rows = snapshot.daily_snapshot_rows(export.export_issues(src, 0, as_of), export.export_changes(src, 0, as_of, tracked_only=True),
+                                        start or as_of, None, as_of)
+    folder = folder or scratch_path(spark, "snapshot_report")
+    snapshot.write_report(snapshot.report_positions(rows), folder)
+    return spark.read.parquet(folder)
+
+
+def source_read_ranges(spark: SparkSession, location: str, parts: int = 64) -> DataFrame:
+    """Id ranges of about equally many rows for a parallel read of every source table."""
+    return read_ranges(_src(spark, location), parts)
+
+
 def issue_attribute_history(spark: SparkSession, location: str) -> DataFrame:
     """Periods during which each workflow attribute of each issue held a value."""
     return timeline.issue_attribute_history(_src(spark, location))

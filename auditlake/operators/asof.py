@@ -30,8 +30,8 @@ def _lit_date(d: dt.date | str | Column) -> Column:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
 
 
-def day_changes(changes: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    """(id, day, one struct per attribute): every change with the first day at whose 00:00 it is visible.
+def _timed(changes: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """(id, at, one struct per attribute): every change to one of ``attrs`` with its time.
 
     Structs are (journal_id, value, changed_on) and NULL for the attributes a
     change doesn't touch.  Of all visible changes the one with the highest
@@ -39,12 +39,46 @@ def day_changes(changes: DataFrame, attrs: Sequence[str]) -> DataFrame:
     greatest struct wins wherever rows meet.
     """
     return changes.filter(F.col("attr").isin(list(attrs))).select(
-        "id", ceil_day("created_on").alias("day"),
+        "id", F.col("created_on").alias("at"),
         *[F.when(F.col("attr") == a, F.struct(F.col("journal_id").cast("long").alias("journal_id"),
                                               F.col("value").cast("string").alias("value"),
                                               F.col("created_on").alias("changed_on"))).alias(a) for a in attrs])
 
 
+def day_changes(changes: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """(id, day, one struct per attribute): every change with the first day at whose 00:00 it is visible."""
+    return _timed(changes, attrs).select("id", ceil_day("at").alias("day"), *attrs)
+
+
+def states_at_events(base: DataFrame, changes: DataFrame, attrs: Sequence[str], events: DataFrame) -> DataFrame:
+    """``events`` with the attributes as they were for their entity at the time of each.
+
+    ``events`` has ``id`` and ``at``; a change at the same instant counts.
+    Events of entities that aren't in ``base`` are dropped; times before an
+    entity's creation follow the same rule as others.
+
+    The state at an event is that of its day's 00:00, or a later change of the
+    same day.  So no window holds more than one entity's day, and an entity
+    with a large share of all rows is spread over its days.
+    """
+    columns = [c for c in events.columns if c not in ("id", "at")]
+    nothing = [F.lit(None).cast("struct<journal_id:bigint,value:string,changed_on:timestamp_ntz>").alias(a) for a in attrs]
+    asked = events.select("id", F.to_date("at").alias("day")).distinct()
+    days = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    mornings = (day_changes(changes, attrs).unionByName(asked.select("id", "day", *nothing))
+                .groupBy("id", "day").agg(*[F.max(a).alias(a) for a in attrs])
+                .select("id", "day", *[F.max(a).over(days).alias(f"_morning_{a}") for a in attrs])
+                .join(base.select("id", *[F.col(a).cast("string").alias(f"_init_{a}") for a in attrs]), "id"))
+    event = F.struct(F.lit(True).alias("asks"), *columns)
+    mixed = events.select("id", "at", event.alias("_event"), *nothing).unionByName(_timed(changes, attrs), allowMissingColumns=True)
+    so_far = Window.partitionBy("id", F.to_date("at")).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (mixed.select("id", "at", "_event", *[F.max(a).over(so_far).alias(a) for a in attrs])
+             .filter(F.col("_event").isNotNull()).withColumn("day", F.to_date("at")).join(mornings, ["id", "day"]))
+    chosen = {a: F.greatest(F.col(a), F.col(f"_morning_{a}")) for a in attrs}
+    return found.select("id", "at", *[F.col("_event")[c].alias(c) for c in columns],
+                        *[F.when(c.isNull(), F.col(f"_init_{a}")).otherwise(c["value"]).alias(a) for a, c in chosen.items()])
+
+
 def fold_states(day_rows: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """(id, day, until, one struct per attribute): the changes in force from ``day`` to ``until`` (NULL: for good).
 

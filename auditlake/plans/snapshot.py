@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.operators.asof import day_changes, expand_days, intervals_of, state_at, state_intervals
+from auditlake.functions import has_text
+from auditlake.operators.asof import expand_days, intervals_of, state_at, state_intervals, states_at_events
 from auditlake.operators.iterate import cut_lineage
-from auditlake.sources.targets import SNAPSHOT_ATTRS, TargetStore, conform
+from auditlake.operators.lookups import user_names
+from auditlake.plans.export import export_changes, export_issues
+from auditlake.sources.targets import SNAPSHOT_ATTRS, TargetStore, conform, issue_bucket
+from auditlake.sources.tracker import TrackerSource
 
 # The property of the change rows that move each snapshot attribute.
 _ATTR_PROPERTY = {"tracker": "attr", "project": "attr", "priority": "attr", "status": "attr",
@@ -122,6 +126,40 @@ def merge_restatement(store: TargetStore, rows: DataFrame) -> None:
         store.publish_days(kept.unionByName(rows), dates)
 
 
-def ordered_snapshot(rows: DataFrame) -> DataFrame:
-    """Snapshot rows in report order: date ascending, issue id descending."""
-    return rows.orderBy(F.col("date").asc(), F.col("id").desc())
+def state_at_comments(src: TrackerSource) -> DataFrame:
+    """One row per comment with the labelled state its issue was in when it was written.
+
+    A comment is a journal with some text in its notes.  Changes made together
+    with it count.
+    """
+    issues = export_issues(src).select("id", *SNAPSHOT_ATTRS)
+    comments = src.issue_journals_where(has_text("notes")).join(
+        user_names(src.users).select(F.col("id").alias("user_id"), F.col("name").alias("author")), "user_id", "left")
+    found = states_at_events(issues, tracked_changes(export_changes(src, tracked_only=True)), SNAPSHOT_ATTRS, comments.select(
+        F.col("issue_id").alias("id"), F.col("created_on").alias("at"), F.col("id").alias("journal_id"), "author"))
+    return found.select("journal_id", F.col("id").alias("issue_id"), "author", F.col("at").alias("commented_at"), *SNAPSHOT_ATTRS)
+
+
+def report_positions(rows: DataFrame) -> DataFrame:
+    """Snapshot rows with their ``position`` in a report: day by day, within a day the newest issue first.
+
+    Positions start at 1 and have no gaps.  Rows are numbered within a day's
+    range of issue ids and moved by the sizes of the ranges before, so no task
+    numbers a whole day.
+    """
+    rows = rows.withColumn("_range", issue_bucket())
+    sizes = rows.groupBy("date", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy("date").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per day.
+    days = sizes.groupBy("date").agg(F.sum("_n").alias("_day")).withColumn(
+        "_earlier", F.sum("_day").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)))
+    before = (sizes.withColumn("_newer", F.sum("_n").over(within)).join(days, "date")
+              .select("date", "_range", (F.coalesce("_earlier", F.lit(0)) + F.coalesce("_newer", F.lit(0))).alias("_before")))
+    nth = F.row_number().over(Window.partitionBy("date", "_range").orderBy(F.desc("id")))
+    return (rows.withColumn("_nth", nth).join(before, ["date", "_range"])
+            .withColumn("position", F.col("_before") + F.col("_nth")).drop("_range", "_nth", "_before"))
+
+
+def write_report(rows: DataFrame, folder: str) -> None:
+    """Write rows with a ``position`` so that the files, read by name, give them in order; replaces an earlier report."""
+    rows.orderBy("position").write.mode("overwrite").parquet(folder)

@@ -564,6 +564,30 @@ SELECT issue_id, attr, seq, value, journal_id, created_on, nxt FROM seqd"""
 DAILY_STATUS_COUNTS = f"""WITH {snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", f"{AS_OF} - 1")}
 SELECT date, status, count(*) AS issues FROM snap GROUP BY 1, 2"""
 
+_LATER = "TIMESTAMP '2025-01-01 00:00:00'"
+_WHOLE_SNAPSHOT = snapshot_grid("(SELECT min(CAST(created_on AS DATE)) FROM iss)", "DATE '2024-12-31'").replace(CUTOFF, _LATER)
+_SHOWN = f"{', '.join(_SNAP_ATTRS)}, created_on, updated_on"
+
+SNAPSHOT_RANGES = f"""WITH {_WHOLE_SNAPSHOT},
+runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY id, {_SHOWN} ORDER BY date) AS INTEGER) AS run FROM snap)
+SELECT id, min(date) AS first_date, nullif(max(date), DATE '2024-12-31') AS last_date, {_SHOWN}
+FROM runs GROUP BY id, run, {_SHOWN}"""
+
+SNAPSHOT_REPORT = f"""WITH {_WHOLE_SNAPSHOT}
+SELECT row_number() OVER (ORDER BY date, id DESC) AS position, id, date, {_SHOWN} FROM snap"""
+
+STATE_AT_COMMENTS = f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
+ch AS ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}),
+com AS (SELECT DISTINCT j.id AS journal_id, journalized_id AS issue_id, {_NAME} AS author, j.created_on AS commented_at
+        FROM journals j LEFT JOIN users u ON u.id = j.user_id
+        WHERE journalized_type = 'Issue' AND regexp_matches(notes, '[^\\s]') AND journalized_id IN (SELECT id FROM iss)),
+win AS (SELECT com.journal_id, ch.attr, ch.value, row_number() OVER (PARTITION BY com.journal_id, ch.attr
+          ORDER BY ch.journal_id DESC, ch.value DESC NULLS LAST) AS rn
+        FROM com JOIN ch ON ch.issue_id = com.issue_id AND ch.created_on <= com.commented_at)
+SELECT com.*, {", ".join(f"""CASE WHEN w_{a}.attr IS NULL THEN iss.{a} ELSE w_{a}.value END AS {a}""" for a in _SNAP_ATTRS)}
+FROM com JOIN iss ON iss.id = com.issue_id {" ".join(
+    f"""LEFT JOIN win w_{a} ON w_{a}.journal_id = com.journal_id AND w_{a}.attr = '{a}' AND w_{a}.rn = 1""" for a in _SNAP_ATTRS)}"""
+
 ISSUE_STATE_AT = f"""WITH iss AS ({_export_issues().replace(f"rw.created_on < {CUTOFF} AND ", "")}),
 ch AS ({_tracked(_export_changes().replace(f"WHERE ij.created_on < {CUTOFF}", ""))}),
 grid AS (SELECT iss.*, CAST({INSTANT} AS DATE) AS date FROM iss WHERE created_on <= {INSTANT}),

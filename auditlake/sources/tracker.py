@@ -31,29 +31,32 @@ SOURCE_SCHEMAS = {
 # of rows that do not grow with the data); they are safe to broadcast.
 FIXED_LOOKUPS = ("trackers", "issue_statuses", "enumerations", "custom_fields")
 
-# Column a JDBC read is split on, per table.
-_JDBC_SPLIT = {"journal_details": "journal_id"}
+
+
+def id_column(table: str) -> str:
+    """The column by which a table is cut for a parallel read."""
+    return "journal_id" if table == "journal_details" else "id"
 
 
 def read_source(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
-                jdbc_options: dict | None = None) -> DataFrame:
+                jdbc_options: dict | None = None, predicates: list[str] | None = None) -> DataFrame:
     """Read one source table with its declared schema.
 
     ``fmt='parquet'`` reads ``{location}/{table}.parquet``; ``fmt='jdbc'`` reads
-    the table from the database URL ``location`` in parallel ranges of its id.
+    the table from the database URL ``location``, in parallel for each of
+    ``predicates`` (see ``range_predicates``) or between the bounds in ``jdbc_options``.
     """
     schema = SOURCE_SCHEMAS[table]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}.parquet")
     if fmt == "jdbc":
         options = dict(jdbc_options or {})
-        reader = spark.read.format("jdbc").option("url", location).option("dbtable", table)
-        split = _JDBC_SPLIT.get(table, "id")
-        if "lowerBound" in options and "upperBound" in options:
-            reader = reader.option("partitionColumn", split)
-        for key, value in options.items():
-            reader = reader.option(key, value)
-        df = reader.load()
+        if predicates:
+            df = spark.read.jdbc(location, table, predicates=predicates, properties={k: str(v) for k, v in options.items()})
+        else:
+            if "lowerBound" in options and "upperBound" in options:
+                options["partitionColumn"] = id_column(table)
+            df = spark.read.format("jdbc").options(url=location, dbtable=table, **options).load()
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                           for f in spark.createDataFrame([], schema).schema.fields])
     raise ValueError(f"unknown source format {fmt!r}")
