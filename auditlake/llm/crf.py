@@ -3,7 +3,8 @@
 Words carry hashed features; a label's score for a word is the sum of its
 weights there, and learned transitions join neighbouring words.  Long word
 sequences are cut into chains of a fixed length, so that many chains advance
-together.  Decoding joins the chains again, so labels don't depend on the cuts.
+together.  Labels and their probabilities join the chains again, so neither
+depends on the cuts; only training takes each chain by itself.
 """
 
 from __future__ import annotations
@@ -85,11 +86,58 @@ class ChainModel:
         return forward, moved * moves
 
     def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Label probabilities of every word, by forward-backward."""
+        """Label probabilities of every word, by forward-backward over every sequence as a whole.
+
+        All chains advance together: first as matrices, which say what a chain
+        makes of whatever comes into it; then, with what the chains before and
+        after them pass on, as vectors.
+        """
         out = np.zeros_like(scores)
-        if len(scores):
-            index, valid = cut_chains(lengths)
-            out[index[valid]] = self._expected(scores[index], valid)[0][valid]
+        if not len(scores):
+            return out
+        index, valid = cut_chains(lengths)
+        odds, moves = scores[index], np.exp(self.moves)
+        odds = np.exp(odds - odds.max(axis=2, keepdims=True))
+        k, chains = len(self.labels), index.shape[1]
+        count = -(-lengths[lengths > 0] // CHAIN)
+        heads = np.cumsum(count) - count
+        head = np.zeros(chains, bool)
+        head[heads] = True
+
+        into, after = np.ones((2, chains, k), odds.dtype)
+        if count.max() > 1:
+            through = np.tile(np.eye(k, dtype=odds.dtype), (chains, 1, 1))
+            for t, here in enumerate(odds):
+                step = through @ moves
+                if t == 0:
+                    step[head] = through[head]
+                step *= here[:, None]
+                step /= step.max(axis=(1, 2), keepdims=True)
+                through = np.where(valid[t][:, None, None], step, through)
+            order = np.argsort(-count, kind="stable")  # the sequences that go on come first
+            heads, live = heads[order], np.searchsorted(-count[order], -np.arange(count.max()))
+            for nth in range(1, len(live)):
+                at = heads[:live[nth]] + nth
+                into[at] = np.einsum("ck,ckj->cj", into[at - 1], through[at - 1])
+                into[at] /= into[at].max(axis=1, keepdims=True)
+            for nth in range(len(live) - 1, 0, -1):
+                at = heads[:live[nth]] + nth
+                after[at - 1] = np.einsum("ckj,cj->ck", through[at], after[at])
+                after[at - 1] /= after[at - 1].max(axis=1, keepdims=True)
+
+        forward = np.empty_like(odds)
+        for t, here in enumerate(odds):
+            reach = into @ moves
+            if t == 0:
+                reach[head] = into[head]
+            reach *= here
+            forward[t] = into = np.where(valid[t][:, None], reach / reach.sum(axis=1, keepdims=True), into)
+        for t in range(len(odds) - 1, -1, -1):
+            forward[t] *= after
+            before = (odds[t] * after) @ moves.T
+            after = np.where(valid[t][:, None], before / before.max(axis=1, keepdims=True), after)
+        chances = forward[valid]
+        out[index[valid]] = chances / chances.sum(axis=1, keepdims=True)
         return out
 
     def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:

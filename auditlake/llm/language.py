@@ -68,17 +68,19 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return features, firsts * 3, lengths
 
 
-def learn_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                    per_language: int = 240, passages: int = 4, passage_words: int = 16, seed: int = 11) -> ChainModel | None:
+def learn_languages(docs: DataFrame, *, text_col: str = "text", label_col: str = "lang",
+                    per_language: int = 240, passages: int = 4, passage_words: int = 16,
+                    passage_chars: int = 256, seed: int = 11) -> ChainModel | None:
     """A model of the languages that ``docs`` names, or None when it names none or has no text for any.
 
     Learns from at most ``per_language`` documents of each language, picked by
-    a seeded hash, and from ``passages`` stretches of ``passage_words`` words
-    anywhere in each.  Stretches of different languages are joined into one
+    a seeded hash of their texts, and from ``passages`` stretches of at most
+    ``passage_words`` words and ``passage_chars`` characters anywhere in each,
+    so what reaches the driver is bounded also where texts have no spaces.  Stretches of different languages are joined into one
     training text now and then, which teaches the model how text switches.
     """
     labelled = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"),
-                           F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order")).filter("label IS NOT NULL")
+                           F.xxhash64(F.lit(seed), F.col(text_col)).alias("order")).filter("label IS NOT NULL")
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not counts:
         return None
@@ -92,6 +94,8 @@ def learn_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     starts = F.array(*[F.pmod(F.xxhash64("order", F.lit(i)), F.greatest(F.size("words") - passage_words, F.lit(0)) + 1)
                        for i in range(passages)])
     stretch = F.transform(starts, lambda s: F.array_join(F.slice("words", s.cast("int") + 1, passage_words), " "))
+    stretch = F.transform(stretch, lambda s, i: F.substr(s, (1 + F.pmod(
+        F.xxhash64("order", i), F.greatest(F.length(s) - passage_chars, F.lit(0)) + 1)).cast("int"), F.lit(passage_chars)))
     rows = sorted((r["label"], s) for r in picked.select("label", stretch.alias("texts")).collect() for s in r["texts"])
     labels = sorted({label for label, _ in rows})
     if not labels:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.llm.words import broadcast_if_small, word_count
+from auditlake.llm.words import broadcast_if_small, set_aside, word_count
 from auditlake.operators.iterate import cut_lineage
 
 #: Per-source tables of up to so many rows are broadcast; larger ones are joined by shuffle.
@@ -62,6 +62,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rounded down; an empty table gives no rows.  Other columns are kept,
     except those named like the new ones, which are replaced.
     """
+    docs, own_names = set_aside(docs, "_mix_", "_cut_source")
     size = word_count(F.col(text_col))
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))  # a uniform order; equal for equal rows only
     span = F.shiftright(place, 52)
@@ -91,7 +92,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             .join(cuts, docs[source_col].eqNullSafe(cuts["_mix_source"]), "left")
             .withColumns({"mix_source_size": F.col("_mix_source_size"), "mix_target": F.col("_mix_target"),
                           "mix_taken": F.col("mix_size") * F.col("_mix_epochs") + once_more})
-            .drop(*cuts.columns))
+            .drop(*cuts.columns).withColumnsRenamed(own_names))
 
 
 def _find_range(ranges: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:

@@ -19,14 +19,15 @@ class CollisionIndex:
     A query opens a window around its own value in every array.  Rows that lie
     in at least ``threshold`` of the windows are verified by true distance.
     The windows widen (virtual rehashing: the same arrays serve every radius)
-    until the k-th best distance is within the radius, where a nearer row would
-    have collided often enough with probability above 0.99, or until they
-    cover the block.
+    until the k-th best distance is within the radius, or until they cover the
+    block.  A row at the radius has then collided often enough with probability
+    0.8, a nearer one with a higher one.  ``verified`` counts the true distances
+    that searches have computed.
     """
 
-    def __init__(self, vectors: np.ndarray, projections: int = 48, threshold: float = 0.68, growth: float = 1.25,
+    def __init__(self, vectors: np.ndarray, projections: int = 96, threshold: float = 0.8, growth: float = 1.1,
                  seed: int = 7) -> None:
-        self.vectors = vectors
+        self.vectors, self.verified = vectors, 0
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
         values = (vectors @ self.axes).T
         order = np.argsort(values, axis=1, kind="stable")
@@ -55,6 +56,7 @@ class CollisionIndex:
             hits += np.bincount(np.concatenate(fresh), minlength=n).astype(np.int32)
             verify = np.flatnonzero(open_ & (hits >= self.threshold))
             if len(verify):
+                self.verified += len(verify)
                 open_[verify] = False
                 apart = np.sqrt(((self.vectors[verify] - query) ** 2).sum(axis=1))
                 found, distances = np.concatenate([found, verify]), np.concatenate([distances, apart])

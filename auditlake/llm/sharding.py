@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlake.llm.words import set_aside
+
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` items taken without replacement are good.
@@ -88,6 +90,10 @@ def shuffle_into_shards(df: DataFrame, keys: Sequence[str], *, shards: int = 40,
     and take their shards in any order; an empty table gives no rows.  Columns
     of ``df`` named shard or slot are replaced.
     """
+    df, own_names = set_aside(df, "_part", "_upto", "_nth", "_block")
+    renamed = {old: new for new, old in own_names.items()}
+    keys = [renamed.get(k, k) for k in keys]
+
     def place(turn: int) -> F.Column:
         return F.xxhash64(F.lit(seed + turn), *[F.col(k) for k in keys])
 
@@ -114,4 +120,4 @@ def shuffle_into_shards(df: DataFrame, keys: Sequence[str], *, shards: int = 40,
              .select(*kept, "_block"))
     again = Window.partitionBy("_block").orderBy(place(2), *keys)
     return dealt.select(*kept, F.floor(F.col("_block") / blocks).cast("int").alias("shard"),
-                        (F.get(first_slots, F.col("_block")) + F.row_number().over(again) - 1).cast("long").alias("slot"))
+                        (F.get(first_slots, F.col("_block")) + F.row_number().over(again) - 1).cast("long").alias("slot")).withColumnsRenamed(own_names)

@@ -185,8 +185,12 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def _components(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
-    """(id, print, top, component_id) of every row; ``top`` names the component also where no member has an id."""
-    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("print")))
+    """(id, key, print, top, component_id) of every row.
+
+    ``key`` tells rows apart by id and text; ``top`` names the component also where no member has an id.
+    """
+    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
+                                   fingerprint(F.col(text_col), shingle).alias("print")))
     distinct = rows.groupBy("print").agg(F.min("id").alias("first_id"))
     joined = connected_components(linked_prints(distinct.select("print"), radius)).select(
         F.col("vertex").alias("print"), F.col("component").alias("top"))
@@ -203,8 +207,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     All columns are returned.
     """
     rows = _components(docs, id_col, text_col, shingle, radius)
-    kept = (rows.groupBy("top").agg(F.min(F.struct(F.col("id").isNull(), "id", "print")).alias("first"))
-            .select(F.xxhash64("first.id", "first.print").alias("_key")))
-    prints = docs.withColumn("_print", fingerprint(F.col(text_col), shingle))
-    return (prints.withColumn("_key", F.xxhash64(id_col, "_print")).join(kept, "_key", "left_semi")
-            .dropDuplicates(["_key", id_col, "_print"]).drop("_key", "_print"))
+    kept = (rows.groupBy("top").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+            .select(F.col("first.key").alias("key")))
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("key"))
+    return whole.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

@@ -308,3 +308,50 @@ def test_licences_are_known_below_their_usual_titles(spark):
 
 def known_text(name):
     return (Path(auditlake.llm.__file__).parent / "licence_texts" / f"{name}.txt").read_text("utf-8")
+
+
+def test_probabilities_follow_the_whole_sequence():
+    rng = np.random.default_rng(3)
+    model = ChainModel(["a", "b", "c"], 8)
+    model.moves = rng.normal(0, 2, (3, 3)).astype(np.float32)
+    lengths = np.array([1, 0, 64, 65, 700, 3, 128])
+    scores = rng.normal(0, 1, (lengths.sum(), 3)).astype(np.float32)
+    found, at = model.marginals(scores, lengths), 0
+    for length in lengths:
+        own, moves = np.exp(scores[at:at + length].astype(float)), np.exp(model.moves.astype(float))
+        forward, backward = own.copy(), np.ones_like(own)
+        for t in range(1, length):
+            forward[t] = own[t] * (forward[t - 1] @ moves)
+            forward[t] /= forward[t].sum()
+        for t in range(length - 2, -1, -1):
+            backward[t] = moves @ (own[t + 1] * backward[t + 1])
+            backward[t] /= backward[t].sum()
+        want = forward * backward
+        assert np.allclose(found[at:at + length], want / want.sum(axis=1, keepdims=True), atol=1e-4)
+        at += length
+
+
+def test_texts_without_spaces_bring_short_passages(spark, monkeypatch):
+    import auditlake.llm.language as language
+    seen = []
+    features = language.word_features
+    monkeypatch.setattr(language, "word_features", lambda texts: seen.extend(texts) or features(texts))
+    letters = {"xa": "あいうえおかきくけこ", "xb": "가나다라마바사아자차"}
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices(letters[lang], k=20000)), lang, None, i) for i, lang in enumerate(["xa", "xb"] * 10)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = learn_languages(docs)
+    assert max(map(len, seen)) <= 256 and len(set(seen)) > 60
+    found = docs.select("lang", identify_language(F.col("text"), model)["lang"].alias("found")).collect()
+    assert all(r["lang"] == r["found"] for r in found)
+
+
+def test_columns_named_like_internal_ones_are_kept(spark):
+    from auditlake.llm.mixing import mix_sources
+    from auditlake.llm.sharding import shuffle_into_shards
+    names = ["_part", "_nth", "_block", "_mix_source", "_mix_place", "_cut_source", "_key", "_print", "key", "print"]
+    docs = spark.createDataFrame([(i, f"some words of text {i % 3}", "s", *[f"{c}{i}" for c in names]) for i in range(9)],
+                                 ["doc_id", "text", "source", *names])
+    for out in (shuffle_into_shards(docs, ["doc_id", "_part"], shards=2), mix_sources(docs), drop_near_duplicates(docs)):
+        rows = out.select(docs.columns).collect()
+        assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in names)
