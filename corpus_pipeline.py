@@ -38,8 +38,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 def mask_people(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents with personal data replaced by its kind in brackets."""
-    return (docs.withColumn("text", mask_personal_data(F.col("text"), learn_tagger()))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
+    masked = docs.withColumn("text", mask_personal_data(F.col("text"), learn_tagger()))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
