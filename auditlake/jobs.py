@@ -11,6 +11,7 @@ they published.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from auditlake.operators.changelog import as_of_cutoff, change_log as _change_lo
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
-from auditlake.plans import carry, erasure, export, graph, quality, reports, snapshot, sync, timeline, workflow
+from auditlake.plans import (audit, carry, erasure, export, extracts, graph, quality, reports, retraction, snapshot, sync, timeline,
+                             workflow)
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.ranges import read_ranges
@@ -241,6 +243,30 @@ def erase_account(spark: SparkSession, location: str, target: str, user_id: int
     return erasure.erase_account(_src(spark, location), TargetStore(spark, target), user_id)
 
 
+def retract_out_of_scope(spark: SparkSession, location: str, target: str, include: str | None = None,
+                         exclude: str | None = DEFAULT_PROJECTS) -> DataFrame:
+    """Remove rows of issues outside the scope from the three tables below ``target``; returns their numbers per issue."""
+    return retraction.retract_out_of_scope(_src(spark, location), TargetStore(spark, target), include, exclude)
+
+
+def audit_targets(spark: SparkSession, location: str, target: str, as_of=dt.date(2025, 1, 1)) -> DataFrame:
+    """Rows missing from or surplus in the three tables below ``target``, per month, against one full load."""
+    return audit.audit_targets(_src(spark, location), TargetStore(spark, target), as_of)
+
+
+# -- extracts -------------------------------------------------------------------------
+
+def archive_projects(spark: SparkSession, location: str, projects: str = DEFAULT_PROJECTS, folder: str | None = None) -> DataFrame:
+    """Write project subtrees and all they refer to as tracker tables of their own; returns the archived ids."""
+    return extracts.archive_projects(_src(spark, location), projects, folder or scratch_path(spark, "archive_projects"))
+
+
+def shareable_extract(spark: SparkSession, location: str, folder: str | None = None, key: str | None = None) -> DataFrame:
+    """Copy the tracker without names and free text; returns the copy's change log.  ``key`` defaults to a random one."""
+    return extracts.shareable_extract(_src(spark, location), folder or scratch_path(spark, "shareable_extract"),
+                                      key or secrets.token_hex(16))
+
+
 # -- hierarchy ------------------------------------------------------------------------
 
 def project_closure(spark: SparkSession, location: str, identifiers: str = DEFAULT_PROJECTS) -> DataFrame:
@@ -278,6 +304,11 @@ def relation_clusters(spark: SparkSession, location: str) -> DataFrame:
     return graph.relation_clusters(_src(spark, location))
 
 
+def blocking_issues(spark: SparkSession, location: str) -> DataFrame:
+    """Open issues that others wait for, directly or through a chain."""
+    return graph.blocking_issues(_src(spark, location))
+
+
 # -- transport codec --------------------------------------------------------------------
 
 def base64_encode_details(spark: SparkSession, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph held as an edge DataFrame."""
+"""Components and reachability of graphs held as edge DataFrames."""
 
 from __future__ import annotations
 
@@ -42,3 +42,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = vertices.select(F.col("v").alias("vertex"), F.coalesce("low", "v").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return lookup(labels, sizes, "component", "size").select("vertex", "component", "size")
+
+
+def reachable(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(src, dst, distance): every vertex with each vertex that its directed edges lead to, by the fewest steps.
+
+    A vertex is paired with itself only if it lies on a cycle.  A path longer
+    than the reach so far begins with one of exactly that length, so each round
+    extends just these pairs and doubles the reach: rounds grow with the
+    logarithm of the longest distance.  The result has one row per pair, which
+    is what counting them exactly takes.
+    """
+    known = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().withColumn("distance", F.lit(1)))
+    reach = 1
+    while True:
+        farthest = known.filter(F.col("distance") == reach)
+        if farthest.isEmpty():
+            return known
+        onward = known.select(F.col("src").alias("dst"), F.col("dst").alias("_end"), F.col("distance").alias("_more"))
+        longer = (farthest.join(onward, "dst").groupBy("src", F.col("_end").alias("dst"))
+                  .agg((F.min("_more") + reach).alias("distance")))
+        known = known.unionByName(cut_lineage(longer.join(known, ["src", "dst"], "left_anti")))
+        reach *= 2

@@ -629,6 +629,34 @@ comp AS (WITH RECURSIVE reach(v, c) AS (SELECT a, a FROM e UNION SELECT e.b, rea
          SELECT v, min(c) AS c FROM reach GROUP BY v)
 SELECT v AS issue_id, c AS cluster_id, count(*) OVER (PARTITION BY c) AS size FROM comp"""
 
+BLOCKING_ISSUES = f"""WITH {BASE},
+rel AS (SELECT issue_id, journal_id, {_int('coalesce(value, old_value)')} AS other, value IS NOT NULL AS adds
+        FROM dj WHERE property = 'relation' AND prop_key = 'blocks'),
+opened AS (SELECT i.id FROM issues i LEFT JOIN issue_statuses s ON s.id = i.status_id WHERE NOT coalesce(s.is_closed, FALSE)),
+b AS (SELECT issue_id AS a, other AS b FROM rel WHERE issue_id <> other AND issue_id IN (FROM opened) AND other IN (FROM opened)
+      GROUP BY ALL HAVING arg_max(adds, 2 * journal_id + CAST(adds AS INTEGER))),
+held AS (WITH RECURSIVE reach(a, b) AS (SELECT a, b FROM b UNION SELECT reach.a, b.b FROM reach JOIN b ON b.a = reach.b)
+         FROM reach)
+SELECT a AS issue_id, (SELECT count(*) FROM b WHERE b.a = held.a) AS direct, count(*) FILTER (a <> b) AS total,
+       bool_or(a = b) AS in_cycle FROM held GROUP BY a"""
+
+ARCHIVE_PROJECTS = f"""WITH {BASE}, {_closure('listed', "list_contains(string_split('service-desk', ','), identifier)")},
+ai AS (SELECT * FROM issues WHERE project_id IN (FROM listed)),
+aj AS (SELECT * FROM ij WHERE issue_id IN (SELECT id FROM ai)),
+ad AS (SELECT * FROM d WHERE journal_id IN (SELECT id FROM aj)),
+past AS (SELECT prop_key, {_int('old_value')} AS id FROM ad WHERE property = 'attr'
+         UNION SELECT prop_key, {_int('value')} FROM ad WHERE property = 'attr'),
+people AS (SELECT author_id AS id FROM ai UNION SELECT assigned_to_id FROM ai UNION SELECT user_id FROM aj
+           UNION SELECT id FROM past WHERE prop_key = 'assigned_to_id'),
+above AS (WITH RECURSIVE up(id) AS (
+            SELECT id FROM projects WHERE id IN (SELECT id FROM listed UNION SELECT id FROM past WHERE prop_key = 'project_id')
+            UNION SELECT p.parent_id FROM projects p JOIN up ON up.id = p.id WHERE p.parent_id IS NOT NULL) FROM up)
+SELECT table_name, id, count(*) AS rows FROM (
+  SELECT 'issues' AS table_name, id FROM ai UNION ALL SELECT 'journals', id FROM aj UNION ALL SELECT 'journal_details', journal_id FROM ad
+  UNION ALL SELECT 'users', id FROM users WHERE id IN (FROM people) UNION ALL SELECT 'projects', id FROM projects WHERE id IN (FROM above)
+  UNION ALL SELECT 'trackers', id FROM trackers UNION ALL SELECT 'issue_statuses', id FROM issue_statuses
+  UNION ALL SELECT 'enumerations', id FROM enumerations UNION ALL SELECT 'custom_fields', id FROM custom_fields) GROUP BY ALL"""
+
 SOURCE_VALIDATION = f"""WITH {BASE},
 rules(table_name, rule) AS (VALUES ('journals','repeated'), ('journals','missing_issue'), ('journals','missing_user'),
   ('journals','late'), ('journal_details','repeated'), ('journal_details','missing_journal'),
