@@ -21,8 +21,8 @@ from auditlake.operators.changelog import as_of_cutoff, change_log as _change_lo
 from auditlake.operators.hierarchy import (issues_in_scope as _issues_in_scope, project_closure as _project_closure,
                                            project_depths as _project_depths, project_scope as _project_scope)
 from auditlake.operators.lookups import ID_KEYS, label_issues
-from auditlake.plans import (audit, carry, erasure, export, extracts, graph, quality, reports, retraction, snapshot, sync, timeline,
-                             workflow)
+from auditlake.plans import (audit, carry, erasure, export, extracts, graph, mending, quality, reports, retraction, snapshot, sync,
+                             timeline, workflow)
 from auditlake.session import prepare_session, scratch_path
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.ranges import read_ranges
@@ -254,6 +254,11 @@ def audit_targets(spark: SparkSession, location: str, target: str, as_of=dt.date
     return audit.audit_targets(_src(spark, location), TargetStore(spark, target), as_of)
 
 
+def mend_old_warehouse(spark: SparkSession, location: str, target: str, as_of=dt.date(2025, 1, 1)) -> DataFrame:
+    """Replace the cells that the legacy loader got wrong in the three tables below ``target``; returns their numbers."""
+    return mending.mend_targets(_src(spark, location), TargetStore(spark, target), as_of)
+
+
 # -- extracts -------------------------------------------------------------------------
 
 def archive_projects(spark: SparkSession, location: str, projects: str = DEFAULT_PROJECTS, folder: str | None = None) -> DataFrame:
