@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from auditlake import jobs
 from auditlake.plans import snapshot
+from auditlake.plans.audit import audit_targets
 from auditlake.plans.export import export_changes, export_issues
+from auditlake.plans.mending import mend_targets
 from auditlake.plans.quality import remove_orphan_changes
+from auditlake.plans.retraction import retract_out_of_scope
 from auditlake.plans.sync import incremental_sync
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.tracker import SOURCE_SCHEMAS, TrackerSource
@@ -52,6 +55,35 @@ def test_changes_of_deleted_issues_go_and_stay_away(spark, golden, tmp_path):
     assert {r["id"] for r in store.read("changes").collect()} == {10, 12}
 
 
+def test_issues_out_of_scope_leave_all_targets(spark, golden, tmp_path):
+    store = TargetStore(spark, str(tmp_path))
+    incremental_sync(golden, store, "2024-01-06", max_days=None)
+    assert audit_targets(golden, store, "2024-01-06").filter("missing_rows + surplus_rows > 0").count() == 0
+    # Issue 3 is visible on 4 and 5 January and has one journal.
+    assert _rows(retract_out_of_scope(golden, store, exclude="secret")) == [(3, 1, 1, 2)]
+    assert {r["id"] for t in ("issues", "issuesbyday", "issuestates") for r in store.read(t).collect()} == {1, 2}
+    assert spark.read.parquet(store.path("issues")).filter("id = 3").count() == 0  # in no slot
+    assert retract_out_of_scope(golden, store, exclude="secret").count() == 0
+    lost = {r["target"]: tuple(r)[2:] for r in audit_targets(golden, store, "2024-01-06").collect()}
+    assert lost == {"issues": (3, 2, 1, 0), "changes": (8, 7, 1, 0), "issuesbyday": (10, 8, 2, 0)}
+    retract_out_of_scope(golden, store, include="missing")
+    assert all(store.read(t).isEmpty() for t in ("issues", "changes", "issuesbyday"))
+
+
+def test_legacy_targets_are_mended_once(spark, golden, tmp_path):
+    store, as_of = TargetStore(spark, str(tmp_path)), "2024-01-06"
+    store.publish_batch("issues", export_issues(golden, as_of=as_of, legacy=True), 0)
+    store.publish_batch("changes", export_changes(golden, as_of=as_of, legacy=True), 0)
+    first = dt.date(2024, 1, 1)
+    store.publish_days(snapshot.daily_snapshot_rows(store.read("issues"), store.read("changes"), first, 10, as_of, run_wide=True),
+                       snapshot.days_between(first, dt.date(2024, 1, 5)))
+    cells = {(r["target"], r["column_name"]): r["cells"] for r in mend_targets(golden, store, as_of).collect()}
+    # An attachment whose key equals the resolution field's id, and an assignee taken from the present.
+    assert cells["changes", "prop_key"] == 1 and cells["issues", "assigned_to"] == 1
+    assert audit_targets(golden, store, as_of).filter("missing_rows + surplus_rows > 0").count() == 0
+    assert mend_targets(golden, store, as_of).count() == 0
+
+
 def test_comment_states_follow_the_instant(spark, golden):
     found = {r["journal_id"]: r for r in snapshot.state_at_comments(golden).collect()}
     assert set(found) == {11, 13}
