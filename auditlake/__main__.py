@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="auditlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(names))
     parser.add_argument("location", help="folder holding issues.parquet, journals.parquet, ...")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
@@ -47,7 +47,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = names[args.job](spark, args.location, **{k: _value(v) for k, v in params.items()})
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -109,13 +109,12 @@ def source_validation(src: TrackerSource, quarantine: str | None = None) -> Data
     """(table_name, rule, rows) for every rule; offending rows optionally quarantined.
 
     With ``quarantine``, the tagged rows are written there partitioned by
-    table and rule (dynamic overwrite, so re-running replaces them).
+    table and rule; the folder must be new.
     """
     findings = validation_findings(src)
     if quarantine:
         findings = cut_lineage(findings)
-        (findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name", "rule").parquet(quarantine))
+        findings.write.partitionBy("table_name", "rule").parquet(quarantine)
     counts = findings.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
     rules = src.spark.createDataFrame(list(VALIDATION_RULES), "table_name string, rule string")
     return (F.broadcast(rules).join(counts, ["table_name", "rule"], "left")
@@ -126,7 +125,7 @@ def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[Dat
     """De-duplicated journals and the counts of dropped copies per table.
 
     With ``out``, writes ``journals.parquet``, ``journal_details.parquet`` and
-    ``dropped`` there (overwriting, so a re-run yields the same tables) and
+    ``dropped`` there (it fails where one of them exists) and
     returns the written journals.  The two tables use the source layout, so a
     ``TrackerSource(..., deduplicated=True)`` over a lake holding them (with
     the other tracker tables) reads them without de-duplicating again.
@@ -139,9 +138,9 @@ def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[Dat
                                  F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dropped"))))
     if out:
         base = out.rstrip("/")
-        journals.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{base}/journals.parquet")
-        details.sortWithinPartitions("journal_id").write.mode("overwrite").parquet(f"{base}/journal_details.parquet")
-        dropped.coalesce(1).write.mode("overwrite").parquet(f"{base}/dropped")
+        journals.sortWithinPartitions("id").write.parquet(f"{base}/journals.parquet")
+        details.sortWithinPartitions("journal_id").write.parquet(f"{base}/journal_details.parquet")
+        dropped.coalesce(1).write.parquet(f"{base}/dropped")
         spark = src.spark
         journals = spark.read.schema(src.raw_journals.schema).parquet(f"{base}/journals.parquet")
         dropped = spark.read.parquet(f"{base}/dropped")

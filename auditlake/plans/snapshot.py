@@ -161,5 +161,5 @@ def report_positions(rows: DataFrame) -> DataFrame:
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
-    """Write rows with a ``position`` so that the files, read by name, give them in order; replaces an earlier report."""
-    rows.orderBy("position").write.mode("overwrite").parquet(folder)
+    """Write rows with a ``position`` so that the files, read by name, give them in order; ``folder`` must be new."""
+    rows.orderBy("position").write.parquet(folder)

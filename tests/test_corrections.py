@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from auditlake import jobs
@@ -94,10 +96,11 @@ def test_comment_states_follow_the_instant(spark, golden):
 
 def test_report_files_are_in_reading_order(spark, data_dir, tmp_path):
     folder = str(tmp_path / "report")
-    for _ in range(2):
-        rows = jobs.snapshot_report(spark, f"{data_dir}/sf0.001", dt.date(2022, 4, 1), folder).collect()
-        files = sorted(p for p in (tmp_path / "report").iterdir() if p.name.startswith("part-"))
-        read = [r for f in files for r in spark.read.parquet(str(f)).coalesce(1).select("position", "date", "id").collect()]
-        assert [r["position"] for r in read] == list(range(1, len(rows) + 1))
-        assert read == sorted(read, key=lambda r: (r["date"], -r["id"]))
+    rows = jobs.snapshot_report(spark, f"{data_dir}/sf0.001", dt.date(2022, 4, 1), folder).collect()
+    files = sorted(p for p in (tmp_path / "report").iterdir() if p.name.startswith("part-"))
+    read = [r for f in files for r in spark.read.parquet(str(f)).coalesce(1).select("position", "date", "id").collect()]
+    assert [r["position"] for r in read] == list(range(1, len(rows) + 1))
+    assert read == sorted(read, key=lambda r: (r["date"], -r["id"]))
+    with pytest.raises(AnalysisException):  # a folder with something in it is left alone
+        snapshot.write_report(spark.range(1).withColumnRenamed("id", "position"), folder)
     assert spark.read.parquet(folder).filter(F.col("position") == 1).count() == 1
