@@ -194,16 +194,8 @@ def issue_attribute_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_status_counts(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Issues per status per day over the whole history, from snapshot intervals."""
-    src = _src(spark, location)
-    start = first_issue_date(src, as_of)
-    if start is None:
-        return spark.createDataFrame([], "date date, status string, issues long")
-    first, last = snapshot.snapshot_range(start, None, as_of)
-    iv = snapshot.snapshot_intervals(export.export_issues(src, 0, as_of),
-                                     export.export_changes(src, 0, as_of, tracked_only=True), first, last)
-    from auditlake.operators.asof import daily_counts
-    return daily_counts(iv, ["status"], "issues").select("date", "status", "issues")
+    """Issues per status per day over the whole history."""
+    return reports.daily_status_counts(_src(spark, location), as_of)
 
 
 def snapshot_restatement(spark: SparkSession, location: str, target: str, first=DEFAULT_SNAPSHOT_START,

@@ -124,18 +124,21 @@ def source_validation(src: TrackerSource, quarantine: str | None = None) -> Data
 def dedup_audit_extract(src: TrackerSource, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """De-duplicated journals and the counts of dropped copies per table.
 
+    Only rows equal in every column are copies: two journals that share an id
+    but differ are both kept, for ``source_validation`` or a person to judge.
     With ``out``, writes ``journals.parquet``, ``journal_details.parquet`` and
     ``dropped`` there (it fails where one of them exists) and
     returns the written journals.  The two tables use the source layout, so a
     ``TrackerSource(..., deduplicated=True)`` over a lake holding them (with
     the other tracker tables) reads them without de-duplicating again.
     """
-    journals, details = src.journals, src.details
-    dropped = (src.raw_journals.agg(F.lit("journals").alias("table_name"),
-                                    (F.count(F.lit(1)) - F.countDistinct("id")).alias("dropped"))
-               .unionByName(src.raw_details.groupBy(*src.raw_details.columns).agg(F.count(F.lit(1)).alias("_n"))
-                            .agg(F.lit("journal_details").alias("table_name"),
-                                 F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dropped"))))
+    journals, details = src.raw_journals.dropDuplicates(), src.details
+
+    def copies(table: str, raw: DataFrame) -> DataFrame:
+        counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        return counted.agg(F.lit(table).alias("table_name"), F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("dropped"))
+
+    dropped = copies("journals", src.raw_journals).unionByName(copies("journal_details", src.raw_details))
     if out:
         base = out.rstrip("/")
         journals.sortWithinPartitions("id").write.parquet(f"{base}/journals.parquet")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import ceil_day, display_name, has_text, midnight, parse_date, parse_int
 from auditlake.operators.asof import daily_counts, state_intervals
-from auditlake.operators.hierarchy import project_ancestry, project_depths
+from auditlake.operators.changelog import incremental_filter
+from auditlake.operators.hierarchy import issues_in_scope, project_ancestry, project_depths
 from auditlake.operators.lookups import priority_names
 from auditlake.operators.rewind import issue_details
 from auditlake.plans.export import rewound_issues
@@ -262,32 +263,48 @@ def project_rollup_counts(src: TrackerSource) -> DataFrame:
 
 # -- daily backlog (as-of ids) ---------------------------------------------------
 
-_ASOF_KEYS = ("status_id", "project_id", "assigned_to_id", "due_date", "tracker_id")
+def daily_status_counts(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
+    """Issues per status and day, as in the daily snapshot, up to the day before ``as_of``.
 
+    Only the status is followed, so changes to other attributes cut no interval.
+    """
+    issues = issues_in_scope(incremental_filter(src.issues, 0, as_of), src.projects)
+    first = issues.agg(F.min(F.to_date("created_on"))).first()[0]
+    names = F.broadcast(src.issue_statuses.select(F.col("id").alias("_status_id"), F.col("name").alias("status")))
+    base = (rewound_issues(src, issues).join(names, F.col("status_id") == F.col("_status_id"), "left")
+            .select("id", "created_on", "status"))
+    changes = (status_details(src).join(names, parse_int("value") == F.col("_status_id"), "left")
+               .select(F.col("issue_id").alias("id"), F.lit("status").alias("attr"), "journal_id", F.col("status").alias("value"),
+                       "created_on"))
+    iv = state_intervals(base, changes, ["status"], first, to_date(as_of) - dt.timedelta(days=1))
+    return daily_counts(iv, ["status"], "issues").select("date", "status", "issues")
+
+
+def backlog_intervals(src: TrackerSource, as_of: dt.date | str, *keys: str) -> tuple[DataFrame, dt.date, dt.date]:
+    """As-of intervals of each issue's status and of the columns in ``keys`` (parsed), from the
+    earliest issue's date through the day before ``as_of``, with ``open``.
 
-def backlog_intervals(src: TrackerSource, as_of: dt.date | str) -> tuple[DataFrame, dt.date, dt.date]:
-    """As-of intervals of each issue's status, project, assignee, due date and tracker (parsed),
-    from the earliest issue's date through the day before ``as_of``, with ``open``."""
+    Changes to other columns cut no interval.
+    """
+    keys = ("status_id", *keys)
     first = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
     last = to_date(as_of) - dt.timedelta(days=1)
-    base = rewound_issues(src).select("id", "created_on", *[F.col(c).cast("string").alias(c) for c in _ASOF_KEYS])
+    base = rewound_issues(src).select("id", "created_on", *[F.col(c).cast("string").alias(c) for c in keys])
     changes = (issue_details(src.issue_journals, src.details)
-               .filter((F.col("property") == "attr") & F.col("prop_key").isin(list(_ASOF_KEYS)))
+               .filter((F.col("property") == "attr") & F.col("prop_key").isin(list(keys)))
                .select(F.col("issue_id").alias("id"), F.col("prop_key").alias("attr"), "journal_id", "value",
                        "created_on"))
-    iv = state_intervals(base, changes, _ASOF_KEYS, first, last)
+    iv = state_intervals(base, changes, keys, first, last)
     closed = F.broadcast(src.issue_statuses.filter(F.col("is_closed")).select(F.col("id").alias("_closed_id")))
-    iv = (iv.select("id", "valid_from", "valid_to", "created_on",
-                    parse_int("status_id").alias("status_id"), parse_int("project_id").alias("project_id"),
-                    parse_int("assigned_to_id").alias("assigned_to_id"), parse_date("due_date").alias("due_date"),
-                    parse_int("tracker_id").alias("tracker_id"))
+    parsed = [(parse_date(c) if c == "due_date" else parse_int(c)).alias(c) for c in keys]
+    iv = (iv.select("id", "valid_from", "valid_to", "created_on", *parsed)
           .join(closed, F.col("status_id") == F.col("_closed_id"), "left")
           .withColumn("open", F.col("_closed_id").isNull()).drop("_closed_id"))
     return iv, first, last
 
 
 def daily_backlog_by_root_project(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
-    iv, _, _ = backlog_intervals(src, as_of)
+    iv, _, _ = backlog_intervals(src, as_of, "project_id")
     roots = project_depths(src.projects).select(F.col("id").alias("project_id"), F.col("root_id").alias("root_project_id"))
     return daily_counts(iv.filter("open").join(roots, "project_id", "left"), ["root_project_id"], "open_issues") \
         .select("date", "root_project_id", "open_issues")
@@ -295,21 +312,21 @@ def daily_backlog_by_root_project(src: TrackerSource, as_of: dt.date | str) -> D
 
 def daily_backlog_by_tracker(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
     """Open issues per day per as-of tracker name (NULL when the tracker id is unknown)."""
-    iv, _, _ = backlog_intervals(src, as_of)
+    iv, _, _ = backlog_intervals(src, as_of, "tracker_id")
     names = F.broadcast(src.trackers.select(F.col("id").alias("tracker_id"), F.col("name").alias("tracker")))
     return daily_counts(iv.filter("open").join(names, "tracker_id", "left"), ["tracker"], "open_issues") \
         .select("date", "tracker", "open_issues")
 
 
 def assignee_daily_load(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
-    iv, _, _ = backlog_intervals(src, as_of)
+    iv, _, _ = backlog_intervals(src, as_of, "assigned_to_id")
     held = iv.filter(F.col("open") & F.col("assigned_to_id").isNotNull()).withColumnRenamed("assigned_to_id", "assignee_id")
     return daily_counts(held, ["assignee_id"], "open_issues").select("date", "assignee_id", "open_issues")
 
 
 def overdue_open_daily(src: TrackerSource, as_of: dt.date | str) -> DataFrame:
     """Open issues past their as-of due date, per day; days with none show 0."""
-    iv, first, last = backlog_intervals(src, as_of)
+    iv, first, last = backlog_intervals(src, as_of, "due_date")
     overdue = (iv.filter(F.col("open") & F.col("due_date").isNotNull())
                .withColumn("valid_from", F.greatest("valid_from", F.date_add("due_date", 1))))
     counts = daily_counts(overdue.withColumn("_all", F.lit(1)), ["_all"], "overdue")
