@@ -24,6 +24,7 @@ from auditlake.operators.lookups import ID_KEYS, label_issues
 from auditlake.plans import (audit, carry, erasure, export, extracts, graph, mending, quality, reports, retraction, snapshot, sync,
                              timeline, workflow)
 from auditlake.session import prepare_session, scratch_path
+from auditlake.sources.by_issue import over_stored, store_by_issue
 from auditlake.sources.targets import TargetStore
 from auditlake.sources.ranges import read_ranges
 from auditlake.sources.tracker import TrackerSource
@@ -426,6 +427,18 @@ def issue_lifecycle_facts(spark, location):
     return timeline.issue_lifecycle_facts(_src(spark, location))
 
 
+def field_churn(spark: SparkSession, location: str, stored: str | None = None, buckets: int = 64) -> DataFrame:
+    """How often each field of an issue changed, and how often back to an earlier value.
+
+    Reads the log stored by issue as ``stored``; without a name it is stored first.
+    """
+    src = _src(spark, location)
+    if stored is None:
+        stored = f"tracker_{secrets.token_hex(8)}"
+        store_by_issue(src, stored, buckets, scratch_path(spark, "by_issue"))
+    return over_stored(src, stored, timeline.field_churn)
+
+
 def audit_chain_breaks(spark, location):
     return timeline.audit_chain_breaks(_src(spark, location))
 

@@ -11,7 +11,7 @@ from auditlake.operators.changelog import (change_log, decode_id_values, increme
                                            redact_and_rename)
 from auditlake.operators.hierarchy import issues_in_scope, legacy_project_scope, project_scope
 from auditlake.operators.lookups import ID_KEYS, label_issues, resolution_field, user_names
-from auditlake.operators.rewind import first_old_values, initial_state, issue_details
+from auditlake.operators.rewind import first_old_values, initial_state
 from auditlake.sources.targets import conform
 from auditlake.sources.tracker import TrackerSource
 
@@ -27,7 +27,7 @@ def rewound_issues(src: TrackerSource, issues: DataFrame | None = None, legacy:
     """
     if firsts is not None:
         return initial_state(issues if issues is not None else src.issues, firsts)
-    details = issue_details(src.issue_journals, src.details)
+    details = src.issue_details
     if page is not None:
         details = details.join(page.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     firsts = first_old_values(details, resolution_field(src.custom_fields), any_property=legacy)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import parse_int
 from auditlake.operators.graph import connected_components, reachable
-from auditlake.operators.rewind import issue_details
 from auditlake.sources.tracker import TrackerSource
 
 
@@ -18,7 +17,7 @@ def current_relations(src: TrackerSource) -> DataFrame:
     value; one with only an old value removes it.  Per (issue, kind, other)
     the detail with the highest journal id decides.
     """
-    d = issue_details(src.issue_journals, src.details).filter(F.col("property") == "relation")
+    d = src.issue_details.filter(F.col("property") == "relation")
     d = d.select("issue_id", F.col("prop_key").alias("kind"), "journal_id",
                  parse_int(F.coalesce("value", "old_value")).alias("other_id"),
                  F.col("value").isNotNull().alias("adds")).filter(F.col("other_id").isNotNull())

@@ -16,7 +16,6 @@ from auditlake.operators.asof import daily_counts, state_intervals
 from auditlake.operators.changelog import incremental_filter
 from auditlake.operators.hierarchy import issues_in_scope, project_ancestry, project_depths
 from auditlake.operators.lookups import priority_names
-from auditlake.operators.rewind import issue_details
 from auditlake.plans.export import rewound_issues
 from auditlake.plans.snapshot import to_date
 from auditlake.plans.timeline import current_resolution, status_details
@@ -106,7 +105,7 @@ def first_response_time(src: TrackerSource) -> DataFrame:
 
 def change_key_frequency(src: TrackerSource) -> DataFrame:
     """Field changes and affected issues per (property, key); attachment keys pooled."""
-    d = issue_details(src.issue_journals, src.details)
+    d = src.issue_details
     key = F.when(F.col("property") == "attachment", F.lit(None).cast("string")).otherwise(F.col("prop_key"))
     return (d.groupBy("property", key.alias("prop_key"))
             .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("issue_id").alias("issues")))
@@ -164,7 +163,7 @@ def monthly_created_closed(src: TrackerSource) -> DataFrame:
 
 
 def _attr_details(src: TrackerSource, key: str) -> DataFrame:
-    d = issue_details(src.issue_journals, src.details)
+    d = src.issue_details
     return d.filter((F.col("property") == "attr") & (F.col("prop_key") == key))
 
 
@@ -290,7 +289,7 @@ def backlog_intervals(src: TrackerSource, as_of: dt.date | str, *keys: str) -> t
     first = src.issues.agg(F.min(F.to_date("created_on"))).first()[0]
     last = to_date(as_of) - dt.timedelta(days=1)
     base = rewound_issues(src).select("id", "created_on", *[F.col(c).cast("string").alias(c) for c in keys])
-    changes = (issue_details(src.issue_journals, src.details)
+    changes = (src.issue_details
                .filter((F.col("property") == "attr") & F.col("prop_key").isin(list(keys)))
                .select(F.col("issue_id").alias("id"), F.col("prop_key").alias("attr"), "journal_id", "value",
                        "created_on"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import blank_to_null, has_text, parse_date, parse_int
 from auditlake.operators.lookups import resolution_field
-from auditlake.operators.rewind import REWOUND_COLUMNS, issue_details
+from auditlake.operators.rewind import REWOUND_COLUMNS
 from auditlake.operators.sequence import ordered_neighbours
 from auditlake.plans.export import export_changes, export_issues, rewound_issues
 from auditlake.plans.snapshot import SNAPSHOT_ATTRS, tracked_changes
@@ -36,7 +36,7 @@ def closed_statuses(src: TrackerSource) -> DataFrame:
 
 def status_details(src: TrackerSource) -> DataFrame:
     """Distinct attr status_id details of issue journals with their journal's issue and time."""
-    d = issue_details(src.issue_journals, src.details)
+    d = src.issue_details
     return d.filter((F.col("property") == "attr") & (F.col("prop_key") == "status_id"))
 
 
@@ -123,7 +123,7 @@ def issue_lifecycle_facts(src: TrackerSource) -> DataFrame:
     entering = nb.filter(F.col("is_closed") & ~F.coalesce(F.col("prev_is_closed"), F.lit(False)))
     closures = entering.groupBy("issue_id").agg(F.max("start").alias("last_closed_at"))
     init = rewound_issues(src).select(F.col("id").alias("issue_id"), "created_on", "assigned_to_id")
-    assigned = (issue_details(src.issue_journals, src.details)
+    assigned = (src.issue_details
                 .filter((F.col("property") == "attr") & (F.col("prop_key") == "assigned_to_id")
                         & parse_int("value").isNotNull())
                 .groupBy("issue_id").agg(F.min("created_on").alias("_first_assigned")))
@@ -175,7 +175,7 @@ def issue_attribute_history(src: TrackerSource) -> DataFrame:
 def audit_chain_breaks(src: TrackerSource) -> DataFrame:
     """Details whose old value contradicts the previous detail's value for the same key."""
     res = resolution_field(src.custom_fields).select("resolution_key")
-    d = issue_details(src.issue_journals, src.details).join(res, F.col("prop_key") == F.col("resolution_key"), "left")
+    d = src.issue_details.join(res, F.col("prop_key") == F.col("resolution_key"), "left")
     tracked = (((F.col("property") == "attr") & F.col("prop_key").isin(list(REWOUND_COLUMNS)))
                | ((F.col("property") == "cf") & F.col("resolution_key").isNotNull()))
     d = d.filter(tracked).select("issue_id", "property", "prop_key", "journal_id", "old_value", "value")
@@ -194,7 +194,7 @@ def _as_text(column: str, value: Column) -> Column:
 
 def replay_consistency(src: TrackerSource) -> DataFrame:
     """Attributes where replaying the log from the rewound state misses the current value."""
-    d = issue_details(src.issue_journals, src.details).filter(F.col("property") == "attr")
+    d = src.issue_details.filter(F.col("property") == "attr")
     last = d.groupBy("issue_id").agg(*[
         F.max(F.when(F.col("prop_key") == c, F.struct("journal_id", "value"))).alias(f"_{c}")
         for c in REWOUND_COLUMNS])
@@ -214,7 +214,7 @@ def replay_consistency(src: TrackerSource) -> DataFrame:
 def current_resolution(src: TrackerSource) -> DataFrame:
     """(issue_id, resolution): the latest resolution detail's value, '' as NULL."""
     res = resolution_field(src.custom_fields).select("resolution_key")
-    d = issue_details(src.issue_journals, src.details).join(res, F.col("prop_key") == F.col("resolution_key"))
+    d = src.issue_details.join(res, F.col("prop_key") == F.col("resolution_key"))
     return (d.filter(F.col("property") == "cf").groupBy("issue_id")
             .agg(F.max(F.struct("journal_id", "value")).alias("_r"))
             .select("issue_id", blank_to_null(F.col("_r")["value"]).alias("resolution")))
@@ -257,5 +257,21 @@ def handoff_latency(src: TrackerSource) -> DataFrame:
 
 def status_like_details(src: TrackerSource, key: str) -> DataFrame:
     """Distinct attr details of issue journals keyed by ``key``, with issue and time."""
-    d = issue_details(src.issue_journals, src.details)
+    d = src.issue_details
     return d.filter((F.col("property") == "attr") & (F.col("prop_key") == key))
+
+
+def field_churn(src: TrackerSource) -> DataFrame:
+    """How often each field of an issue was changed, and how often to a value it had been given before.
+
+    (issue_id, property, prop_key, changes, returns, first_changed_on,
+    last_changed_on), for fields changed at least twice; '' counts as no value.  Many
+    returns show a dispute, or two programs that overwrite each other.
+    """
+    field = ["issue_id", "property", "prop_key"]
+    values = (src.issue_details.filter(F.col("property").isin("attr", "cf")).groupBy(*field, blank_to_null("value").alias("value"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("created_on").alias("first"), F.max("created_on").alias("last")))
+    return (values.groupBy(*field)
+            .agg(F.sum("n").alias("changes"), F.sum(F.col("n") - 1).alias("returns"), F.min("first").alias("first_changed_on"),
+                 F.max("last").alias("last_changed_on"))
+            .filter("changes > 1"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions import parse_date, parse_int
-from auditlake.operators.rewind import REWOUND_COLUMNS, issue_details
+from auditlake.operators.rewind import REWOUND_COLUMNS
 from auditlake.operators.sequence import ordered_neighbours
 from auditlake.plans.export import rewound_issues
 from auditlake.plans.timeline import status_like_details, status_timeline
@@ -85,7 +85,7 @@ def rollback_account_edits(src: TrackerSource, user_id: int, since: dt.datetime
     times = [F.lit(t).cast("timestamp_ntz") for t in (since, until)]
     by = src.issue_journals.select(F.col("id").alias("journal_id"), (
         (F.col("user_id") == user_id) & (F.col("created_on") >= times[0]) & (F.col("created_on") < times[1])).alias("edit"))
-    details = (issue_details(src.issue_journals, src.details)
+    details = (src.issue_details
                .filter((F.col("property") == "attr") & F.col("prop_key").isin(list(REWOUND_COLUMNS)))
                .join(by, "journal_id").select("issue_id", F.col("prop_key").alias("attribute"), "journal_id", "old_value", "edit"))
     keys = ["issue_id", "attribute"]

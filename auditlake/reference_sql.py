@@ -716,3 +716,10 @@ SELECT a.journal_id, a.issue_id, a.user_id, a.created_on AS assigned_at,
        CAST(floor(epoch_us((SELECT min(created_on) FROM ij WHERE ij.issue_id = a.issue_id
           AND ij.user_id = a.user_id AND ij.created_on >= a.created_on) - a.created_on) / 1000000) AS BIGINT) AS seconds
 FROM a WHERE a.user_id IS NOT NULL"""
+
+FIELD_CHURN = """SELECT j.journalized_id AS issue_id, property, prop_key, count(*) AS changes,
+       count(*) - count(DISTINCT coalesce('=' || nullif(value, ''), '')) AS returns,
+       min(j.created_on) AS first_changed_on, max(j.created_on) AS last_changed_on
+FROM (SELECT DISTINCT id, journalized_id, journalized_type, created_on FROM journals) j
+JOIN (SELECT DISTINCT * FROM journal_details) d ON d.journal_id = j.id
+WHERE journalized_type = 'Issue' AND property IN ('attr', 'cf') GROUP BY 1, 2, 3 HAVING count(*) > 1"""

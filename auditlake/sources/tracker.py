@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.operators.rewind import issue_details
+
 SOURCE_SCHEMAS = {
     "issues": "id long, tracker_id long, project_id long, priority_id long, status_id long, "
     "assigned_to_id long, due_date date, author_id long, created_on timestamp_ntz",
@@ -169,3 +171,14 @@ class TrackerSource:
     def issue_journals(self) -> DataFrame:
         """De-duplicated journals about issues, named for the issue they change."""
         return self.issue_journals_where()
+
+    @cached_property
+    def issue_details(self) -> DataFrame:
+        """The field changes of issues (see ``operators.rewind.issue_details``), joined here or stored before."""
+        if "issue_details" in self._tables:
+            return self._tables["issue_details"]
+        return issue_details(self.issue_journals, self.details)
+
+    def replaced(self, **tables: DataFrame) -> "TrackerSource":
+        """The same source with some tables, or ``issue_details``, taken from frames."""
+        return TrackerSource(self.spark, self.location, self.fmt, self.jdbc_options, {**self._tables, **tables}, self.deduplicated)
