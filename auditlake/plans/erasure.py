@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions import display_name
-from auditlake.operators.iterate import cut_lineage
+from auditlake.operators.iterate import stored_frame
+from auditlake.operators.spans import days_of, match_spans
 from auditlake.plans.carry import carry_changes, latest_changes
 from auditlake.plans.export import export_changes, export_issues
-from auditlake.plans.snapshot import daily_snapshot_rows
+from auditlake.plans.snapshot import daily_snapshot_spans
 from auditlake.sources.targets import PART_COLUMNS, TargetStore
 from auditlake.sources.tracker import SOURCE_SCHEMAS, TrackerSource
 
@@ -41,14 +44,12 @@ def erase_account(src: TrackerSource, store: TargetStore, user_id: int) -> DataF
     the exports run once more with this account's name marked, and a target's
     cell is replaced where the export's is marked.  Every other cell, each
     row count and the cursors stay.  A NULL cell stays NULL.  Only parts with
-    such cells are rewritten, in both of their slots, so that the name is gone
+    such cells are rewritten, and what they replace is emptied, so that the name is gone
     from the files too; the states carried between loads are built anew.
     """
     marked = _marked(src, user_id)
-    issues, changes = cut_lineage(export_issues(marked)), cut_lineage(export_changes(marked))
-    days = store.read("issuesbyday").agg(F.min("date"), F.max("date")).first()
-
-    flags = {"issues": issues.select("id", *[_is_marked(c).alias(f"_{c}") for c in ("author", "assigned_to")])}
+    issues, changes = stored_frame(export_issues(marked)), stored_frame(export_changes(marked))
+    issue_flags = issues.select("id", *[_is_marked(c).alias(f"_{c}") for c in ("author", "assigned_to")])
     keys = ["id", "_key", "_value", "_old_value", "_nth"]
 
     def numbered(rows: DataFrame) -> DataFrame:
@@ -57,32 +58,40 @@ def erase_account(src: TrackerSource, store: TargetStore, user_id: int) -> DataF
         alike = Window.partitionBy(*keys[:4]).orderBy("property", "value", "old_value")
         return named.withColumn("_nth", F.row_number().over(alike))
 
-    flags["changes"] = numbered(changes).select(*keys, *[_is_marked(c).alias(f"_is_{c}") for c in ("user", "value", "old_value")])
+    def flagged_days() -> DataFrame:
+        """The stored days as spans, with ``_assigned_to`` where the assignee's name is the account's."""
+        rows, days = store.read_spans(), sorted(store.parts("issuesbyday"))
+        if not days:
+            return rows.withColumn("_assigned_to", F.lit(False))
+        first, last = dt.date.fromisoformat(days[0]), dt.date.fromisoformat(days[-1])
+        states = daily_snapshot_spans(issues, changes, first, (last - first).days, last + dt.timedelta(days=1))
+        hits = match_spans(rows, states.filter(_is_marked("assigned_to")), ["id"], "_hit")
+        return hits.withColumn("_assigned_to", F.col("_hit").isNotNull()).drop("_hit")
+
+    change_flags = numbered(changes).select(*keys, *[_is_marked(c).alias(f"_is_{c}") for c in ("user", "value", "old_value")])
     found = []
     for table, columns in (("issues", {"author": "_author", "assigned_to": "_assigned_to"}),
                            ("changes", {"user": "_is_user", "value": "_is_value", "old_value": "_is_old_value"}),
                            ("issuesbyday", {"assigned_to": "_assigned_to"})):
-        rows = store.read_stored(table)
+        daily, part = table == "issuesbyday", PART_COLUMNS[table]
         if table == "issues":
-            rows = rows.join(flags[table], "id", "left")
+            rows = store.read_stored(table).join(issue_flags, "id", "left")
         elif table == "changes":
-            rows = numbered(rows).join(flags[table], keys, "left")
-        elif days[0] is not None:
-            span = (days[1] - days[0]).days
-            state = daily_snapshot_rows(issues, changes, days[0], span, days[1].fromordinal(days[1].toordinal() + 1))
-            rows = rows.join(state.select("id", "date", _is_marked("assigned_to").alias("_assigned_to")), ["id", "date"], "left")
+            rows = numbered(store.read_stored(table)).join(change_flags, keys, "left")
         else:
-            rows = rows.withColumn("_assigned_to", F.lit(False))
+            rows = flagged_days()
         hit = {c: F.coalesce(F.col(flag), F.lit(False)) & F.col(c).isNotNull() for c, flag in columns.items()}
-        part = PART_COLUMNS[table]
-        counts = rows.groupBy(F.col(part).alias("part")).agg(*[F.count_if(h).alias(c) for c, h in hit.items()]).collect()
+        rows = stored_frame(rows.withColumns({flag: hit[c] for c, flag in columns.items()}))
+        # Days share their files, so they are all rewritten.
+        counts = rows.groupBy((F.lit(None) if daily else F.col(part)).alias("part")).agg(
+            *[F.sum(F.when(F.col(flag), days_of() if daily else F.lit(1)).otherwise(0)).alias(c) for c, flag in columns.items()]).collect()
         found += [(table, c, sum(r[c] for r in counts)) for c in columns]
-        # Parts that were published before may still hold the name in the rows they replaced.
-        again = {p for p, r in store.parts(table).items() if r["times"] > 1}
-        parts = [r["part"] for r in counts if any(r[c] for c in columns) or str(r["part"]) in again]
+        parts = [r["part"] for r in counts if any(r[c] for c in columns)]
         if parts:
-            erased = rows.withColumns({c: F.when(h, F.lit(PLACEHOLDER)).otherwise(F.col(c)) for c, h in hit.items()})
-            store.publish(table, cut_lineage(erased.filter(F.col(part).isin(parts)).drop(*columns.values())), parts, purge=True)
+            erased = rows.withColumns({c: F.when(F.col(flag), F.lit(PLACEHOLDER)).otherwise(F.col(c)) for c, flag in columns.items()})
+            erased = erased if daily else erased.filter(F.col(part).isin(parts))
+            store.publish(table, erased.drop(*columns.values()), [dt.date.fromisoformat(d) for d in store.parts(table)] if daily else parts)
+        store.forget_replaced(table)  # rows replaced before may hold the name too
     if store.parts("issuestates"):
-        carry_changes(store, cut_lineage(store.read("changes")), latest_changes(store), purge=True)
+        carry_changes(store, store.read("changes"), latest_changes(store), purge=True)
     return src.spark.createDataFrame(found, "target string, column_name string, cells long")

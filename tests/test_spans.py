@@ -40,3 +40,11 @@ def test_equal_days_are_stored_once_and_replaced_alone(spark, tmp_path):
     shown = {r["date"]: r["status"] for r in store.read("issuesbyday").collect()}
     assert shown == {d: "Closed" if n in (0, 40, 41) else "New" for n, d in enumerate(days)}
     assert store.read("issuesbyday").count() == 120
+
+
+def test_erasing_writes_no_row_per_day(spark, golden, tmp_path):
+    store = TargetStore(spark, str(tmp_path))
+    incremental_sync(golden, store, "2024-03-01", max_days=None)
+    erase_account(golden, store, 3)
+    assert _on_disk(spark, store).count() < 20 < store.read("issuesbyday").count()
+    assert _on_disk(spark, store).filter("assigned_to = \"o'neil\"").count() == 0
