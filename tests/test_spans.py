@@ -48,3 +48,11 @@ def test_erasing_writes_no_row_per_day(spark, golden, tmp_path):
     erase_account(golden, store, 3)
     assert _on_disk(spark, store).count() < 20 < store.read("issuesbyday").count()
     assert _on_disk(spark, store).filter("assigned_to = \"o'neil\"").count() == 0
+
+
+def test_retracting_writes_no_row_per_day(spark, golden, tmp_path):
+    store = TargetStore(spark, str(tmp_path))
+    incremental_sync(golden, store, "2024-03-01", max_days=None)
+    assert _rows(retract_out_of_scope(golden, store, exclude="secret")) == [(3, 1, 1, 57)]
+    assert _on_disk(spark, store).count() < 20 < store.read("issuesbyday").count()
+    assert _on_disk(spark, store).filter("id = 3").count() == 0
