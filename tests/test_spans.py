@@ -56,3 +56,11 @@ def test_retracting_writes_no_row_per_day(spark, golden, tmp_path):
     assert _rows(retract_out_of_scope(golden, store, exclude="secret")) == [(3, 1, 1, 57)]
     assert _on_disk(spark, store).count() < 20 < store.read("issuesbyday").count()
     assert _on_disk(spark, store).filter("id = 3").count() == 0
+
+
+def test_a_report_moves_daily_rows_once(spark):
+    spans = spark.createDataFrame([(n, dt.date(2024, 1, n), dt.date(2024, 1, 9)) for n in range(1, 9)], "id long, date date, until date")
+    rows = report_positions(spans)
+    assert _plan(rows).count("rangepartitioning(") == 1 and "rangepartitioning(position" not in _plan(rows)
+    want = sorted(((r["date"], -r["id"]) for r in each_day(spans).collect()))
+    assert [(r["date"], -r["id"]) for r in rows.orderBy("position").collect()] == want
