@@ -64,3 +64,12 @@ def test_a_report_moves_daily_rows_once(spark):
     assert _plan(rows).count("rangepartitioning(") == 1 and "rangepartitioning(position" not in _plan(rows)
     want = sorted(((r["date"], -r["id"]) for r in each_day(spans).collect()))
     assert [(r["date"], -r["id"]) for r in rows.orderBy("position").collect()] == want
+
+
+def test_compared_spans_may_be_cut_differently(spark):
+    def spans(*rows):
+        return spark.createDataFrame([(1, dt.date(2024, 1, a), dt.date(2024, 1, b), s) for a, b, s in rows],
+                                     "id long, date date, until date, status string")
+    got = compare_spans(spans((1, 9, None), (10, 20, "New")), spans((1, 4, None), (5, 9, None), (10, 12, "New"), (13, 20, "Old")))
+    differ = got.filter("_expected <> _stored").select("status", F.dayofmonth("date"), F.dayofmonth("until"), "_expected", "_stored")
+    assert _rows(differ) == [("New", 13, 20, 1, 0), ("Old", 13, 20, 0, 1)]
