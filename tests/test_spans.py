@@ -73,3 +73,15 @@ def test_compared_spans_may_be_cut_differently(spark):
     got = compare_spans(spans((1, 9, None), (10, 20, "New")), spans((1, 4, None), (5, 9, None), (10, 12, "New"), (13, 20, "Old")))
     differ = got.filter("_expected <> _stored").select("status", F.dayofmonth("date"), F.dayofmonth("until"), "_expected", "_stored")
     assert _rows(differ) == [("New", 13, 20, 1, 0), ("Old", 13, 20, 0, 1)]
+
+
+def test_runs_worked_out_together_equal_single_runs(spark, golden):
+    first, base = dt.date(2024, 1, 1), export_issues(golden).select("id", "created_on", *SNAPSHOT_ATTRS)
+    changes = tracked_changes(export_changes(golden))
+
+    def days(start, last, **how):
+        found = state_intervals(base, changes, SNAPSHOT_ATTRS, start, last, run_wide=True, **how).filter("valid_from <= valid_to")
+        return _rows(each_day(found.withColumnsRenamed({"valid_from": "date", "valid_to": "until"})))
+
+    ends = [(first + dt.timedelta(days=n), min(first + dt.timedelta(days=n + 2), dt.date(2024, 1, 8))) for n in (0, 3, 6)]
+    assert days(first, dt.date(2024, 1, 8), run_days=3) == sorted((r for a, b in ends for r in days(a, b)), key=str)
