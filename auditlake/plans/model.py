@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.hierarchy import project_depths
+from auditlake.operators.iterate import stored_frame
 from auditlake.plans.export import rewound_issues
 from auditlake.plans.timeline import issue_cycle_time
 from auditlake.sources.tracker import TrackerSource
@@ -72,5 +73,6 @@ def score_open_issues(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def time_to_close_model(src: TrackerSource) -> DataFrame:
-    features = creation_features(src)
+    # Every encoder and the regression read the features again.
+    features = stored_frame(creation_features(src))
     return score_open_issues(train_close_time(features), features)

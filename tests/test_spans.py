@@ -85,3 +85,8 @@ def test_runs_worked_out_together_equal_single_runs(spark, golden):
 
     ends = [(first + dt.timedelta(days=n), min(first + dt.timedelta(days=n + 2), dt.date(2024, 1, 8))) for n in (0, 3, 6)]
     assert days(first, dt.date(2024, 1, 8), run_days=3) == sorted((r for a, b in ends for r in days(a, b)), key=str)
+
+
+def test_the_model_computes_its_features_once(spark, data_dir):
+    files = jobs.time_to_close_model(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and not any("journal" in f for f in files)
