@@ -90,3 +90,9 @@ def test_runs_worked_out_together_equal_single_runs(spark, golden):
 def test_the_model_computes_its_features_once(spark, data_dir):
     files = jobs.time_to_close_model(spark, f"{data_dir}/sf0.001").inputFiles()
     assert files and not any("journal" in f for f in files)
+
+
+def test_a_snapshot_looks_up_only_new_values(spark, data_dir):
+    changes = export_changes(TrackerSource(spark, f"{data_dir}/sf0.001"), tracked_only=True)
+    scans = [x for x in _plan(tracked_changes(changes)).splitlines() if "FileScan" in x and "users.parquet" in x]
+    assert len(scans) == 1
