@@ -96,3 +96,9 @@ def test_a_snapshot_looks_up_only_new_values(spark, data_dir):
     changes = export_changes(TrackerSource(spark, f"{data_dir}/sf0.001"), tracked_only=True)
     scans = [x for x in _plan(tracked_changes(changes)).splitlines() if "FileScan" in x and "users.parquet" in x]
     assert len(scans) == 1
+
+
+def test_texts_of_notes_are_not_shuffled(spark, data_dir):
+    plan = _plan(export_changes(TrackerSource(spark, f"{data_dir}/sf0.001")))
+    # Plans name the last step first: texts are replaced before repeated journals meet.
+    assert re.search(r"Exchange.*CASE WHEN \(notes#\d+ = \)", plan, re.S)
