@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditlake import jobs
 from auditlake.operators.asof import state_intervals
 from auditlake.operators.spans import compare_spans, each_day
+from auditlake.plans import snapshot
 from auditlake.plans.erasure import erase_account
 from auditlake.plans.export import export_changes, export_issues
 from auditlake.plans.retraction import retract_out_of_scope
@@ -58,7 +59,8 @@ def test_retracting_writes_no_row_per_day(spark, golden, tmp_path):
     assert _on_disk(spark, store).filter("id = 3").count() == 0
 
 
-def test_a_report_moves_daily_rows_once(spark):
+def test_a_report_moves_daily_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "REPORT_TASK_ROWS", 10)
     spans = spark.createDataFrame([(n, dt.date(2024, 1, n), dt.date(2024, 1, 9)) for n in range(1, 9)], "id long, date date, until date")
     rows = report_positions(spans)
     assert _plan(rows).count("rangepartitioning(") == 1 and "rangepartitioning(position" not in _plan(rows)
