@@ -68,6 +68,29 @@ def test_a_report_moves_daily_rows_once(spark, monkeypatch):
     assert [(r["date"], -r["id"]) for r in rows.orderBy("position").collect()] == want
 
 
+def test_a_report_of_large_days_is_cut_by_issue(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "REPORT_TASK_SPANS", 3)
+    # From 1 to 12 issues a day, some with a second span from the tenth on, and no issue at all on the last but one.
+    days = [(n, dt.date(2024, 1, n), dt.date(2024, 1, 9 if n % 2 else 12), "New") for n in range(1, 10)]
+    days += [(n, dt.date(2024, 1, 10), dt.date(2024, 1, 12), "Closed") for n in (1, 3, 5)] + [(40, dt.date(2024, 1, 14), dt.date(2024, 1, 14), None)]
+    spans = spark.createDataFrame(days, "id long, date date, until date, status string")
+    rows = report_positions(spans)
+    want = sorted((r["date"], -r["id"], r["status"]) for r in each_day(spans).collect())
+    assert [(r["date"], -r["id"], r["status"]) for r in rows.collect()] == want
+    assert [r["position"] for r in rows.collect()] == list(range(1, len(want) + 1))
+    assert report_positions(spans.filter("id < 0")).count() == 0
+
+
+def test_a_report_takes_little_space_for_unchanged_issues(spark, tmp_path):
+    spans = spark.range(3000).selectExpr("id", "DATE'2024-01-01' AS date", "DATE'2024-04-09' AS until",
+                                         "timestamp_ntz'2023-01-01' + make_dt_interval(0, 0, 0, abs(hash(id)) % 9999999) AS updated_on")
+    rows = report_positions(spans)
+    assert "explode" not in _plan(rows)  # spans are shuffled, not days
+    snapshot.write_report(rows, str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 300_000
+    assert sum(f.stat().st_size for f in (tmp_path / "report").glob("part-*")) < 3 * 300_000
+
+
 def test_compared_spans_may_be_cut_differently(spark):
     def spans(*rows):
         return spark.createDataFrame([(1, dt.date(2024, 1, a), dt.date(2024, 1, b), s) for a, b, s in rows],
